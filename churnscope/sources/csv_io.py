@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BOM = "﻿"
+BOM = "\ufeff"
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -56,7 +56,13 @@ def write_csv_partitioned(df: DataFrame, path: str, column: str, bom: bool = Tru
     return path
 
 
-def write_json_lines(df: DataFrame, path: str) -> str:
-    """Write rows as JSON lines, null fields kept as JSON null."""
-    df.write.option("ignoreNullFields", "false").json(path)
+def write_json_lines(df: DataFrame, path: str, partition_by: str | None = None) -> str:
+    """Write rows as JSON lines, null fields kept as JSON null.
+
+    With ``partition_by``, each value of that column gets its own folder.
+    """
+    writer = df.write.option("ignoreNullFields", "false")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.json(path)
     return path
