@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 
 BOM = "\ufeff"
 
+# On read, unquoted empty fields become this marker and then null, while a
+# quoted empty field stays an empty string; the marker never occurs in text.
+NULL_SENTINEL = "\u0000"
+
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -37,7 +41,7 @@ def write_csv(df: DataFrame, path: str, bom: bool = True) -> str:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV part files written by ``write_csv`` with the given column types."""
     return (spark.read.options(**_CSV_OPTIONS).option("multiLine", "true")
-            .option("nullValue", "").option("emptyValue", "")
+            .option("nullValue", NULL_SENTINEL).option("emptyValue", "")
             .option("mode", "FAILFAST").schema(schema).csv(path))
 
 
