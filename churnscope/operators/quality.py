@@ -133,14 +133,13 @@ def quality_report(df: DataFrame, stage: str | None = None, approx: bool = False
 def duplicate_rows(df: DataFrame, business: list[str] | None = None) -> DataFrame:
     """Rows repeated across all columns, and repeats of the business columns.
 
-    One shuffle on the business columns: within each business tuple the
-    distinct lineage tuples are counted, so both figures come from one pass.
+    Two partial aggregates: distinct full rows with their multiplicity, then
+    distinct business tuples over those.  Both collapse repeats map-side, so
+    a tuple holding a third of all rows never lands whole on one task.
     """
     keys = BUSINESS_COLUMNS if business is None else business
-    rest = [c for c in df.columns if c not in keys]
-    rest_struct = F.struct(*rest) if rest else F.lit(0)
-    per_tuple = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                      F.count_distinct(rest_struct).alias("full"))
+    full = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    per_tuple = full.groupBy(*keys).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("full"))
     return per_tuple.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
         F.coalesce(F.sum("n") - F.sum("full"), F.lit(0)).cast("bigint").alias("duplicate_rows_all"),

@@ -24,8 +24,20 @@ class ReadBackError(RuntimeError):
     """A written table did not read back as written."""
 
 
-def _same_rows(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def same_rows(a: DataFrame, b: DataFrame) -> tuple[int, bool]:
+    """Row count of ``b`` and whether ``a`` and ``b`` hold the same multiset of rows.
+
+    One aggregate: rows of ``a`` count +1 and rows of ``b`` count -1 per
+    distinct row; the sides agree when every row nets to zero.
+    """
+    cols = a.columns
+    signed = (a.select(*cols, F.lit(1).alias("__side"))
+              .unionByName(b.select(*cols, F.lit(-1).alias("__side"))))
+    per_row = signed.groupBy(*cols).agg(F.sum("__side").alias("__net"),
+                                        F.count_if(F.col("__side") < 0).alias("__b"))
+    r = per_row.agg(F.coalesce(F.sum("__b"), F.lit(0)).alias("rows_b"),
+                    F.count_if(F.col("__net") != 0).alias("diff")).first()
+    return int(r["rows_b"]), r["diff"] == 0
 
 
 def write_report_bundle(spark: SparkSession, data_dir: str, bundle: str,
@@ -38,8 +50,8 @@ def write_report_bundle(spark: SparkSession, data_dir: str, bundle: str,
             path = publish_path(spark, data_dir, f"{bundle}/{name}")
             write_csv(df, path)
             back = read_csv(spark, path, df.schema)
-            rows = back.count()
-            ok = rows == df.count() and back.columns == df.columns and _same_rows(df, back)
+            rows, equal = same_rows(df, back)
+            ok = equal and back.columns == df.columns
             status.append((name, rows, len(back.columns), bool(ok)))
         finally:
             df.unpersist()
