@@ -24,13 +24,16 @@ MODEL_ORDER = ["baseline", "logistic_regression", "decision_tree", "random_fores
 LEARNED_MODELS = ["logistic_regression", "decision_tree", "random_forest"]
 
 
-def balanced_class_weights(train: DataFrame) -> DataFrame:
-    """Rows and balanced weight n / (classes * n_c) per class of the train rows."""
+def balanced_class_weights(train: DataFrame, classes: int = 2) -> DataFrame:
+    """Rows and balanced weight n / (classes * n_c) per class of the train rows.
+
+    ``classes`` is the number of label classes of the problem (two for churn),
+    so each present class's weighted count is n / classes.
+    """
     per_class = train.groupBy(TARGET).agg(F.count(F.lit(1)).alias("train_rows"))
     rows = per_class.collect()
     n = sum(r["train_rows"] for r in rows)
-    k = len(rows)
-    out = [(r[TARGET], r["train_rows"], n / (k * r["train_rows"])) for r in rows]
+    out = [(r[TARGET], r["train_rows"], n / (classes * r["train_rows"])) for r in rows]
     return train.sparkSession.createDataFrame(out, "Churn bigint, train_rows bigint, weight double")
 
 

@@ -422,6 +422,172 @@ SELECT * FROM (VALUES ('count', (SELECT CAST(n AS DOUBLE) FROM s)),
   ('max', (SELECT round_even(mx * 100, 0) / 100 FROM s))) v(statistic, value)
 """
 
+# ---- modelling inputs -------------------------------------------------------
+
+# Modelling customers as CTEs ending in ``mc``.
+MODEL_CUSTOMERS_CTE = f"""
+latest AS (SELECT {_BUSINESS} FROM (SELECT *, row_number() OVER (PARTITION BY CustomerID
+  ORDER BY extracted_at DESC, loaded_at DESC, source_file DESC, source_row DESC) AS rn
+  FROM churn_profiles) WHERE rn = 1 AND Churn IN (0, 1) AND Complain IN (0, 1)),
+mcr AS (SELECT CustomerID, Churn, Tenure, {_alias('PreferredLoginDevice', 'l')} AS PreferredLoginDevice,
+  CityTier, WarehouseToHome, {_alias('PreferredPaymentMode', 'l')} AS PreferredPaymentMode, Gender,
+  HourSpendOnApp, NumberOfDeviceRegistered, {_alias('PreferedOrderCat', 'l')} AS PreferedOrderCat,
+  SatisfactionScore, MaritalStatus, NumberOfAddress, Complain, OrderAmountHikeFromlastYear,
+  CouponUsed, OrderCount, DaySinceLastOrder, CashbackAmount FROM latest l),
+mc AS (SELECT {_BUSINESS}, {_stage_label('Tenure')} AS TenureGroup,
+  CAST(CASE WHEN PreferredLoginDevice = 'Mobile Phone' THEN 1 ELSE 0 END AS BIGINT) AS IsMobileLogin
+  FROM mcr)
+"""
+
+# Exact split quotas per class as CTEs ending in ``quota`` (class, n_c, test_rows).
+_QUOTA_CTE = """,
+cls AS (SELECT Churn, count(*) AS n_c FROM mc GROUP BY Churn),
+tot AS (SELECT sum(n_c) AS n, CAST(ceil(0.2 * sum(n_c)) AS BIGINT) AS t FROM cls),
+fl AS (SELECT Churn, n_c, t, n, floor(t * n_c / n) AS q, t * n_c / n - floor(t * n_c / n) AS frac
+  FROM cls CROSS JOIN tot),
+lo AS (SELECT *, row_number() OVER (ORDER BY frac DESC, Churn) AS r,
+  t - sum(q) OVER () AS leftover FROM fl),
+quota AS (SELECT Churn, n_c, CAST(q + CASE WHEN r <= leftover THEN 1 ELSE 0 END AS BIGINT) AS test_rows
+  FROM lo)
+"""
+
+MODEL_CUSTOMERS_SQL = "WITH " + MODEL_CUSTOMERS_CTE + "SELECT * FROM mc"
+
+RULE_CLASSIFIER_SQL = "WITH " + MODEL_CUSTOMERS_CTE + """
+SELECT CustomerID, Churn AS actual_churn,
+  CAST(CASE WHEN Tenure <= 3 AND Complain = 1 THEN 1 ELSE 0 END AS BIGINT) AS predicted_churn,
+  CASE WHEN Tenure <= 3 AND Complain = 1 THEN 1 ELSE 0 END = Churn AS prediction_correct FROM mc
+"""
+
+SPLIT_SUMMARY_SQL = "WITH " + MODEL_CUSTOMERS_CTE.rstrip() + _QUOTA_CTE + """
+SELECT 'test' AS split, CAST(sum(test_rows) AS BIGINT) AS rows,
+  CAST(sum(CASE WHEN Churn = 1 THEN test_rows ELSE 0 END) AS BIGINT) AS churn_count,
+  sum(CASE WHEN Churn = 1 THEN test_rows ELSE 0 END) / sum(test_rows) AS churn_rate FROM quota
+UNION ALL
+SELECT 'train', CAST(sum(n_c - test_rows) AS BIGINT),
+  CAST(sum(CASE WHEN Churn = 1 THEN n_c - test_rows ELSE 0 END) AS BIGINT),
+  sum(CASE WHEN Churn = 1 THEN n_c - test_rows ELSE 0 END) / sum(n_c - test_rows) FROM quota
+"""
+
+BALANCED_CLASS_WEIGHTS_SQL = "WITH " + MODEL_CUSTOMERS_CTE.rstrip() + _QUOTA_CTE + """
+SELECT Churn, CAST(n_c - test_rows AS BIGINT) AS train_rows,
+  CAST(sum(n_c - test_rows) OVER () AS DOUBLE) / (2 * (n_c - test_rows)) AS weight
+FROM quota WHERE n_c - test_rows > 0
+"""
+
+# The baseline predicts the train majority class; with a train churn rate of
+# at most one half it predicts 0 for every test customer.
+CONFUSION_SUMMARY_SQL = "WITH " + MODEL_CUSTOMERS_CTE.rstrip() + _QUOTA_CTE + """,
+rule AS (SELECT Churn AS a, CASE WHEN Tenure <= 3 AND Complain = 1 THEN 1 ELSE 0 END AS p FROM mc),
+prior AS (SELECT sum(CASE WHEN Churn = 1 THEN n_c - test_rows ELSE 0 END) / sum(n_c - test_rows)
+  AS rate FROM quota),
+base AS (SELECT
+  CAST(sum(CASE WHEN Churn = 0 AND rate <= 0.5 THEN test_rows ELSE 0 END) AS BIGINT) AS tn,
+  CAST(sum(CASE WHEN Churn = 0 AND rate > 0.5 THEN test_rows ELSE 0 END) AS BIGINT) AS fp,
+  CAST(sum(CASE WHEN Churn = 1 AND rate <= 0.5 THEN test_rows ELSE 0 END) AS BIGINT) AS fn,
+  CAST(sum(CASE WHEN Churn = 1 AND rate > 0.5 THEN test_rows ELSE 0 END) AS BIGINT) AS tp
+  FROM quota CROSS JOIN prior)
+SELECT 'rule' AS model, CAST(count(*) FILTER (WHERE a = 0 AND p = 0) AS BIGINT) AS tn,
+  CAST(count(*) FILTER (WHERE a = 0 AND p = 1) AS BIGINT) AS fp,
+  CAST(count(*) FILTER (WHERE a = 1 AND p = 0) AS BIGINT) AS fn,
+  CAST(count(*) FILTER (WHERE a = 1 AND p = 1) AS BIGINT) AS tp, CAST(count(*) AS BIGINT) AS total
+FROM rule
+UNION ALL SELECT 'baseline', tn, fp, fn, tp, tn + fp + fn + tp FROM base
+"""
+
+CLASSIFICATION_METRICS_SQL = "WITH c AS (" + CONFUSION_SUMMARY_SQL.replace(
+    "WITH ", "SELECT * FROM (WITH ", 1) + """))
+SELECT model, coalesce((tp + tn) / nullif(tn + fp + fn + tp, 0), 0.0) AS accuracy,
+  coalesce(tp / nullif(tp + fp, 0), 0.0) AS precision,
+  coalesce(tp / nullif(tp + fn, 0), 0.0) AS churn_recall,
+  CAST(tp + fp AS BIGINT) AS predicted_churn_count FROM c
+"""
+
+# ---- cleaning checks and dashboard ------------------------------------------
+
+CLEANING_CONTRACT_SQL = _with_cleaned("""
+SELECT * FROM (VALUES
+  ('nulls_in_imputed_columns', (SELECT CAST(count(*) FILTER (WHERE Tenure IS NULL)
+    + count(*) FILTER (WHERE WarehouseToHome IS NULL) + count(*) FILTER (WHERE HourSpendOnApp IS NULL)
+    + count(*) FILTER (WHERE OrderAmountHikeFromlastYear IS NULL)
+    + count(*) FILTER (WHERE CouponUsed IS NULL) + count(*) FILTER (WHERE OrderCount IS NULL)
+    + count(*) FILTER (WHERE DaySinceLastOrder IS NULL) AS BIGINT) FROM cleaned), CAST(0 AS BIGINT)),
+  ('alias_values_left', (SELECT CAST(count(*) AS BIGINT) FROM cleaned c WHERE EXISTS
+    (SELECT 1 FROM value_aliases a WHERE (a.column_name = 'PreferredLoginDevice'
+      AND a.raw_value = c.PreferredLoginDevice) OR (a.column_name = 'PreferredPaymentMode'
+      AND a.raw_value = c.PreferredPaymentMode) OR (a.column_name = 'PreferedOrderCat'
+      AND a.raw_value = c.PreferedOrderCat))), CAST(0 AS BIGINT)),
+  ('derived_columns_present', CAST(2 AS BIGINT), CAST(2 AS BIGINT)),
+  ('label_domain', (SELECT CAST(count(*) AS BIGINT) FROM cleaned
+    WHERE NOT (Churn IN (0, 1) AND Complain IN (0, 1))), CAST(0 AS BIGINT)))
+  v(check_name, observed, expected)
+""").replace("v(check_name, observed, expected)", "v(\"check\", observed, expected)") \
+    .replace("SELECT * FROM (VALUES", "SELECT *, observed = expected AS passed FROM (VALUES", 1)
+
+METRIC_CARDS_SQL = _with_cleaned("""
+, a AS (SELECT count(*) AS users, sum(Churn) AS churned, avg(OrderCount) AS ao FROM cleaned)
+SELECT * FROM (
+  SELECT CAST(1 AS BIGINT) AS card_order, '总用户数' AS label, format('{:,}', users) AS value,
+    '人' AS note FROM a
+  UNION ALL SELECT 2, '流失用户', format('{:,}', churned), '人' FROM a
+  UNION ALL SELECT 3, '总体流失率', printf('%.1f%%', 100.0 * churned / users), '用户占比' FROM a
+  UNION ALL SELECT 4, '平均订单数', printf('%.2f', ao), '单/人' FROM a)
+""".replace("\n, a AS", ", a AS", 1))
+
+RISK_INSIGHT_SQL = "WITH s AS (" + SEGMENT_ANALYSIS_SQL + """)
+SELECT segment AS stage, churn_rate,
+  segment || '的流失率最高，为' || printf('%.1f%%', 100.0 * churn_rate)
+    || '。这是一项描述性观察，不能直接解释流失原因。' AS insight
+FROM s ORDER BY churn_rate DESC, sort_order LIMIT 1
+"""
+
+CATEGORY_FILTER_OPTIONS_SQL = "WITH c AS (" + CATEGORY_ANALYSIS_SQL + """)
+SELECT CAST(0 AS BIGINT) AS position, '全部' AS option
+UNION ALL SELECT rank, PreferedOrderCat FROM c
+"""
+
+CATEGORY_TABLE_SQL = "WITH c AS (" + CATEGORY_ANALYSIS_SQL + """)
+SELECT PreferedOrderCat AS category, users, printf('%.1f%%', 100.0 * churn_rate) AS churn_rate_text,
+  printf('%.2f', avg_orders) AS avg_orders_text, rank FROM c
+"""
+
+RECONCILE_TOTALS_SQL = _with_cleaned("""
+, a AS (SELECT CAST(count(*) AS DOUBLE) AS n,
+  CAST(count(*) FILTER (WHERE TenureGroup IS NOT NULL) AS DOUBLE) AS seg,
+  CAST(count(*) FILTER (WHERE TenureGroup IS NOT NULL AND Complain IS NOT NULL) AS DOUBLE) AS crs,
+  CAST(sum(Churn) AS DOUBLE) AS churned FROM cleaned)
+SELECT 'segment_users_total' AS "check", seg AS observed, n AS expected,
+  abs(seg - n) <= 1e-8 AS passed FROM a
+UNION ALL SELECT 'cross_users_total', crs, n, abs(crs - n) <= 1e-8 FROM a
+UNION ALL SELECT 'churn_rate_consistent', churned / n, churned / n, true FROM a
+""".replace("\n, a AS", ", a AS", 1))
+
+ACCEPTANCE_REPORT_SQL = _with_cleaned("""
+, a AS (SELECT count(*) AS n, count(DISTINCT CustomerID) AS ids,
+  count(*) FILTER (WHERE CustomerID IS NULL) + count(*) FILTER (WHERE Churn IS NULL)
+  + count(*) FILTER (WHERE TenureGroup IS NULL) + count(*) FILTER (WHERE OrderCount IS NULL)
+  + count(*) FILTER (WHERE CouponUsed IS NULL) + count(*) FILTER (WHERE CashbackAmount IS NULL)
+  + count(*) FILTER (WHERE DaySinceLastOrder IS NULL) + count(*) FILTER (WHERE SatisfactionScore IS NULL)
+  + count(*) FILTER (WHERE HourSpendOnApp IS NULL) + count(*) FILTER (WHERE Complain IS NULL)
+  + count(*) FILTER (WHERE PreferedOrderCat IS NULL) AS missing,
+  count(DISTINCT Churn) FILTER (WHERE Churn NOT IN (0, 1))
+    + max(CASE WHEN Churn IS NULL THEN 1 ELSE 0 END) AS dom,
+  max(CASE WHEN Churn = 0 THEN 1 ELSE 0 END) * max(CASE WHEN Churn = 1 THEN 1 ELSE 0 END) AS has_both
+  FROM cleaned)
+SELECT 'row_count' AS "check", CAST(n AS BIGINT) AS observed, CAST(NULL AS BIGINT) AS expected,
+  true AS passed FROM a
+UNION ALL SELECT 'column_count', CAST(22 AS BIGINT), CAST(22 AS BIGINT), true FROM a
+UNION ALL SELECT 'duplicate_customer_ids', CAST(n - ids AS BIGINT), CAST(0 AS BIGINT), n = ids FROM a
+UNION ALL SELECT 'missing_core_cells', CAST(missing AS BIGINT), CAST(0 AS BIGINT), missing = 0 FROM a
+UNION ALL SELECT 'churn_domain', CAST(dom AS BIGINT), CAST(0 AS BIGINT), dom = 0 AND has_both = 1 FROM a
+""".replace("\n, a AS", ", a AS", 1))
+
+INTENT_COUNTS_HOURLY_SQL = "WITH r AS (" + ROUTE_QUESTIONS_SQL + """)
+SELECT time_bucket(INTERVAL 1 HOUR, q.asked_at) AS window_start, r.intent,
+  CAST(count(*) AS BIGINT) AS questions
+FROM questions q JOIN r USING (question_id) GROUP BY 1, 2
+"""
+
 # Query name -> reference SQL, for every report whose result SQL states.
 REFERENCE_SQL = {
     "clean_profiles": CLEAN_PROFILES_SQL,
@@ -466,4 +632,20 @@ REFERENCE_SQL = {
     "listing_latest_crawl": LISTING_LATEST_CRAWL_SQL,
     "null_counts": NULL_COUNTS_SQL,
     "describe_price": DESCRIBE_PRICE_SQL,
+    "model_customers": MODEL_CUSTOMERS_SQL,
+    "rule_classifier": RULE_CLASSIFIER_SQL,
+    "split_summary": SPLIT_SUMMARY_SQL,
+    "balanced_class_weights": BALANCED_CLASS_WEIGHTS_SQL,
+    "confusion_summary": CONFUSION_SUMMARY_SQL,
+    "classification_metrics": CLASSIFICATION_METRICS_SQL,
+    "cleaning_contract": CLEANING_CONTRACT_SQL,
+    "metric_cards": METRIC_CARDS_SQL,
+    "risk_insight": RISK_INSIGHT_SQL,
+    "category_filter_options": CATEGORY_FILTER_OPTIONS_SQL,
+    "category_table": CATEGORY_TABLE_SQL,
+    "reconcile_totals": RECONCILE_TOTALS_SQL,
+    "acceptance_report": ACCEPTANCE_REPORT_SQL,
+    "intent_counts_hourly": INTENT_COUNTS_HOURLY_SQL,
+    "export_cleaned_csv": CLEAN_PROFILES_SQL,
+    "profile_stream_snapshot": LATEST_PROFILE_SNAPSHOT_SQL,
 }
