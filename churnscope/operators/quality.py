@@ -343,6 +343,6 @@ def reconcile_totals(cleaned: DataFrame, tolerance: float = 1e-8) -> DataFrame:
     return agg.select(_check_rows([
         ("segment_users_total", F.col("seg"), F.col("rows"), close(F.col("seg"), F.col("rows"))),
         ("cross_users_total", F.col("cross"), F.col("rows"), close(F.col("cross"), F.col("rows"))),
-        ("churn_rate_consistent", rate, F.col("churned") / F.col("rows"),
-         close(rate, F.col("churned") / F.col("rows"))),
+        ("churn_rate_consistent", rate, F.try_divide(F.col("churned"), F.col("rows")),
+         close(rate, F.try_divide(F.col("churned"), F.col("rows")))),
     ]))

@@ -1,13 +1,15 @@
 """Multi-report jobs: bundles written and read back, CSV exports, the audited run.
 
 A bundle writes each report as headed CSV, reads it back with the report's
-schema and compares the two as multisets (``exceptAll`` both ways).  Reports
-are small grouped results, so each is persisted once while it is written and
-checked.
+schema and compares the two as multisets in one aggregate.  Reports are small
+grouped results, so each is persisted while it is written and checked, and
+several reports are written at once.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,21 +42,28 @@ def same_rows(a: DataFrame, b: DataFrame) -> tuple[int, bool]:
     return int(r["rows_b"]), r["diff"] == 0
 
 
+# Reports of a bundle are independent; this many are written at once, each
+# as its own Spark job on the shared session.
+BUNDLE_PARALLELISM = 4
+
+
 def write_report_bundle(spark: SparkSession, data_dir: str, bundle: str,
                         reports: dict[str, DataFrame]) -> DataFrame:
     """Write each report as CSV, read it back and compare; one status row per report."""
-    status = []
-    for name, report in reports.items():
+    def one(item):
+        name, report = item
         df = report.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             path = publish_path(spark, data_dir, f"{bundle}/{name}")
             write_csv(df, path)
             back = read_csv(spark, path, df.schema)
             rows, equal = same_rows(df, back)
-            ok = equal and back.columns == df.columns
-            status.append((name, rows, len(back.columns), bool(ok)))
+            return (name, rows, len(back.columns), bool(equal and back.columns == df.columns))
         finally:
             df.unpersist()
+
+    with ThreadPoolExecutor(max_workers=BUNDLE_PARALLELISM) as pool:
+        status = list(pool.map(one, reports.items()))
     return spark.createDataFrame(status, "report string, rows bigint, columns bigint, ok boolean")
 
 
