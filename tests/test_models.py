@@ -10,7 +10,7 @@ from churnscope.operators import features as feat
 from churnscope.operators import models
 from churnscope.operators.ranking import global_rank
 
-# Published confusion counts per model on the 1,126-customer test split:
+# Known confusion counts of four models on a 1,126-customer test split:
 # (tn, fp, fn, tp).
 CONFUSION = {
     "baseline": (936, 0, 190, 0),
@@ -18,8 +18,8 @@ CONFUSION = {
     "decision_tree": (713, 223, 28, 162),
     "random_forest": (820, 116, 27, 163),
 }
-# Published (accuracy, precision, recall) per model, to four decimals.
-PUBLISHED = {
+# The (accuracy, precision, recall) those counts give, to four decimals.
+EXPECTED = {
     "baseline": (0.8313, 0.0, 0.0),
     "logistic_regression": (0.8028, 0.4538, 0.8263),
     "decision_tree": (0.7771, 0.4208, 0.8526),
@@ -70,12 +70,12 @@ def _expanded_scores(spark):
     return spark.createDataFrame(rows, "model string, actual_churn long, predicted_churn long")
 
 
-def test_metrics_rebuilt_from_published_confusion(spark):
+def test_metrics_rebuilt_from_known_confusion(spark):
     scored = _expanded_scores(spark)
     conf = {r["model"]: r for r in models.confusion_summary(scored).collect()}
     assert conf["logistic_regression"]["total"] == 1126
     got = {r["model"]: r for r in models.model_comparison(scored).collect()}
-    for name, (acc, prec, rec) in PUBLISHED.items():
+    for name, (acc, prec, rec) in EXPECTED.items():
         assert round(got[name]["accuracy"], 4) == acc
         assert round(got[name]["precision"], 4) == prec
         assert round(got[name]["churn_recall"], 4) == rec

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from churnscope.operators import quality, segments
 from churnscope.schema import CLEANED_SCHEMA
 
-# Users / churned per lifecycle stage and complaint flag, as published for the
-# original 5,630-customer table.
+# Users / churned per lifecycle stage and complaint flag of a known
+# 5,630-customer table, expanded back into rows below.
 CROSS_COUNTS = {
     ("新用户", 0): (314, 133), ("新用户", 1): (194, 139),
     ("0-6个月", 0): (1177, 189), ("0-6个月", 1): (465, 236),
@@ -21,7 +21,7 @@ STAGE_TENURE = {"新用户": 0.0, "0-6个月": 3.0, "7-12个月": 9.0, "13-24个
 
 
 def expanded_customers(spark):
-    """One row per customer of the published cross table."""
+    """One row per customer of the known cross table."""
     rows = []
     cid = 0
     for (stage, complain), (users, churned) in CROSS_COUNTS.items():
