@@ -31,6 +31,8 @@ def build_session(master: str | None = None, app_name: str = "churnscope",
 
     AQE re-plans joins and coalesces shuffle partitions at runtime; skew-join
     splitting handles hot keys.  Arrow speeds up the few pandas exchanges.
+    Streaming state (one row per customer for the profile snapshot) lives in
+    RocksDB rather than on the JVM heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -42,6 +44,8 @@ def build_session(master: str | None = None, app_name: str = "churnscope",
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
