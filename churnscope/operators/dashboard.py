@@ -59,13 +59,21 @@ def metric_cards(metrics: DataFrame) -> DataFrame:
         for o, label, m, note in CARDS])))
 
 
-def category_table(categories: DataFrame, selected: str = ALL_OPTION) -> DataFrame:
-    """Category rows for the dashboard, filtered to one category when it exists."""
+def category_table(categories: DataFrame, selected: str = ALL_OPTION,
+                   on_unknown: str = "all") -> DataFrame:
+    """Category rows for the dashboard, filtered to one category.
+
+    ``全部`` keeps every category.  A name that is not a category keeps every
+    category with ``on_unknown="all"`` and none with ``on_unknown="none"``.
+    """
+    if on_unknown not in ("all", "none"):
+        raise ValueError("on_unknown must be 'all' or 'none'")
     exists = F.max((F.col("PreferedOrderCat") == F.lit(selected)).cast("int")) \
         .over(Window.partitionBy())
     kept = categories.withColumn("__exists", F.coalesce(exists, F.lit(0)))
     if selected != ALL_OPTION:
-        kept = kept.filter((F.col("__exists") == 0) | (F.col("PreferedOrderCat") == selected))
+        match = F.col("PreferedOrderCat") == selected
+        kept = kept.filter(match | (F.col("__exists") == 0) if on_unknown == "all" else match)
     return kept.select(F.col("PreferedOrderCat").alias("category"), "users",
                        percent_text("churn_rate", 1).alias("churn_rate_text"),
                        fixed_text("avg_orders", 2).alias("avg_orders_text"), "rank")

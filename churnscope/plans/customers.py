@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators import cleaning, quality, segments
 from churnscope.plans.store import materialize
-from churnscope.sources.tables import publish, publish_path, read_table
+from churnscope.sources.tables import publish, publish_all, publish_path, read_table
 
 PROFILES = "churn_profiles"
 ALIASES = "value_aliases"
@@ -119,14 +119,19 @@ def first_pass_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnscope.sources.csv_io import write_csv
 
     raw = raw_profiles(spark, data_dir).select(*cleaning.BUSINESS_COLUMNS)
-    publish(spark, quality.null_counts(raw), data_dir, "first_pass/nulls_before")
-    publish(spark, quality.duplicate_rows(raw), data_dir, "first_pass/duplicate_rows")
-    publish(spark, quality.duplicate_keys(raw), data_dir, "first_pass/duplicate_keys")
-    cleaned = publish(spark, cleaning.first_pass_clean(raw), data_dir, "first_pass/cleaned")
-    publish(spark, quality.null_counts(cleaned), data_dir, "first_pass/nulls_after")
-    publish(spark, quality.iqr_summary(cleaned), data_dir, "first_pass/outliers")
-    publish(spark, quality.business_rule_report(cleaned, quality.BUSINESS_RULES[1:]),
-            data_dir, "first_pass/business_rules")
+    written = publish_all(spark, data_dir, {
+        "first_pass/nulls_before": quality.null_counts(raw),
+        "first_pass/duplicate_rows": quality.duplicate_rows(raw),
+        "first_pass/duplicate_keys": quality.duplicate_keys(raw),
+        "first_pass/cleaned": cleaning.first_pass_clean(raw),
+    })
+    cleaned = written["first_pass/cleaned"]
+    publish_all(spark, data_dir, {
+        "first_pass/nulls_after": quality.null_counts(cleaned),
+        "first_pass/outliers": quality.iqr_summary(cleaned),
+        "first_pass/business_rules": quality.business_rule_report(cleaned,
+                                                                  quality.BUSINESS_RULES[1:]),
+    })
     write_csv(cleaned, publish_path(spark, data_dir, "first_pass/cleaned_csv"))
     return cleaned
 

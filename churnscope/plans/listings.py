@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnscope.operators import listings, quality
-from churnscope.sources.tables import publish, read_table
+from churnscope.sources.tables import publish, publish_all, read_table
 
 LISTINGS = "product_listings"
 
@@ -74,7 +74,7 @@ def listing_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
         "province_comparison": listings.province_comparison(df, ["广东", "江苏"]),
         "top_categories_per_province": listings.top_categories_per_province(df, ["广东", "江苏"]),
     }
-    for name, result in results.items():
-        publish(spark, result, data_dir, f"listing_exploration/{name}")
-    return publish(spark, listings.category_price_summary(df), data_dir,
-                   "listing_exploration/category_price_summary")
+    results["category_price_summary"] = listings.category_price_summary(df)
+    written = publish_all(spark, data_dir,
+                          {f"listing_exploration/{k}": v for k, v in results.items()})
+    return written["listing_exploration/category_price_summary"]

@@ -19,7 +19,7 @@ from churnscope.operators import cleaning, dashboard, quality, segments
 from churnscope.plans.customers import (aliases, cleaned_table, cleaning_artifacts, raw_profiles)
 from churnscope.schema import CLEANED_SCHEMA
 from churnscope.sources.csv_io import read_csv, write_csv, write_csv_partitioned, write_json_lines
-from churnscope.sources.tables import publish, publish_path
+from churnscope.sources.tables import publish, publish_all, publish_path
 
 
 class ReadBackError(RuntimeError):
@@ -181,12 +181,12 @@ def audited_profile_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     artifacts = cleaning_artifacts(spark, data_dir)
     cleaned = spark.read.parquet(artifacts["cleaned"])
     raw = raw_profiles(spark, data_dir)
-    publish(spark, quality.quality_report(raw, stage="before")
-            .unionByName(quality.quality_report(cleaned, stage="after")),
-            data_dir, "audited_cleaning/quality_report")
-    publish(spark, quality.iqr_summary(cleaned), data_dir, "audited_cleaning/iqr_summary")
-    publish(spark, quality.business_rule_report(cleaned), data_dir,
-            "audited_cleaning/business_rule_report")
+    publish_all(spark, data_dir, {
+        "audited_cleaning/quality_before": quality.quality_report(raw, stage="before"),
+        "audited_cleaning/quality_after": quality.quality_report(cleaned, stage="after"),
+        "audited_cleaning/iqr_summary": quality.iqr_summary(cleaned),
+        "audited_cleaning/business_rule_report": quality.business_rule_report(cleaned),
+    })
     failed = quality.failed_checks(quality.cleaning_contract(cleaned, aliases(spark, data_dir)))
     if failed:
         raise quality.AcceptanceError(f"post-cleaning checks failed: {failed}")

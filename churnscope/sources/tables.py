@@ -10,6 +10,7 @@ survives the loss of executors.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,3 +71,17 @@ def publish(spark: SparkSession, df: DataFrame, data_dir: str, name: str,
 def publish_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """A fresh folder for output ``name`` that no earlier write used."""
     return f"{output_root(spark, data_dir)}/{name}/{run_stamp()}"
+
+
+# Independent outputs of one job are written this many at a time, each as its
+# own Spark job on the shared session.
+PUBLISH_PARALLELISM = 4
+
+
+def publish_all(spark: SparkSession, data_dir: str,
+                outputs: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Publish several independent results concurrently; returns the written copies."""
+    with ThreadPoolExecutor(max_workers=PUBLISH_PARALLELISM) as pool:
+        futures = {name: pool.submit(publish, spark, df, data_dir, name)
+                   for name, df in outputs.items()}
+        return {name: f.result() for name, f in futures.items()}

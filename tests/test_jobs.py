@@ -36,6 +36,10 @@ def test_dashboard_cards_filter_and_answers(spark, sf_dir):
     all_rows = dashboard.category_table(spark, sf_dir).count()
     assert dashboard.category_table(spark, sf_dir, "Fashion").count() == 1
     assert dashboard.category_table(spark, sf_dir, "no such category").count() == all_rows
+    from churnscope.operators import dashboard as dashboard_ops, segments
+    cats = segments.category_analysis(customers.clean_profiles(spark, sf_dir))
+    assert dashboard_ops.category_table(cats, "no such category", on_unknown="none").count() == 0
+    assert dashboard_ops.category_table(cats, "Fashion", on_unknown="none").count() == 1
     answers = dashboard.answer_questions(spark, sf_dir)
     questions = spark.read.parquet(f"{sf_dir}/questions.parquet")
     assert answers.count() == questions.count()
