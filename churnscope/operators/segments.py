@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.numeric import round_half_even
 from churnscope.functions.stages import stage_label_of, stage_order, stage_order_of_label
+from churnscope.schema import BUSINESS_COLUMNS
 
 # Complaint status labels: no complaint, complained.
 COMPLAINT_STATUS = {0: "无投诉", 1: "有投诉"}
@@ -304,3 +305,23 @@ def scatter_density_grid(cleaned: DataFrame, order_step: float = 1.0,
                      .alias("cashback_bin"),
                      "Churn")
             .agg(F.count(F.lit(1)).alias("points")))
+
+
+def stage_churn_by_month(profiles: DataFrame, tenure_median: float | None) -> DataFrame:
+    """Churn per extraction month and lifecycle stage of the delivered snapshots.
+
+    Snapshots delivered twice count once (full-row dedupe over the business
+    columns and the extraction time); a missing tenure takes ``tenure_median``.
+    """
+    rows = profiles.select(*BUSINESS_COLUMNS, "extracted_at").dropDuplicates()
+    tenure = F.col("Tenure") if tenure_median is None else F.coalesce(
+        F.col("Tenure"), F.lit(float(tenure_median)))
+    staged = rows.select(F.date_trunc("month", "extracted_at").alias("month"),
+                         stage_order(tenure).alias("stage_order"), "Churn")
+    return (staged.filter(F.col("stage_order").isNotNull() & F.col("month").isNotNull())
+            .groupBy("month", "stage_order")
+            .agg(F.count(F.lit(1)).alias("snapshots"),
+                 F.count_if(F.col("Churn") == 1).alias("churned"),
+                 F.avg("Churn").alias("churn_rate"))
+            .select("month", "stage_order", stage_label_of("stage_order").alias("stage"),
+                    "snapshots", "churned", "churn_rate"))

@@ -10,6 +10,7 @@ report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnscope.operators import cleaning, quality, segments
 from churnscope.plans.store import materialize
@@ -270,3 +271,10 @@ def scatter_density_grid(spark: SparkSession, data_dir: str, order_step: float =
                          cashback_step: float = 25.0) -> DataFrame:
     return segments.scatter_density_grid(cleaned_table(spark, data_dir), order_step,
                                          cashback_step)
+
+
+def stage_churn_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per lifecycle stage and extraction month, to follow a stage's risk."""
+    raw = raw_profiles(spark, data_dir)
+    median = raw.agg(F.median("Tenure")).first()[0]
+    return segments.stage_churn_by_month(raw, median)
