@@ -588,6 +588,17 @@ SELECT time_bucket(INTERVAL 1 HOUR, q.asked_at) AS window_start, r.intent,
 FROM questions q JOIN r USING (question_id) GROUP BY 1, 2
 """
 
+STAGE_CHURN_BY_MONTH_SQL = f"""
+WITH m AS (SELECT quantile_cont(Tenure, 0.5) AS mt FROM churn_profiles),
+d AS (SELECT DISTINCT {_BUSINESS}, extracted_at FROM churn_profiles),
+s AS (SELECT date_trunc('month', extracted_at) AS month,
+  {_stage_order('coalesce(Tenure, mt)')} AS stage_order, Churn FROM d CROSS JOIN m)
+SELECT month, CAST(stage_order AS BIGINT) AS stage_order, {_STAGE_LABEL.format(o='stage_order')} AS stage,
+  CAST(count(*) AS BIGINT) AS snapshots, CAST(count(*) FILTER (WHERE Churn = 1) AS BIGINT) AS churned,
+  avg(Churn) AS churn_rate
+FROM s WHERE stage_order IS NOT NULL AND month IS NOT NULL GROUP BY month, stage_order
+"""
+
 # Query name -> reference SQL, for every report whose result SQL states.
 REFERENCE_SQL = {
     "clean_profiles": CLEAN_PROFILES_SQL,
@@ -648,4 +659,5 @@ REFERENCE_SQL = {
     "intent_counts_hourly": INTENT_COUNTS_HOURLY_SQL,
     "export_cleaned_csv": CLEAN_PROFILES_SQL,
     "profile_stream_snapshot": LATEST_PROFILE_SNAPSHOT_SQL,
+    "stage_churn_by_month": STAGE_CHURN_BY_MONTH_SQL,
 }

@@ -145,3 +145,10 @@ def test_business_columns_kept_in_first_pass(spark, sf_dir):
     assert out.columns == BUSINESS_COLUMNS
     assert out.count() == customers.raw_profiles(spark, sf_dir).count()
     assert out.filter(F.col("PreferredLoginDevice").isin("Phone", "Mobile")).isEmpty()
+
+
+def test_quarantine_summary_adds_up(spark, sf_dir):
+    summary = snapshots.quarantine_summary(spark, sf_dir)
+    total = summary.agg(F.sum("rows")).first()[0]
+    assert total == (customers.label_quarantine(spark, sf_dir).count()
+                     + snapshots.csv_quarantine(spark, sf_dir).count())
