@@ -12,10 +12,11 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,7 +135,6 @@ def stratified_split(customers: DataFrame, seed: int = SEED,
         at = at | (is_c & (F.col("__b") == F.lit(b)))
         need_expr = F.when(is_c, F.lit(k)).otherwise(need_expr)
 
-    from pyspark.sql import Window
     boundary = keyed.filter(at)
     w = Window.partitionBy(TARGET, "__b").orderBy("__h", ID_COL)
     boundary = boundary.withColumn(
@@ -204,29 +204,43 @@ class Preprocessing:
 
 
 def fit_preprocessing(customers: DataFrame, split: DataFrame) -> Preprocessing:
-    """Fit medians, z-score statistics, modes and vocabularies on the train rows."""
-    train = customers.join(split.filter(F.col("split") == "train").select(ID_COL), ID_COL)
-    med_row = train.agg(*[F.median(F.col(c).cast("double")).alias(c)
-                          for c in NUMERIC_FEATURES]).first()
-    medians = {c: med_row[c] for c in NUMERIC_FEATURES}
-    filled = [F.coalesce(F.col(c).cast("double"), F.lit(medians[c])).alias(c)
-              if medians[c] is not None else F.col(c).cast("double").alias(c)
-              for c in NUMERIC_FEATURES]
-    stats = train.select(*filled).agg(
-        *[F.avg(c).alias(f"m_{c}") for c in NUMERIC_FEATURES],
-        *[F.stddev_pop(c).alias(f"s_{c}") for c in NUMERIC_FEATURES]).first()
-    means = {c: stats[f"m_{c}"] or 0.0 for c in NUMERIC_FEATURES}
-    stds = {c: stats[f"s_{c}"] or 0.0 for c in NUMERIC_FEATURES}
-    mode_row = train.agg(*[F.mode(c, True).alias(c) for c in CATEGORICAL_FEATURES]).first()
-    modes = {c: mode_row[c] for c in CATEGORICAL_FEATURES}
-    vocab = {}
-    for c in CATEGORICAL_FEATURES:
-        values = (train.select(F.coalesce(F.col(c), F.lit(modes[c])).alias(c))
-                  .filter(F.col(c).isNotNull()).distinct()
-                  .limit(MAX_CATEGORIES + 1).collect())
-        if len(values) > MAX_CATEGORIES:
+    """Fit medians, z-score statistics, modes and vocabularies on the train rows.
+
+    The train rows are persisted for the three aggregates: medians; means,
+    population deviations and modes; and the vocabularies, unpivoted to
+    (column, value) pairs so one distinct pass serves every column.
+    """
+    train = (customers.join(split.filter(F.col("split") == "train").select(ID_COL), ID_COL)
+             .select(*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        med_row = train.agg(*[F.median(F.col(c).cast("double")).alias(c)
+                              for c in NUMERIC_FEATURES]).first()
+        medians = {c: med_row[c] for c in NUMERIC_FEATURES}
+        filled = {c: (F.coalesce(F.col(c).cast("double"), F.lit(medians[c]))
+                      if medians[c] is not None else F.col(c).cast("double"))
+                  for c in NUMERIC_FEATURES}
+        stats = train.agg(
+            *[F.avg(filled[c]).alias(f"m_{c}") for c in NUMERIC_FEATURES],
+            *[F.stddev_pop(filled[c]).alias(f"s_{c}") for c in NUMERIC_FEATURES],
+            *[F.mode(c, True).alias(f"o_{c}") for c in CATEGORICAL_FEATURES]).first()
+        means = {c: stats[f"m_{c}"] or 0.0 for c in NUMERIC_FEATURES}
+        stds = {c: stats[f"s_{c}"] or 0.0 for c in NUMERIC_FEATURES}
+        modes = {c: stats[f"o_{c}"] for c in CATEGORICAL_FEATURES}
+        pairs = train.select(F.inline(F.array(*[
+            F.struct(F.lit(i).alias("k"), F.coalesce(F.col(c), F.lit(modes[c])).alias("v"))
+            for i, c in enumerate(CATEGORICAL_FEATURES)]))).filter(F.col("v").isNotNull())
+        limit = MAX_CATEGORIES * len(CATEGORICAL_FEATURES) + 1
+        values = pairs.distinct().limit(limit).collect()
+    finally:
+        train.unpersist()
+    vocab = {c: [] for c in CATEGORICAL_FEATURES}
+    for r in values:
+        vocab[CATEGORICAL_FEATURES[r["k"]]].append(r["v"])
+    for c, vals in vocab.items():
+        if len(vals) > MAX_CATEGORIES or len(values) >= limit:
             raise ValueError(f"{c} has more than {MAX_CATEGORIES} categories")
-        vocab[c] = sorted((r[0] for r in values), key=lambda s: s.encode("utf-8"))
+        vocab[c] = sorted(vals, key=lambda s: s.encode("utf-8"))
     return Preprocessing(medians=medians, means=means, stds=stds, modes=modes, vocab=vocab)
 
 
