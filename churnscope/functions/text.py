@@ -27,8 +27,14 @@ INTENT_KEYWORDS_FIRST_VERSION = [
 INVALID_INTENT = "invalid"
 FALLBACK_INTENT = "fallback"
 
-# Leading or trailing white space in the Unicode sense (U+3000 included).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space trimmed from both ends of a question: the ASCII
+# controls tab to carriage return, the file/group/record/unit separators,
+# space, next line, no-break space, ogham space, the en quad to hair space
+# range, line and paragraph separators, narrow no-break space, medium
+# mathematical space and the ideographic space U+3000.
+UNICODE_WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                      + "".join(chr(c) for c in range(0x2000, 0x200B))
+                      + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c) -> Column:
@@ -36,8 +42,8 @@ def _col(c) -> Column:
 
 
 def strip_unicode(c) -> Column:
-    """Trim leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Trim leading and trailing Unicode white space (linear in the text length)."""
+    return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
 def normalise_question(c) -> Column:

@@ -327,7 +327,7 @@ SELECT {_BUSINESS}, extracted_at, source_file FROM (
 
 ROUTE_QUESTIONS_SQL = r"""
 WITH n AS (SELECT question_id,
-  lower(replace(regexp_replace(question, '^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g'), ' ', ''))
+  lower(replace(regexp_replace(question, '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g'), ' ', ''))
     AS t FROM questions)
 SELECT question_id, CASE WHEN t IS NULL OR t = '' THEN 'invalid'
   WHEN t LIKE '%多少用户%' OR t LIKE '%用户数%' OR t LIKE '%总用户%' THEN 'users'
