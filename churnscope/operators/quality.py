@@ -76,58 +76,64 @@ def null_counts(df: DataFrame) -> DataFrame:
     return long.select("column_name", "null_count", rank.cast("bigint").alias("rank"))
 
 
-def approx_quality_report(df: DataFrame) -> DataFrame:
-    """Quality profile with HyperLogLog++ distinct estimates, for wide or huge tables.
+def _long_values(df: DataFrame) -> DataFrame:
+    """Every cell as (column position, value text); -0.0 and 0.0 are one value."""
+    structs = []
+    for i, f in enumerate(df.schema.fields):
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = c + F.lit(0.0)
+        structs.append(F.struct(F.lit(i).alias("k"), c.cast("string").alias("v")))
+    return df.select(_rows(structs))
 
-    The table is unpivoted to (column, value text) and aggregated per column,
-    so each column carries one small sketch per task instead of one very wide
-    aggregation buffer; missing counts stay exact.
-    """
+
+def _profile(df: DataFrame, stage: str | None, approx: bool) -> DataFrame:
     fields = df.schema.fields
-    long = df.select(_rows([F.struct(F.lit(i).alias("k"), F.col(f.name).cast("string").alias("v"))
-                            for i, f in enumerate(fields)]))
-    per_col = long.groupBy("k").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("v").isNull()).alias("missing_count"),
-        F.approx_count_distinct("v", APPROX_DISTINCT_RSD).alias("approx_distinct_count"))
+    long = _long_values(df)
+    if approx:
+        per_col = long.groupBy("k").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("v").isNull()).alias("missing"),
+            F.approx_count_distinct("v", APPROX_DISTINCT_RSD).alias("distinct"))
+        dname = "approx_distinct_count"
+    else:
+        per_value = long.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
+        per_col = per_value.groupBy("k").agg(
+            F.sum("n").alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("missing"),
+            F.count("v").alias("distinct"))
+        dname = "distinct_count"
     names = df.sparkSession.createDataFrame(
         [(i, f.name, type_name(f.dataType)) for i, f in enumerate(fields)],
         "k int, column_name string, data_type string")
+    cols = [F.lit(stage).alias("stage")] if stage is not None else []
     return (F.broadcast(names).join(per_col, "k", "left")
-            .select("column_name", "data_type",
-                    F.coalesce(F.col("missing_count"), F.lit(0)).cast("bigint")
-                    .alias("missing_count"),
+            .select(*cols, "column_name", "data_type",
+                    F.coalesce(F.col("missing"), F.lit(0)).cast("bigint").alias("missing_count"),
                     F.when(F.col("rows") > 0,
-                           round_half_even(F.lit(100.0) * F.col("missing_count") / F.col("rows"),
-                                           2)).cast("double").alias("missing_pct"),
-                    F.coalesce(F.col("approx_distinct_count"), F.lit(0)).cast("bigint")
-                    .alias("approx_distinct_count")))
+                           round_half_even(F.lit(100.0) * F.col("missing") / F.col("rows"), 2))
+                    .cast("double").alias("missing_pct"),
+                    F.coalesce(F.col("distinct"), F.lit(0)).cast("bigint").alias(dname)))
+
+
+def approx_quality_report(df: DataFrame, stage: str | None = None) -> DataFrame:
+    """Quality profile with HyperLogLog++ distinct estimates, for wide or huge tables.
+
+    Missing counts stay exact; each column carries one small sketch per task.
+    """
+    return _profile(df, stage, approx=True)
 
 
 def quality_report(df: DataFrame, stage: str | None = None, approx: bool = False) -> DataFrame:
-    """Type, missing count and percent, distinct non-null count for every column."""
-    if approx and stage is None:
-        return approx_quality_report(df)
-    fields = df.schema.fields
-    distinct = ((lambda c: F.approx_count_distinct(c, APPROX_DISTINCT_RSD)) if approx
-                else F.count_distinct)
-    agg = df.agg(F.count(F.lit(1)).alias("__rows"),
-                 *[F.count_if(F.col(f.name).isNull()).alias(f"m{i}") for i, f in enumerate(fields)],
-                 *[distinct(F.col(f.name)).alias(f"d{i}") for i, f in enumerate(fields)])
-    dname = "approx_distinct_count" if approx else "distinct_count"
-    structs = []
-    for i, f in enumerate(fields):
-        pct = F.when(F.col("__rows") > 0,
-                     round_half_even(F.lit(100.0) * F.col(f"m{i}") / F.col("__rows"), 2))
-        parts = [F.lit(f.name).alias("column_name"),
-                 F.lit(type_name(f.dataType)).alias("data_type"),
-                 F.col(f"m{i}").cast("bigint").alias("missing_count"),
-                 pct.cast("double").alias("missing_pct"),
-                 F.col(f"d{i}").cast("bigint").alias(dname)]
-        if stage is not None:
-            parts.insert(0, F.lit(stage).alias("stage"))
-        structs.append(F.struct(*parts))
-    return agg.select(_rows(structs))
+    """Type, missing count and percent, distinct non-null count for every column.
+
+    The table is unpivoted to (column, value) pairs: one partial aggregate
+    collapses repeated values map-side, and a second counts the distinct
+    values per column, so a value repeated on a third of all rows costs one
+    row per task.  The column names come from a broadcast of the schema (one
+    row per column).
+    """
+    return _profile(df, stage, approx)
 
 
 def duplicate_rows(df: DataFrame, business: list[str] | None = None) -> DataFrame:

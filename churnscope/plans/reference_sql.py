@@ -8,6 +8,8 @@ compares the Spark jobs' results with them.
 
 from __future__ import annotations
 
+from churnscope.schema import CLEANED_SCHEMA, PROFILE_SCHEMA
+
 _BUSINESS = ("CustomerID, Churn, Tenure, PreferredLoginDevice, CityTier, WarehouseToHome, "
              "PreferredPaymentMode, Gender, HourSpendOnApp, NumberOfDeviceRegistered, "
              "PreferedOrderCat, SatisfactionScore, MaritalStatus, NumberOfAddress, Complain, "
@@ -599,6 +601,21 @@ SELECT month, CAST(stage_order AS BIGINT) AS stage_order, {_STAGE_LABEL.format(o
 FROM s WHERE stage_order IS NOT NULL AND month IS NOT NULL GROUP BY month, stage_order
 """
 
+def _profile_rows(stage: str, table: str, columns: list[tuple[str, str]]) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{stage}' AS stage, '{c}' AS column_name, '{t}' AS data_type, "
+        f"CAST(count(*) - count({c}) AS BIGINT) AS missing_count, "
+        f"CASE WHEN count(*) > 0 THEN round_even(10000.0 * (count(*) - count({c})) / count(*), 0)"
+        f" / 100 END AS missing_pct, CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_count "
+        f"FROM {table}" for c, t in columns)
+
+
+QUALITY_REPORT_SQL = _with_cleaned(
+    "\n" + _profile_rows("before", "churn_profiles",
+                         [(f.name, f.dataType.simpleString()) for f in PROFILE_SCHEMA.fields])
+    + "\nUNION ALL " + _profile_rows(
+        "after", "cleaned", [(f.name, f.dataType.simpleString()) for f in CLEANED_SCHEMA.fields]))
+
 # Query name -> reference SQL, for every report whose result SQL states.
 REFERENCE_SQL = {
     "clean_profiles": CLEAN_PROFILES_SQL,
@@ -660,4 +677,5 @@ REFERENCE_SQL = {
     "export_cleaned_csv": CLEAN_PROFILES_SQL,
     "profile_stream_snapshot": LATEST_PROFILE_SNAPSHOT_SQL,
     "stage_churn_by_month": STAGE_CHURN_BY_MONTH_SQL,
+    "quality_report": QUALITY_REPORT_SQL,
 }
