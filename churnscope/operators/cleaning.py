@@ -244,6 +244,6 @@ def clean_profiles(raw: DataFrame, aliases: DataFrame) -> CleaningResult:
     log = spark.createDataFrame(
         log_rows,
         "step_no bigint, step string, column_name string, rule string, "
-        "rows_before bigint, rows_after bigint, rows_affected bigint")
+        "rows_before bigint, rows_after bigint, rows_affected bigint").coalesce(1)
     return CleaningResult(cleaned=cleaned, quarantine=checked.quarantine, log=log,
                           medians=medians, deduped=deduped)

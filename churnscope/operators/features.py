@@ -78,7 +78,8 @@ def feature_schema(df: DataFrame) -> DataFrame:
                                     "number; integer codes are treated as numbers")
         rows.append((f.name, dtype, role, action, reason))
     return df.sparkSession.createDataFrame(
-        rows, "feature string, dtype string, role string, action string, reason string")
+        rows, "feature string, dtype string, role string, action string, reason string") \
+        .coalesce(1)
 
 
 def split_quotas(class_counts: dict[int, int], test_fraction: float = TEST_FRACTION

@@ -34,7 +34,8 @@ def balanced_class_weights(train: DataFrame, classes: int = 2) -> DataFrame:
     rows = per_class.collect()
     n = sum(r["train_rows"] for r in rows)
     out = [(r[TARGET], r["train_rows"], n / (classes * r["train_rows"])) for r in rows]
-    return train.sparkSession.createDataFrame(out, "Churn bigint, train_rows bigint, weight double")
+    return train.sparkSession.createDataFrame(
+        out, "Churn bigint, train_rows bigint, weight double").coalesce(1)
 
 
 def with_weights(train: DataFrame, weights: DataFrame) -> DataFrame:
@@ -153,4 +154,4 @@ def feature_importance(fitted, names: list[str], spark) -> DataFrame:
         values = [0.0] * len(names)
     rows = sorted(zip(names, values), key=lambda t: (-t[1], t[0]))
     return spark.createDataFrame([(n, float(v), i + 1) for i, (n, v) in enumerate(rows)],
-                                 "feature string, importance double, rank bigint")
+                                 "feature string, importance double, rank bigint").coalesce(1)

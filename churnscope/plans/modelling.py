@@ -85,7 +85,8 @@ def _build_run(spark: SparkSession, data_dir: str) -> dict:
     weights = spark.read.parquet(paths["weights"])
     train_rows = train.count()
     prior = train.agg(F.avg(feat.TARGET)).first()[0] or 0.0
-    spark.createDataFrame([(float(prior),)], "train_churn_rate double").write.parquet(paths["prior"])
+    spark.createDataFrame([(float(prior),)], "train_churn_rate double").coalesce(1) \
+        .write.parquet(paths["prior"])
 
     fit_input = models.with_weights(models.as_vectors(train), weights) \
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -253,7 +254,7 @@ def save_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
         [(run["selected"], feat.SEED, int(run["test_rows"]), run["feature_columns"],
           mismatches == 0)],
         "model string, seed bigint, test_rows bigint, feature_columns array<string>, "
-        "predictions_equal boolean")
+        "predictions_equal boolean").coalesce(1)
 
 
 def validate_model_outputs(spark: SparkSession, data_dir: str,
@@ -287,7 +288,7 @@ def validate_model_outputs(spark: SparkSession, data_dir: str,
               ("probabilities_in_range", h["out_of_range"] == 0),
               ("list_descending", rises == 0)]
     del run
-    return spark.createDataFrame(checks, "check string, passed boolean")
+    return spark.createDataFrame(checks, "check string, passed boolean").coalesce(1)
 
 
 def high_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,8 @@ def write_report_bundle(spark: SparkSession, data_dir: str, bundle: str,
 
     with ThreadPoolExecutor(max_workers=BUNDLE_PARALLELISM) as pool:
         status = list(pool.map(one, reports.items()))
-    return spark.createDataFrame(status, "report string, rows bigint, columns bigint, ok boolean")
+    return spark.createDataFrame(
+        status, "report string, rows bigint, columns bigint, ok boolean").coalesce(1)
 
 
 def export_cleaned_csv(spark: SparkSession, data_dir: str) -> DataFrame:
