@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from churnscope.session import dataset_tag
+from churnscope.session import app_id, dataset_tag
 from churnscope.sources.tables import table_path
 
 _memo: dict[tuple, dict] = {}
@@ -37,7 +37,7 @@ def _signature(data_dir: str, tables: list[str]) -> tuple:
 def materialize(spark: SparkSession, data_dir: str, key: str, tables: list[str],
                 build: Callable[[], dict]) -> dict:
     """Return the artefacts of ``build()`` for this input, building them once."""
-    memo_key = (spark.sparkContext.applicationId, dataset_tag(data_dir), key,
+    memo_key = (app_id(spark), dataset_tag(data_dir), key,
                 _signature(data_dir, tables))
     with _lock:
         hit = _memo.get(memo_key)

@@ -52,8 +52,24 @@ def build_session(master: str | None = None, app_name: str = "churnscope",
     return builder.getOrCreate()
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def app_id(spark: SparkSession) -> str:
+    """Identifier of the running application."""
+    sc = _context(spark)
+    return sc.applicationId if sc is not None else spark.conf.get("spark.app.id", "session")
+
+
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    sc = _context(spark)
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    return master.startswith("local")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -62,22 +78,27 @@ def checkpoint_dir(spark: SparkSession) -> str:
     ``DataFrame.checkpoint()`` needs it.  A local session without one gets a
     temporary folder; a cluster session without one is a configuration error.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    sc = _context(spark)
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current
-    conf = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    conf = spark.conf.get(CHECKPOINT_CONF, None)
+    if not conf and sc is not None:
+        conf = sc.getConf().get(CHECKPOINT_CONF, None)
     if not conf:
         if not _is_local(spark):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} (or {WORKSPACE_CONF}) to a shared folder")
         with _lock:
-            conf = _local_dirs.get(sc.applicationId)
+            key = app_id(spark)
+            conf = _local_dirs.get(key)
             if conf is None:
                 conf = tempfile.mkdtemp(prefix="churnscope-ckpt-")
-                _local_dirs[sc.applicationId] = conf
-    sc.setCheckpointDir(conf)
-    return sc.getCheckpointDir() or conf
+                _local_dirs[key] = conf
+    if sc is not None:
+        sc.setCheckpointDir(conf)
+        return sc.getCheckpointDir() or conf
+    return conf
 
 
 def workspace(spark: SparkSession) -> str:
