@@ -24,6 +24,9 @@ INTENT_KEYWORDS_FIRST_VERSION = [
     ("orders", ["订单", "平均订单"]),
 ]
 
+# Keyword presets by name.
+KEYWORD_PRESETS = {"current": INTENT_KEYWORDS, "first_version": INTENT_KEYWORDS_FIRST_VERSION}
+
 INVALID_INTENT = "invalid"
 FALLBACK_INTENT = "fallback"
 

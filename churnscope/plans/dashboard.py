@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnscope.functions.text import KEYWORD_PRESETS
 from churnscope.operators import dashboard, segments
 from churnscope.plans.customers import cleaned_table
 from churnscope.sources.csv_io import write_json_lines
@@ -48,8 +49,10 @@ def riskiest_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.riskiest_segment(_stages(spark, data_dir), _categories(spark, data_dir))
 
 
-def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.route_questions(read_table(spark, data_dir, QUESTIONS))
+def route_questions(spark: SparkSession, data_dir: str, keywords: str = "current") -> DataFrame:
+    """Intent of every question under a keyword preset (``current`` or ``first_version``)."""
+    return dashboard.route_questions(read_table(spark, data_dir, QUESTIONS),
+                                     KEYWORD_PRESETS[keywords])
 
 
 def current_answers(spark: SparkSession, data_dir: str) -> dict[str, str | None]:
@@ -59,10 +62,11 @@ def current_answers(spark: SparkSession, data_dir: str) -> dict[str, str | None]
     return dashboard.answer_texts(figures)
 
 
-def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_questions(spark: SparkSession, data_dir: str, keywords: str = "current") -> DataFrame:
     """Batch answers to all questions, written as the answers table."""
     answers = current_answers(spark, data_dir)
-    out = dashboard.answer_questions(read_table(spark, data_dir, QUESTIONS), answers)
+    out = dashboard.answer_questions(read_table(spark, data_dir, QUESTIONS), answers,
+                                     KEYWORD_PRESETS[keywords])
     return publish(spark, out, data_dir, "answers")
 
 
