@@ -17,9 +17,13 @@ from churnscope.schema import BUSINESS_COLUMNS, PROFILE_SCHEMA, QUESTION_SCHEMA
 from churnscope.sources.tables import output_root, table_path
 from churnscope.streaming import jobs
 
+# Part of every stream's folder name: a change to a stream's query or output
+# layout bumps it, so an old checkpoint is never resumed by a different query.
+STREAM_LAYOUT_VERSION = 1
+
 
 def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    root = f"{output_root(spark, data_dir)}/streams/{name}"
+    root = f"{output_root(spark, data_dir)}/streams/v{STREAM_LAYOUT_VERSION}/{name}"
     return f"{root}/output", f"{root}/checkpoint"
 
 
