@@ -38,6 +38,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run one job and print (and optionally write) its rows."""
     parser = argparse.ArgumentParser(prog="churnscope", description=__doc__)
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("data_dir", nargs="?", help="folder of input tables")

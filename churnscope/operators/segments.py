@@ -164,6 +164,7 @@ def churn_behavior(cleaned: DataFrame) -> DataFrame:
 
 
 def check_dimension(name: str, allowed: list[str]) -> str:
+    """Return ``name`` if it is one of ``allowed``, else raise ``ValueError``."""
     if name not in allowed:
         raise ValueError(f"dimension {name!r} is not one of {allowed}")
     return name

@@ -21,10 +21,12 @@ ALIASES = "value_aliases"
 
 
 def raw_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered profile rows with their lineage columns."""
     return read_table(spark, data_dir, PROFILES)
 
 
 def aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole-value alias rules for the category columns."""
     return read_table(spark, data_dir, ALIASES)
 
 
@@ -69,14 +71,17 @@ def cleaned_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- cleaning steps -------------------------------------------------------
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct tuple of the twenty business columns."""
     return cleaning.drop_duplicate_rows(raw_profiles(spark, data_dir))
 
 
 def impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated rows with seven numeric gaps filled by their medians."""
     return cleaning.impute_medians(cleaning.drop_duplicate_rows(raw_profiles(spark, data_dir)))
 
 
 def standardize_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profile row with alias values rewritten to standard values."""
     return cleaning.standardize_categories(raw_profiles(spark, data_dir),
                                            aliases(spark, data_dir))
 
@@ -89,6 +94,7 @@ def cast_label_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage, ten-month bin and mobile-login flag for every profile row."""
     std = cleaning.standardize_categories(raw_profiles(spark, data_dir), aliases(spark, data_dir))
     return cleaning.derive_profile_columns(std).select(
         "CustomerID", "Tenure", "PreferredLoginDevice", "TenureGroup", "tenure_stage",
@@ -96,22 +102,27 @@ def derive_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned customer table (built once per session and input)."""
     return cleaned_table(spark, data_dir)
 
 
 def cleaning_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve-step log of the cleaning run."""
     return spark.read.parquet(cleaning_artifacts(spark, data_dir)["log"])
 
 
 def label_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated rows refused by the label check, with the reason."""
     return spark.read.parquet(cleaning_artifacts(spark, data_dir)["quarantine"])
 
 
 def chart_fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart inputs: tenure gaps as 0, app-hour gaps as the column mean."""
     return cleaning.chart_fill_defaults(raw_profiles(spark, data_dir))
 
 
 def cleaning_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four post-cleaning checks of the cleaned table."""
     return quality.cleaning_contract(cleaned_table(spark, data_dir), aliases(spark, data_dir))
 
 
@@ -140,44 +151,54 @@ def first_pass_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- profiling -----------------------------------------------------------
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, type and non-null count of every raw profile column."""
     return quality.table_overview(raw_profiles(spark, data_dir))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality profile before and after cleaning, written as one table."""
     before = quality.quality_report(raw_profiles(spark, data_dir), stage="before")
     after = quality.quality_report(cleaned_table(spark, data_dir), stage="after")
     return publish(spark, before.unionByName(after), data_dir, "quality_report")
 
 
 def approx_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality profile of the raw profiles with approximate distinct counts."""
     return quality.quality_report(raw_profiles(spark, data_dir), approx=True)
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeats across all columns and across the business columns."""
     return quality.duplicate_rows(raw_profiles(spark, data_dir))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether CustomerID is unique in the raw profiles, and its repeats."""
     return quality.duplicate_keys(raw_profiles(spark, data_dir))
 
 
 def iqr_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles, fences and outlier counts of three cleaned columns."""
     return quality.iqr_summary(cleaned_table(spark, data_dir))
 
 
 def approx_iqr_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles, exact fences from them, and outlier counts."""
     return quality.iqr_summary(cleaned_table(spark, data_dir), approx=True)
 
 
 def iqr_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows outside a column's fences, one row per row and column."""
     return quality.iqr_outlier_rows(cleaned_table(spark, data_dir))
 
 
 def business_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows breaking each business rule; rows are kept."""
     return quality.business_rule_report(cleaned_table(spark, data_dir))
 
 
 def acceptance_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Acceptance checks of the cleaned table; ``strict`` raises on failure."""
     report = quality.acceptance_report(cleaned_table(spark, data_dir))
     if strict:
         failed = quality.failed_checks(report)
@@ -187,88 +208,107 @@ def acceptance_report(spark: SparkSession, data_dir: str, strict: bool = False)
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment totals and the churn-rate KPI checked against the table."""
     return quality.reconcile_totals(cleaned_table(spark, data_dir))
 
 
 # ---- segment reports -----------------------------------------------------
 
 def lifecycle_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn per lifecycle stage of the raw rows, tenure gaps filled by median."""
     return segments.lifecycle_risk_report(raw_profiles(spark, data_dir))
 
 
 def overall_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eleven headline KPIs in long form, written for the dashboard."""
     return publish(spark, segments.overall_metrics(cleaned_table(spark, data_dir)),
                    data_dir, "overall_metrics")
 
 
 def profile_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share per value of five profile dimensions, nulls kept."""
     return segments.profile_distribution(cleaned_table(spark, data_dir))
 
 
 def tenure_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users, churn and means per lifecycle stage."""
     return segments.tenure_analysis(cleaned_table(spark, data_dir))
 
 
 def complaint_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with and without complaints compared."""
     return segments.complaint_analysis(cleaned_table(spark, data_dir))
 
 
 def category_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per preferred category report, written for the dashboard."""
     return publish(spark, segments.category_analysis(cleaned_table(spark, data_dir)),
                    data_dir, "category_analysis")
 
 
 def payment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per payment-mode report, largest first."""
     return segments.payment_analysis(cleaned_table(spark, data_dir))
 
 
 def churn_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churned against retained customers."""
     return segments.churn_behavior(cleaned_table(spark, data_dir))
 
 
 def segment_analysis(spark: SparkSession, data_dir: str,
                      dimension: str = "TenureGroup") -> DataFrame:
+    """Topic segment report on one allowed dimension, written."""
     return publish(spark, segments.segment_analysis(cleaned_table(spark, data_dir), dimension),
                    data_dir, f"segment_analysis/{dimension}")
 
 
 def tenure_complaint_cross(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifecycle stage by complaint flag with sample flags."""
     return segments.tenure_complaint_cross(cleaned_table(spark, data_dir))
 
 
 def cross_analysis(spark: SparkSession, data_dir: str, dim_1: str = "TenureGroup",
                    dim_2: str = "Complain") -> DataFrame:
+    """Two-dimension cross report ranked by churn rate, written."""
     return publish(spark, segments.cross_analysis(cleaned_table(spark, data_dir), dim_1, dim_2),
                    data_dir, f"cross_analysis/{dim_1}__{dim_2}")
 
 
 def pivot_user_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per tenure month and complaint flag."""
     return segments.pivot_user_count(cleaned_table(spark, data_dir))
 
 
 def pivot_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate per tenure month and complaint flag."""
     return segments.pivot_churn_rate(cleaned_table(spark, data_dir))
 
 
 def pivot_cross_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and churn rates per tenure month side by side, written."""
     return publish(spark, segments.pivot_cross_table(cleaned_table(spark, data_dir)),
                    data_dir, "pivot_cross_table")
 
 
 def stage_churn_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bar-chart series: churn percentage per lifecycle stage."""
     return segments.stage_churn_series(chart_fill_defaults(spark, data_dir))
 
 
 def tenure_trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line-chart series: churn percentage per tenure month and complaint."""
     return segments.tenure_trend_series(chart_fill_defaults(spark, data_dir))
 
 
 def category_share_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Donut-chart series: rows and percentage per category."""
     return segments.category_share_series(cleaned_table(spark, data_dir))
 
 
 def scatter_density_grid(spark: SparkSession, data_dir: str, order_step: float = 1.0,
                          cashback_step: float = 25.0) -> DataFrame:
+    """Occupied cells of an order-count by cashback grid, by churn."""
     return segments.scatter_density_grid(cleaned_table(spark, data_dir), order_step,
                                          cashback_step)
 

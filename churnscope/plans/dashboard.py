@@ -26,6 +26,7 @@ def _stages(spark, data_dir):
 
 
 def metric_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four dashboard cards, written as a table and as JSON lines."""
     cards = publish(spark, dashboard.metric_cards(_metrics(spark, data_dir)), data_dir,
                     "dashboard/metric_cards")
     write_json_lines(cards, publish_path(spark, data_dir, "dashboard/metric_cards_json"))
@@ -34,18 +35,22 @@ def metric_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_table(spark: SparkSession, data_dir: str,
                    selected_category: str = dashboard.ALL_OPTION) -> DataFrame:
+    """The dashboard category table, optionally filtered to one category."""
     return dashboard.category_table(_categories(spark, data_dir), selected_category)
 
 
 def category_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category filter's options: all, then each category by rank."""
     return dashboard.category_filter_options(_categories(spark, data_dir))
 
 
 def risk_insight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentence naming the lifecycle stage with the highest churn rate."""
     return dashboard.risk_insight(_stages(spark, data_dir))
 
 
 def riskiest_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The riskiest stage and the largest category."""
     return dashboard.riskiest_segment(_stages(spark, data_dir), _categories(spark, data_dir))
 
 
@@ -71,6 +76,7 @@ def answer_questions(spark: SparkSession, data_dir: str, keywords: str = "curren
 
 
 def dashboard_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards and category rows as JSON records, written per feed."""
     cards = dashboard.metric_cards(_metrics(spark, data_dir))
     table = dashboard.category_table(_categories(spark, data_dir))
     records = publish(spark, dashboard.dashboard_json_records(cards, table), data_dir,

@@ -11,47 +11,57 @@ LISTINGS = "product_listings"
 
 
 def product_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawled listing rows."""
     return read_table(spark, data_dir, LISTINGS)
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls per listing column, largest first."""
     return quality.null_counts(product_listings(spark, data_dir))
 
 
 def describe_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and quartiles of listing prices."""
     return quality.describe_numeric(product_listings(spark, data_dir), "price")
 
 
 def category_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per first-level category, most frequent first."""
     return listings.category_value_counts(product_listings(spark, data_dir))
 
 
 def category_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing count, mean and median price per category, by mean."""
     return listings.category_price_summary(product_listings(spark, data_dir))
 
 
 def province_comparison(spark: SparkSession, data_dir: str,
                         provinces: list[str] | None = None) -> DataFrame:
+    """Listing count, mean and median price for chosen provinces."""
     return listings.province_comparison(product_listings(spark, data_dir), provinces)
 
 
 def filter_in_count(spark: SparkSession, data_dir: str,
                     provinces: list[str] | None = None) -> DataFrame:
+    """Listings whose province is one of the chosen names."""
     return listings.filter_in_count(product_listings(spark, data_dir), provinces)
 
 
 def top_priced_listings(spark: SparkSession, data_dir: str, province: str = "广东",
                         min_price: float = 1000.0) -> DataFrame:
+    """The ten dearest listings of one province above a price."""
     return listings.top_priced_listings(product_listings(spark, data_dir), province, min_price)
 
 
 def top_categories_per_province(spark: SparkSession, data_dir: str,
                                 provinces: list[str] | None = None) -> DataFrame:
+    """The three most frequent categories per chosen province."""
     return listings.top_categories_per_province(product_listings(spark, data_dir), provinces)
 
 
 def listing_slice(spark: SparkSession, data_dir: str, start: int = 0,
                   stop: int = 4) -> DataFrame:
+    """Rows at chosen positions of a fixed listing order."""
     return listings.listing_slice(product_listings(spark, data_dir), start, stop)
 
 

@@ -144,27 +144,33 @@ def model_run(spark: SparkSession, data_dir: str) -> dict:
 # ---- queries ---------------------------------------------------------------
 
 def model_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current, valid, standardised row per customer, gaps unfilled."""
     return _read(spark, model_inputs(spark, data_dir), "customers")
 
 
 def feature_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Role, type and handling of every modelling column."""
     return _read(spark, model_inputs(spark, data_dir), "feature_schema")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact-size seeded train/test split of the modelling customers."""
     return _read(spark, model_inputs(spark, data_dir), "split")
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, churners and churn rate per split, written."""
     return publish(spark, feat.split_summary(stratified_split(spark, data_dir)), data_dir,
                    "modelling/split_summary")
 
 
 def model_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature vectors of every modelling customer, fitted on train only."""
     return _read(spark, model_inputs(spark, data_dir), "matrix")
 
 
 def feature_matrix_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Width and finiteness check of the feature matrix."""
     return _read(spark, model_inputs(spark, data_dir), "matrix_check")
 
 
@@ -175,6 +181,7 @@ def _test_rows(spark, data_dir) -> DataFrame:
 
 
 def prior_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train churn rate as probability and majority class for test customers."""
     inputs = model_inputs(spark, data_dir)
     split = _read(spark, inputs, "split")
     p = split.filter(F.col("split") == "train").agg(F.avg(feat.TARGET)).first()[0] or 0.0
@@ -182,10 +189,12 @@ def prior_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short-tenure-and-complained rule predictions for every customer."""
     return models.rule_classifier(model_customers(spark, data_dir))
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balanced class weights of the train split."""
     split = stratified_split(spark, data_dir)
     return models.balanced_class_weights(split.filter(F.col("split") == "train"))
 
@@ -199,6 +208,7 @@ def confusion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, precision, recall and predicted churners of rule and baseline."""
     return models.classification_metrics(confusion_summary(spark, data_dir))
 
 
@@ -210,32 +220,39 @@ def _predictions(spark, data_dir, name) -> DataFrame:
 
 
 def logistic_regression_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test predictions of the class-weighted logistic regression."""
     return _predictions(spark, data_dir, "logistic_regression")
 
 
 def decision_tree_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test predictions of the class-weighted decision tree."""
     return _predictions(spark, data_dir, "decision_tree")
 
 
 def random_forest_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test predictions of the class-weighted random forest."""
     return _predictions(spark, data_dir, "random_forest")
 
 
 def churn_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics and confusion counts of the three models and the baseline."""
     return spark.read.parquet(model_run(spark, data_dir)["comparison"])
 
 
 def select_model(spark: SparkSession, data_dir: str, model_name: str | None = None) -> DataFrame:
+    """The model to deploy: a named one, or the best churn recall."""
     if model_name is None:
         return spark.read.parquet(model_run(spark, data_dir)["selection"])
     return models.select_model(churn_model_comparison(spark, data_dir), model_name)
 
 
 def high_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test customers the selected model predicts to churn, ranked."""
     return spark.read.parquet(model_run(spark, data_dir)["high_risk"])
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of each feature for the selected model."""
     return spark.read.parquet(model_run(spark, data_dir)["importance"])
 
 

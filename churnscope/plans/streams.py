@@ -35,6 +35,7 @@ def _source(spark: SparkSession, data_dir: str, table: str, schema) -> DataFrame
 
 
 def intent_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions per intent and hour of asking, from the question stream."""
     out, ckpt = _stream_dirs(spark, data_dir, "intent_counts_hourly")
     query = jobs.intent_counts_stream(_source(spark, data_dir, "questions", QUESTION_SCHEMA),
                                       out, ckpt)
@@ -43,6 +44,7 @@ def intent_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def question_stream_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to streamed questions, each committed once."""
     out, ckpt = _stream_dirs(spark, data_dir, "question_stream_answers")
     answers = current_answers(spark, data_dir)
     query = jobs.answer_stream(_source(spark, data_dir, "questions", QUESTION_SCHEMA),
@@ -52,6 +54,7 @@ def question_stream_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_stream_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current profile per customer, maintained from the profile stream."""
     out, ckpt = _stream_dirs(spark, data_dir, "profile_stream_snapshot")
     query = jobs.profile_snapshot_stream(
         _source(spark, data_dir, "churn_profiles", PROFILE_SCHEMA), out, ckpt)

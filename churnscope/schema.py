@@ -42,6 +42,7 @@ _STRING = {"PreferredLoginDevice", "PreferredPaymentMode", "Gender",
 
 
 def business_type(name: str) -> T.DataType:
+    """Spark type of a business column: bigint, string or double."""
     if name in _BIGINT:
         return T.LongType()
     if name in _STRING:
