@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.numeric import round_half_even
+from churnscope.operators.quantiles import exact_quantiles
 
 LISTING_COLUMNS = ["product_id", "category_l1", "category_l2", "title", "price", "province",
                    "sales", "shop_name", "crawled_at"]
@@ -24,15 +25,21 @@ def category_value_counts(df: DataFrame, column: str = "category_l1") -> DataFra
     return grouped.withColumn("rank", rank.cast("bigint"))
 
 
-def _price_stats(grouped):
-    return grouped.agg(F.count(F.lit(1)).alias("products"),
-                       F.avg("price").alias("__avg"),
-                       F.median("price").alias("__median"))
+def _price_stats(df: DataFrame, key: str) -> DataFrame:
+    """Rows, mean price and exact median price per key value.
+
+    Prices are continuous and heavy-tailed, so the median comes from the
+    distributed exact quantile rather than a per-group in-memory percentile.
+    """
+    stats = df.groupBy(key).agg(F.count(F.lit(1)).alias("products"),
+                                F.avg("price").alias("__avg"))
+    medians = exact_quantiles(df, "price", [0.5], [key], ["__median"])
+    return stats.join(medians, key, "left")
 
 
 def category_price_summary(df: DataFrame) -> DataFrame:
     """Per category: rows, mean and median price (2 decimals), ranked by mean."""
-    stats = _price_stats(df.filter(F.col("category_l1").isNotNull()).groupBy("category_l1"))
+    stats = _price_stats(df.filter(F.col("category_l1").isNotNull()), "category_l1")
     rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("__avg"), F.asc("category_l1")))
     return stats.select("category_l1", "products",
                         round_half_even("__avg", 2).alias("avg_price"),
@@ -43,7 +50,7 @@ def category_price_summary(df: DataFrame) -> DataFrame:
 def province_comparison(df: DataFrame, provinces: list[str] | None = None) -> DataFrame:
     """Rows, mean and median price for each listed province that has rows."""
     names = ["广东", "江苏"] if provinces is None else provinces
-    stats = _price_stats(df.filter(F.col("province").isin(*names)).groupBy("province"))
+    stats = _price_stats(df.filter(F.col("province").isin(*names)), "province")
     return stats.select("province", "products",
                         round_half_even("__avg", 2).alias("avg_price"),
                         round_half_even("__median", 2).alias("median_price"))

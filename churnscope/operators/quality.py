@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.functions.numeric import round_half_even
+from churnscope.operators.quantiles import exact_quantiles
 from churnscope.schema import ALIAS_COLUMNS, BUSINESS_COLUMNS, DERIVED_COLUMNS, IMPUTE_COLUMNS
 
 # Columns checked for interquartile-range outliers.
@@ -166,21 +167,29 @@ def duplicate_keys(df: DataFrame, key: str = "CustomerID") -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, column: str) -> DataFrame:
-    """Count, mean, sample std, min, exact quartiles and max, rounded to 2 decimals."""
+    """Count, mean, sample std, min, exact quartiles and max, rounded to 2 decimals.
+
+    The quartiles come from the distributed exact quantile, so a continuous
+    column's distinct values never gather in one task.
+    """
     c = F.col(column)
     agg = df.agg(F.count(c).alias("count"), F.avg(c).alias("mean"),
-                 F.stddev_samp(c).alias("std"), F.min(c).alias("min"),
-                 F.percentile(c, [0.25, 0.5, 0.75]).alias("__q"), F.max(c).alias("max"))
-    stats = [("count", F.col("count").cast("double")),
-             ("mean", round_half_even("mean", 2)),
-             ("std", round_half_even("std", 2)),
-             ("min", round_half_even("min", 2)),
-             ("p25", round_half_even(F.col("__q")[0], 2)),
-             ("p50", round_half_even(F.col("__q")[1], 2)),
-             ("p75", round_half_even(F.col("__q")[2], 2)),
-             ("max", round_half_even("max", 2))]
-    return agg.select(_rows([F.struct(F.lit(n).alias("statistic"),
-                                      v.cast("double").alias("value")) for n, v in stats]))
+                 F.stddev_samp(c).alias("std"), F.min(c).alias("min"), F.max(c).alias("max"))
+    moments = agg.select(_rows([
+        F.struct(F.lit(n).alias("statistic"),
+                 (F.col(n).cast("double") if n == "count" else round_half_even(n, 2))
+                 .cast("double").alias("value"))
+        for n in ("count", "mean", "std", "min", "max")]))
+    names = ["p25", "p50", "p75"]
+    quartiles = exact_quantiles(df, column, [0.25, 0.5, 0.75], names=names)
+    # One row even when the column has no values: a null row joins the union.
+    blank = df.sparkSession.createDataFrame([(None, None, None)],
+                                            ", ".join(f"{n} double" for n in names))
+    one = quartiles.unionByName(blank).agg(*[F.max(n).alias(n) for n in names])
+    quartile_rows = one.select(_rows([
+        F.struct(F.lit(n).alias("statistic"), round_half_even(n, 2).cast("double").alias("value"))
+        for n in names]))
+    return moments.unionByName(quartile_rows)
 
 
 def iqr_fences(df: DataFrame, columns: list[str] | None = None,
