@@ -50,8 +50,10 @@ def _build_inputs(spark: SparkSession, data_dir: str) -> dict:
     spark.createDataFrame([(i, n) for i, n in enumerate(prep.feature_names)],
                           "position int, feature string").coalesce(1) \
         .write.parquet(paths["feature_names"])
-    feat.feature_matrix(customers, split, prep).write.parquet(paths["matrix"])
-    matrix = spark.read.parquet(paths["matrix"])
+    # Partitioned by split: training reads only the train files, scoring the test ones.
+    feat.feature_matrix(customers, split, prep).write.partitionBy("split") \
+        .parquet(paths["matrix"])
+    matrix = _matrix(spark, paths)
     check = feat.feature_matrix_check(matrix)
     check.write.parquet(paths["matrix_check"])
     if not spark.read.parquet(paths["matrix_check"]).first()["passed"]:
@@ -70,9 +72,14 @@ def _read(spark, paths, name) -> DataFrame:
     return spark.read.parquet(paths[name])
 
 
+def _matrix(spark, paths) -> DataFrame:
+    return spark.read.parquet(paths["matrix"]).select(feat.ID_COL, "split", feat.TARGET,
+                                                      "features")
+
+
 def _build_run(spark: SparkSession, data_dir: str) -> dict:
     inputs = model_inputs(spark, data_dir)
-    matrix = _read(spark, inputs, "matrix")
+    matrix = _matrix(spark, inputs)
     names = inputs["feature_list"]
     train = matrix.filter(F.col("split") == "train")
     test = models.as_vectors(matrix.filter(F.col("split") == "test"))
@@ -166,7 +173,7 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature vectors of every modelling customer, fitted on train only."""
-    return _read(spark, model_inputs(spark, data_dir), "matrix")
+    return _matrix(spark, model_inputs(spark, data_dir))
 
 
 def feature_matrix_check(spark: SparkSession, data_dir: str) -> DataFrame:
