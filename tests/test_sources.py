@@ -64,3 +64,11 @@ def test_parse_lines_quarantines_bad_lines_and_files(spark):
     assert "CustomerID" in bad[("000.csv", 9)]
     assert "header" in bad[("001.csv", 1)] and "header" in bad[("001.csv", 2)]
     assert ("000.csv", 6) not in bad
+
+
+def test_nan_becomes_null(spark):
+    from churnscope.sources.tables import nan_to_null
+
+    df = spark.createDataFrame([(1, float("nan")), (2, 2.5), (3, None)], "k long, x double")
+    got = {r["k"]: r["x"] for r in nan_to_null(df).collect()}
+    assert got == {1: None, 2: 2.5, 3: None}
