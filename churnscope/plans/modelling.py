@@ -337,3 +337,22 @@ def model_input_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     publish(spark, classification_metrics(spark, data_dir), data_dir,
             "modelling/baseline_rule_metrics")
     return split_summary(spark, data_dir)
+
+
+def high_risk_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored customers per lifecycle stage and preferred category, to aim retention work.
+
+    Per (TenureGroup, PreferedOrderCat), a missing one being its own group:
+    customers, predicted churners and the mean churn probability of the saved
+    model's scores.  The scores and the modelling customers join on their
+    unique CustomerID.
+    """
+    scored = high_risk_scoring(spark, data_dir).select(feat.ID_COL, "churn_probability",
+                                                       "predicted_churn")
+    segments = model_customers(spark, data_dir).select(feat.ID_COL, "TenureGroup",
+                                                       "PreferedOrderCat")
+    return (scored.join(segments, feat.ID_COL)
+            .groupBy("TenureGroup", "PreferedOrderCat")
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count_if(F.col("predicted_churn") == 1).alias("predicted_churners"),
+                 F.avg("churn_probability").alias("mean_churn_probability")))

@@ -152,3 +152,11 @@ def test_quarantine_summary_adds_up(spark, sf_dir):
     total = summary.agg(F.sum("rows")).first()[0]
     assert total == (customers.label_quarantine(spark, sf_dir).count()
                      + snapshots.csv_quarantine(spark, sf_dir).count())
+
+
+def test_high_risk_by_segment_adds_up(spark, sf_dir):
+    by_segment = modelling.high_risk_by_segment(spark, sf_dir)
+    scored = modelling.high_risk_scoring(spark, sf_dir)
+    totals = by_segment.agg(F.sum("customers"), F.sum("predicted_churners")).first()
+    assert totals[0] == scored.count()
+    assert totals[1] == scored.filter(F.col("predicted_churn") == 1).count()
