@@ -107,6 +107,22 @@ def _apply_alias_join(df: DataFrame, aliases: DataFrame) -> DataFrame:
     return out.select(*df.columns)
 
 
+def alias_hit_flags(df: DataFrame, aliases: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` plus one boolean ``__hit_<column>`` per column: the value is a raw alias.
+
+    Used when the rule table is too big to inline; raw values are unique per
+    column, so the left joins never multiply rows.
+    """
+    rules = aliases.dropDuplicates(["column_name", "raw_value"])
+    out = df
+    for c in columns:
+        side = (rules.filter(F.col("column_name") == c)
+                .select(F.col("raw_value").alias("__raw"), F.lit(True).alias(f"__hit_{c}")))
+        out = (out.join(side, out[c] == side["__raw"], "left").drop("__raw")
+               .withColumn(f"__hit_{c}", F.coalesce(F.col(f"__hit_{c}"), F.lit(False))))
+    return out
+
+
 def standardize_categories(df: DataFrame, aliases: DataFrame) -> DataFrame:
     """Rewrite values equal to a rule's raw value in the rule's column.
 
@@ -212,7 +228,12 @@ def clean_profiles(raw: DataFrame, aliases: DataFrame) -> CleaningResult:
         hit = F.col(c).isin(*raws) if raws else F.lit(False)
         stats.append(F.count_if(F.coalesce(hit, F.lit(False))).alias(f"alias__{c}"))
     stats.append(F.count_if(~label_flags_valid()).alias("__bad_labels"))
-    s = deduped.agg(*stats).first()
+    s = deduped.agg(*stats).first().asDict()
+    if not inline:
+        flagged = alias_hit_flags(deduped, aliases, ALIAS_COLUMNS)
+        hits = flagged.agg(*[F.count_if(F.col(f"__hit_{c}")).alias(c)
+                             for c in ALIAS_COLUMNS]).first()
+        s.update({f"alias__{c}": hits[c] for c in ALIAS_COLUMNS})
 
     rows_in = int(s["__rows_in"] or 0)
     rows_dedup = int(s["__rows_dedup"] or 0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from churnscope.operators import cleaning
+from churnscope.operators import cleaning, quality
 from churnscope.schema import BUSINESS_COLUMNS, PROFILE_SCHEMA
 
 ALIASES = [("PreferredLoginDevice", "Phone", "Mobile Phone"),
@@ -105,3 +105,32 @@ def test_chart_fill_defaults_keeps_mean(spark):
     out = cleaning.chart_fill_defaults(df)
     got = {r["CustomerID"]: (r["Tenure"], r["HourSpendOnApp"]) for r in out.collect()}
     assert got[1] == (0.0, 1.0) and got[2] == (5.0, 2.0) and got[3] == (5.0, 3.0)
+
+
+def test_alias_join_path_matches_inline_rules(spark, monkeypatch):
+    rows = [_row(1, device="Phone", pay="COD", cat="Mobile"),
+            _row(2, device="Computer", pay="CC", cat="Fashion"),
+            _row(3, device=None, pay="cod", cat=None)]
+    df = profiles(spark, rows)
+
+    def run():
+        std = cleaning.standardize_categories(df, aliases(spark))
+        result = cleaning.clean_profiles(df, aliases(spark))
+        try:
+            log = sorted(tuple(r) for r in result.log.select("step_no", "rows_affected").collect())
+            contract = sorted(tuple(r) for r in quality.cleaning_contract(
+                result.cleaned, aliases(spark)).collect())
+            cleaned = result.cleaned.collect()
+        finally:
+            result.deduped.unpersist()
+        return std, log, contract, cleaned
+
+    inline = run()
+    monkeypatch.setattr(cleaning, "MAX_INLINE_ALIASES", 1)
+    joined = run()
+    assert joined[0].columns == inline[0].columns
+    assert joined[0].exceptAll(inline[0]).isEmpty() and inline[0].exceptAll(joined[0]).isEmpty()
+    assert joined[1] == inline[1]
+    assert dict(inline[1])[9] == 1 and dict(inline[1])[10] == 2
+    assert joined[2] == inline[2]
+    assert sorted(map(tuple, joined[3])) == sorted(map(tuple, inline[3]))

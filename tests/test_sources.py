@@ -71,3 +71,18 @@ def test_nan_becomes_null(spark):
     df = spark.createDataFrame([(1, float("nan")), (2, 2.5), (3, None)], "k long, x double")
     got = {r["k"]: r["x"] for r in nan_to_null(df).collect()}
     assert got == {1: None, 2: 2.5, 3: None}
+
+
+def test_header_join_without_broadcast_matches(spark, monkeypatch):
+    from churnscope.sources import csv_lines
+
+    # Export lines made up for the test.
+    files = {"profile_export_20260421_000_000.csv": [HEADER, GOOD, "7,0,3"],
+             "profile_export_20260422_000_001.csv": ["bad,header", GOOD]}
+    lines = _lines(spark, files)
+    broadcast = parse_profile_lines(lines)
+    monkeypatch.setattr(csv_lines, "MAX_BROADCAST_FILES", 0)
+    joined = parse_profile_lines(lines)
+    for a, b in ((broadcast.good, joined.good), (broadcast.quarantine, joined.quarantine)):
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    assert joined.good.count() == 1 and joined.quarantine.count() == 3
