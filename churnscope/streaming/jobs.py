@@ -4,7 +4,9 @@ Every job is checkpointed, so a stopped stream resumes where it left off:
 
 * ``intent_counts_stream``: questions per intent and hour of asking.  The
   watermark trails the newest ``asked_at`` by more than the longest delivery
-  delay, so late questions still update their hour; each micro-batch's updated
+  delay, so late questions still update their hour as long as files land in
+  arrival order (a question older than the watermark when it lands is too
+  late and is dropped, as a watermark intends); each micro-batch's updated
   counts are appended with the batch id to a change log, and the current
   table is the newest row per (hour, intent).  A replayed batch writes the same
   rows again under the same id, so reading stays exact.

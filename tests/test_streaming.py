@@ -69,3 +69,27 @@ def test_profile_snapshot_stream_ignores_older_late_rows(spark):
     batch = {r["CustomerID"]: r["OrderCount"] for r in
              snapshots.latest_profile_snapshot(df1.unionByName(df2)).collect()}
     assert got == batch
+
+
+def test_stream_plan_reads_a_folder_table_file_by_file(spark, sf_dir):
+    from churnscope.plans import dashboard, streams
+
+    folder = tempfile.mkdtemp(prefix="stream-folder-")
+    questions = spark.read.parquet(os.path.join(sf_dir, "questions.parquet"))
+    # Files land in arrival order: one append per range of received_at.
+    ordered = questions.withColumn("__t", F.unix_timestamp("received_at"))
+    cuts = ordered.approxQuantile("__t", [0.25, 0.5, 0.75], 0.0)
+    edges = [None, *cuts, None]
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        part = ordered
+        if lo is not None:
+            part = part.filter(F.col("__t") > lo)
+        if hi is not None:
+            part = part.filter(F.col("__t") <= hi)
+        part.drop("__t").coalesce(1).write.mode("append").parquet(
+            os.path.join(folder, "questions"))
+    got = streams.intent_counts_hourly(spark, folder)
+    batch = (dashboard.route_questions(spark, folder).join(questions, "question_id")
+             .groupBy(F.window("asked_at", "1 hour").start.alias("window_start"), "intent")
+             .agg(F.count(F.lit(1)).alias("questions")))
+    assert got.exceptAll(batch).isEmpty() and batch.exceptAll(got).isEmpty()
