@@ -44,7 +44,7 @@ def read_stream(spark: SparkSession, folder: str, schema, file_name: str | None
     return reader.parquet(folder)
 
 
-def _append_changes(path: str, key_cols: list[str]):
+def _append_changes(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
             .write.mode("append").parquet(path)
@@ -69,7 +69,7 @@ def intent_counts_stream(questions: DataFrame, changes_path: str, checkpoint: st
               .agg(F.count(F.lit(1)).alias("questions"))
               .select(F.col("w.start").alias("window_start"), "intent", "questions"))
     return (counts.writeStream.outputMode("update")
-            .foreachBatch(_append_changes(changes_path, ["window_start", "intent"]))
+            .foreachBatch(_append_changes(changes_path))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
@@ -89,6 +89,6 @@ def profile_snapshot_stream(profiles: DataFrame, changes_path: str, checkpoint:
              .agg(F.max(F.struct(*SNAPSHOT_ORDER, *rest)).alias("__row"))
              .select("CustomerID", *[F.col(f"__row.{c}").alias(c) for c in SNAPSHOT_ORDER + rest]))
     return (state.writeStream.outputMode("update")
-            .foreachBatch(_append_changes(changes_path, ["CustomerID"]))
+            .foreachBatch(_append_changes(changes_path))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
