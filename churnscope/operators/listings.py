@@ -112,3 +112,31 @@ def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
 def listing_latest_crawl(df: DataFrame) -> DataFrame:
     """The most recent crawl of each product."""
     return latest_per_key(df.select(*LISTING_COLUMNS), "product_id", ["crawled_at"])
+
+
+# Sales text of a listing: buyers, optionally in units of 万 (ten thousand)
+# and with a trailing + for "at least", followed by 人付款 ("people paid").
+SALES_PATTERN = r"^([0-9]+(?:\.[0-9]+)?)(万)?(\+)?人付款$"
+
+
+def sales_buyers(sales) -> F.Column:
+    """Buyer count of a sales text (``1.2万+人付款`` gives 12000); null if unparsed."""
+    col = F.col(sales) if isinstance(sales, str) else sales
+    number = F.regexp_extract(col, SALES_PATTERN, 1)
+    scale = F.when(F.regexp_extract(col, SALES_PATTERN, 2) == "万", F.lit(10000.0)) \
+        .otherwise(F.lit(1.0))
+    return F.when(number != "", F.round(number.try_cast("double") * scale).cast("bigint"))
+
+
+def sales_volume_by_category(current: DataFrame) -> DataFrame:
+    """Current listings, parsed buyers and "at least" counts per category, most buyers first."""
+    parsed = current.filter(F.col("category_l1").isNotNull()).select(
+        "category_l1", sales_buyers("sales").alias("buyers"),
+        (F.regexp_extract(F.col("sales"), SALES_PATTERN, 3) == "+").alias("lower_bound"))
+    grouped = parsed.groupBy("category_l1").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count("buyers").alias("listings_with_sales"),
+        F.coalesce(F.sum("buyers"), F.lit(0)).cast("bigint").alias("buyers"),
+        F.count_if(F.coalesce(F.col("lower_bound"), F.lit(False))).alias("lower_bound_listings"))
+    rank = F.row_number().over(Window.orderBy(F.desc("buyers"), F.asc("category_l1")))
+    return grouped.withColumn("rank", rank.cast("bigint"))

@@ -88,3 +88,9 @@ def listing_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
     written = publish_all(spark, data_dir,
                           {f"listing_exploration/{k}": v for k, v in results.items()})
     return written["listing_exploration/category_price_summary"]
+
+
+def sales_volume_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers per category from the sales text of each product's latest crawl."""
+    current = listings.listing_latest_crawl(product_listings(spark, data_dir))
+    return listings.sales_volume_by_category(current)

@@ -616,6 +616,22 @@ QUALITY_REPORT_SQL = _with_cleaned(
     + "\nUNION ALL " + _profile_rows(
         "after", "cleaned", [(f.name, f.dataType.simpleString()) for f in CLEANED_SCHEMA.fields]))
 
+SALES_VOLUME_BY_CATEGORY_SQL = r"""
+WITH cur AS (SELECT category_l1, sales FROM (SELECT *, row_number() OVER (PARTITION BY product_id
+  ORDER BY crawled_at DESC) AS rn FROM product_listings) WHERE rn = 1 AND category_l1 IS NOT NULL),
+p AS (SELECT category_l1,
+  CASE WHEN regexp_extract(sales, '^([0-9]+(?:\.[0-9]+)?)(万)?(\+)?人付款$', 1) <> ''
+    THEN CAST(round(CAST(regexp_extract(sales, '^([0-9]+(?:\.[0-9]+)?)(万)?(\+)?人付款$', 1) AS DOUBLE)
+      * CASE WHEN regexp_extract(sales, '^([0-9]+(?:\.[0-9]+)?)(万)?(\+)?人付款$', 2) = '万'
+        THEN 10000.0 ELSE 1.0 END) AS BIGINT) END AS buyers,
+  regexp_extract(sales, '^([0-9]+(?:\.[0-9]+)?)(万)?(\+)?人付款$', 3) = '+' AS lb FROM cur),
+g AS (SELECT category_l1, CAST(count(*) AS BIGINT) AS listings,
+  CAST(count(buyers) AS BIGINT) AS listings_with_sales,
+  CAST(coalesce(sum(buyers), 0) AS BIGINT) AS buyers,
+  CAST(count(*) FILTER (WHERE lb) AS BIGINT) AS lower_bound_listings FROM p GROUP BY 1)
+SELECT *, CAST(row_number() OVER (ORDER BY buyers DESC, category_l1) AS BIGINT) AS rank FROM g
+"""
+
 # Query name -> reference SQL, for every report whose result SQL states.
 REFERENCE_SQL = {
     "clean_profiles": CLEAN_PROFILES_SQL,
@@ -678,4 +694,5 @@ REFERENCE_SQL = {
     "profile_stream_snapshot": LATEST_PROFILE_SNAPSHOT_SQL,
     "stage_churn_by_month": STAGE_CHURN_BY_MONTH_SQL,
     "quality_report": QUALITY_REPORT_SQL,
+    "sales_volume_by_category": SALES_VOLUME_BY_CATEGORY_SQL,
 }

@@ -9,6 +9,7 @@ from churnscope.functions.numeric import (fixed_text, percent_text, round_half_e
 from churnscope.functions.stages import (STAGE_LABELS, mobile_login_flag, stage_label,
                                          stage_order, tenure_bin)
 from churnscope.functions.text import route_intent
+from churnscope.operators.listings import sales_buyers
 
 
 def _one(spark, values, expr, typ="double"):
@@ -73,3 +74,9 @@ def test_route_intent_precedence_and_normalisation(spark):
     }
     got = _one(spark, list(cases), route_intent, "string")
     assert got == list(cases.values())
+
+
+def test_sales_text_to_buyers(spark):
+    got = _one(spark, ["750人付款", "1.2万+人付款", "3万人付款", "12.5万+人付款", "abc", None,
+                       " 750人付款"], sales_buyers, "string")
+    assert got == [750, 12000, 30000, 125000, None, None, None]
