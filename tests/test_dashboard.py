@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
+import tempfile
 
-from churnscope.__main__ import jobs
+from churnscope.__main__ import jobs, main
 from churnscope.operators import dashboard
 
 
@@ -75,3 +77,12 @@ def test_job_catalog_lists_plans():
     assert "clean_profiles" in names and "high_risk_scoring" in names
     assert "intent_counts_hourly" in names
     assert all(not n.startswith("_") for n in names)
+
+
+def test_command_line_runs_a_job(small_dir, spark, capsys):
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-test-"), "risk")
+    assert main(["lifecycle_risk_report", small_dir, "--show", "3", "--out", out]) == 0
+    assert "stage_order" in capsys.readouterr().out
+    assert spark.read.parquet(out).count() > 0
+    assert main(["--list"]) == 0
+    assert "clean_profiles" in capsys.readouterr().out

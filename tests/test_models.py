@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -134,3 +138,15 @@ def test_feature_matrix_check_flags_bad_rows(spark):
     r = feat.feature_matrix_check(df).first()
     assert (r["rows"], r["width"], r["wrong_width_rows"], r["non_finite_values"], r["passed"]) == \
         (3, 2, 1, 1, False)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.dictionaries(st.integers(0, 5), st.integers(1, 100_000), min_size=1, max_size=6))
+def test_split_quotas_property(counts):
+    n = sum(counts.values())
+    quotas = feat.split_quotas(counts)
+    assert sum(quotas.values()) == math.ceil(round(0.2 * n, 9))
+    for c, k in counts.items():
+        share = sum(quotas.values()) * k / n
+        assert math.floor(share) <= quotas[c] <= math.floor(share) + 1
+        assert 0 <= quotas[c] <= k
