@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from churnscope.functions.stages import (mobile_login_flag, stage_label, stage_order,
                                          tenure_bin)
+from churnscope.operators.quantiles import column_quantiles, distinct_probe
 from churnscope.schema import (ALIAS_COLUMNS, BUSINESS_COLUMNS, CLEANED_COLUMNS,
                                IMPUTE_COLUMNS)
 
@@ -44,10 +45,15 @@ def drop_duplicate_rows(df: DataFrame, columns: list[str] | None = None) -> Data
     return df.select(*cols).dropDuplicates()
 
 
-def column_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
-    """Exact medians (mean of the middle two for even counts) in one aggregate."""
-    row = df.agg(*[F.median(c).alias(c) for c in columns]).first()
-    return {c: row[c] for c in columns}
+def column_medians(df: DataFrame, columns: list[str],
+                   distinct: dict | None = None) -> dict[str, float | None]:
+    """Exact medians (mean of the middle two for even counts).
+
+    Small domains are answered by one percentile aggregate; a column with
+    very many distinct values by the distributed exact quantile.
+    """
+    q = column_quantiles(df, columns, [0.5], distinct)
+    return {c: q[c][0] for c in columns}
 
 
 def fill_values(df: DataFrame, values: dict[str, float | None]) -> DataFrame:
@@ -206,8 +212,9 @@ class CleaningResult:
 def clean_profiles(raw: DataFrame, aliases: DataFrame) -> CleaningResult:
     """Dedupe full rows, fill medians, rewrite aliases, check labels, derive columns.
 
-    Two passes over the deduplicated rows: one aggregate yields the medians and
-    every count of the twelve-step log; one projection then cleans.  The
+    Passes over the deduplicated rows: one aggregate yields every count of the
+    twelve-step log and a distinct-value probe per filled column, one more the
+    exact medians; one projection then cleans.  The
     deduplicated rows are persisted between them, so the dedupe shuffle runs
     once; unpersist the result's ``deduped`` once the outputs are written.
     """
@@ -221,7 +228,7 @@ def clean_profiles(raw: DataFrame, aliases: DataFrame) -> CleaningResult:
     for col, rv, _ in rules:
         raws_by_col.setdefault(col, []).append(rv)
     stats = [F.sum("__copies").alias("__rows_in"), F.count(F.lit(1)).alias("__rows_dedup")]
-    stats += [F.median(c).alias(f"med__{c}") for c in IMPUTE_COLUMNS]
+    stats += distinct_probe(IMPUTE_COLUMNS)
     stats += [F.count_if(F.col(c).isNull()).alias(f"null__{c}") for c in IMPUTE_COLUMNS]
     for c in ALIAS_COLUMNS:
         raws = raws_by_col.get(c, [])
@@ -237,7 +244,8 @@ def clean_profiles(raw: DataFrame, aliases: DataFrame) -> CleaningResult:
 
     rows_in = int(s["__rows_in"] or 0)
     rows_dedup = int(s["__rows_dedup"] or 0)
-    medians = {c: s[f"med__{c}"] for c in IMPUTE_COLUMNS}
+    medians = column_medians(deduped, IMPUTE_COLUMNS,
+                             {c: s[f"d__{c}"] for c in IMPUTE_COLUMNS})
     bad = int(s["__bad_labels"] or 0)
 
     filled = fill_values(deduped.drop("__copies"), medians)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.functions.numeric import round_half_even
-from churnscope.operators.quantiles import exact_quantiles
+from churnscope.operators.quantiles import column_quantiles, exact_quantiles
 from churnscope.schema import ALIAS_COLUMNS, BUSINESS_COLUMNS, DERIVED_COLUMNS, IMPUTE_COLUMNS
 
 # Columns checked for interquartile-range outliers.
@@ -197,14 +197,14 @@ def iqr_fences(df: DataFrame, columns: list[str] | None = None,
     """(q1, q3, iqr, lower, upper) per column from one quantile aggregate."""
     cols = IQR_COLUMNS if columns is None else columns
     if approx:
-        qs = [F.percentile_approx(c, [0.25, 0.75], APPROX_QUANTILE_ACCURACY).alias(c)
-              for c in cols]
+        row = df.agg(*[F.percentile_approx(c, [0.25, 0.75], APPROX_QUANTILE_ACCURACY).alias(c)
+                       for c in cols]).first()
+        quartiles = {c: row[c] for c in cols}
     else:
-        qs = [F.percentile(c, [0.25, 0.75]).alias(c) for c in cols]
-    row = df.agg(*qs).first()
+        quartiles = column_quantiles(df, cols, [0.25, 0.75])
     out = {}
     for c in cols:
-        q = row[c]
+        q = quartiles[c]
         if q is None or q[0] is None:
             out[c] = (None, None, None, None, None)
             continue
