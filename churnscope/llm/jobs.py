@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm import bpe_codec, decontamination, importance_resampling, main_text, toxicity, warc
+from churnscope.llm import bpe_codec, decontamination, importance_resampling, main_text, repeated_text, toxicity, warc
 from churnscope.llm.samples import labelled_sample
 from churnscope.llm.token_counts import with_token_counts
 from churnscope.session import checkpoint_dir
@@ -30,6 +30,12 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(5)) == 0
 
 
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 200 bytes that occur elsewhere too."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_text.without_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def toxicity_grammar(spark: SparkSession, data_dir: str) -> toxicity.Grammar:
     """The toxicity grammar learned from the labels that are not held out."""
     docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
