@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm import bpe_codec, decontamination, importance_resampling, main_text, repeated_text, toxicity, warc
+from churnscope.llm import bpe_codec, decontamination, importance_resampling, main_text, near_duplicates, repeated_text, toxicity, warc
 from churnscope.llm.samples import labelled_sample
 from churnscope.llm.token_counts import with_token_counts
 from churnscope.session import checkpoint_dir
@@ -67,6 +67,11 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicate texts that each document belongs to."""
+    return near_duplicates.with_classes(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to WARC archives, then list the records read back from them."""
     folder = f"{checkpoint_dir(spark)}/warc-{uuid.uuid4().hex}"
