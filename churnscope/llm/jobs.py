@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm import bpe_codec, decontamination, importance_resampling, main_text, near_duplicates, repeated_text, toxicity, warc
+from churnscope.llm import bpe_codec, decontamination, hamming_search, importance_resampling, main_text, near_duplicates, repeated_text, toxicity, warc
 from churnscope.llm.samples import labelled_sample
 from churnscope.llm.token_counts import with_token_counts
 from churnscope.session import checkpoint_dir
@@ -99,3 +99,9 @@ def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, items = (read_table(spark, data_dir, t) for t in ("documents", "benchmark"))
     found = decontamination.with_contained_items(docs.select("doc_id", "text"), items)
     return found.select("doc_id", F.inline("contained_items"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors by binary code of every fiftieth vector, searched among all."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return hamming_search.nearest_codes(vectors, vectors.where("vec_id % 50 = 0"))

@@ -19,12 +19,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.llm.phrases import SEGMENT_BYTES, cut_phrases
 from churnscope.llm.scratch import stored
-from churnscope.llm.text_hashes import slices, text_bytes
+from churnscope.llm.text_hashes import slices, text_bytes, text_function
 
 #: Strings that a phrase covers at most, level by level; 0 leaves phrases as the triggers cut them.
 LEVELS = (0, 10, 1)
@@ -61,11 +61,12 @@ def settle(phrases: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split phrases with a repeated core into those that are repeated as a whole and those still open.
 
     Of open phrases with equal text one stands for all.  Counting is by partial
-    sums, and the join back may be split by Spark, so a passage that very many
-    texts share makes no large group.
+    sums, and the counts are stored before the join back: Spark can then split a
+    core that very many texts share over several tasks.
     """
     cores = phrases.groupBy("core").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high")).where("n > 1")
-    shared = stored(phrases.join(cores.select("core", (F.col("low") == F.col("high")).alias("uniform")), "core"))
+    cores = stored(cores.select("core", (F.col("low") == F.col("high")).alias("uniform")))
+    shared = stored(phrases.join(cores, "core"))
     mixed = shared.where(~F.col("uniform"))
     contents = mixed.groupBy("core", "content").agg(F.count("*").alias("n"), F.min(F.struct("owner", "first", "count")).alias("one"))
     repeated = mixed.join(contents.where("n > 1").select("core", "content"), ["core", "content"])
@@ -126,3 +127,11 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     done = joined.withColumn("__cut", F.arrow_udf(cut, "kept binary, n_spans long")("__piece", "__places"))
     n_bytes, n_kept = (F.octet_length(c).cast("long") for c in ("__piece", "__cut.kept"))
     return done.select(*others, F.col("__cut.kept").alias("kept"), n_bytes.alias("n_bytes"), (n_bytes - n_kept).alias("n_removed"), F.col("__cut.n_spans").alias("n_spans"))
+
+
+def whole_characters(kept: str) -> Column:
+    """Text of a bytes column, without what is left of characters that were cut."""
+    def decode(column: pa.Array) -> pa.Array:
+        return pa.array([(value or b"").decode("utf-8", "ignore") for value in column.to_pylist()], pa.string())
+
+    return text_function(decode, "string")(kept)
