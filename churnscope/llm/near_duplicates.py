@@ -152,6 +152,8 @@ def with_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         return pa.concat_arrays([similarities(left.slice(i, step), right.slice(i, step), idf.value) for i in range(0, max(len(left), 1), step)])
 
     similarity = F.arrow_udf(weigh, "double")
+    # Only texts that share a bucket are compared; the others are shuffled once, here.
+    texts = stored(texts.join(banded.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     roots = banded.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("root")).distinct()
     links = None
     while True:
