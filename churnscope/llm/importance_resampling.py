@@ -74,7 +74,7 @@ def ngram_counts(docs: DataFrame) -> np.ndarray:
 def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     """Log of target over raw probability of each bucket, both smoothed towards the raw model."""
     prior = (raw + 1) / (raw.sum() + len(raw))
-    weight = 10.0 * len(raw)
+    weight = 0.1 * target.sum() + 1
     return np.log((target + weight * prior) / (target.sum() + weight)) - np.log(prior)
 
 

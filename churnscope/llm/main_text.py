@@ -38,12 +38,15 @@ _TOKEN = re.compile(
     r"<(/?[a-z][^\s/>]*)((?:[^\"'>]|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.I | re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = "word"
+#: Stands for a tag of an element that was left out inside a marked article.
+_CUT = "cut"
 
 
 def page_parts(page: str) -> list[tuple[str, str]]:
     """A page as (tag, "") and ("", text) parts in order, without scripts, styles and comments.
 
-    Elements that hold no article text keep their two tags and lose their content.
+    Elements that hold no article text lose their content, and their tags too
+    inside a marked article, so an advert there does not end the article.
     """
     parts: list[tuple[str, str]] = []
     at, skipping, depth, kept, inside = 0, "", 0, 0, 0
@@ -59,7 +62,8 @@ def page_parts(page: str) -> list[tuple[str, str]]:
             depth += (name == skipping) * (-1 if tag[0] == "/" else 1)
             if depth == 0 or tag in ("/article", "/main", "/body"):
                 skipping = ""
-                parts.append((tag, ""))
+                parts.append((_CUT if inside > 0 and depth == 0 else tag, ""))
+                inside -= tag in ("/article", "/main")
             continue
         parts.append((tag, ""))
         if name in ("article", "main"):
@@ -68,6 +72,7 @@ def page_parts(page: str) -> list[tuple[str, str]]:
             names = " ".join(filter(None, (x for m in _NAMES.findall(token[3]) for x in m)))
             if name in BOILERPLATE or name == "header" and inside <= 0 or names and BOILERPLATE_NAMES.search(names):
                 skipping, depth = name, 1
+                parts[-1] = (_CUT if inside > 0 else tag, "")
     if at < len(page) and not skipping:
         parts.append(("", page[at:]))
     return parts

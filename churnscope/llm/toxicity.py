@@ -86,7 +86,7 @@ class Grammar:
         """The one-letter class that the transducers read for a token."""
         if not (token[0].isalnum() or token[0] == "_"):
             return "."
-        return "I" if self.insult(token) else self._closed.get(token, "o")
+        return self._closed.get(token) or ("I" if self.insult(token) else "o")
 
     def features(self, text: str) -> np.ndarray:
         """What the grammar finds in a text: summed weights by context, and how dense they are."""

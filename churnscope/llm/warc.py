@@ -321,4 +321,5 @@ def write_archives(records: DataFrame, folder: str) -> None:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """All records of the archives in a folder; see the module for the columns."""
     use_warc(spark)
-    return spark.read.format("warc").load(folder)
+    # Spark keeps the filters of an earlier query on the same DataFrame unless the next one has some too.
+    return spark.read.format("warc").load(folder).where("record_id IS NOT NULL")
