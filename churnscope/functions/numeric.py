@@ -32,9 +32,13 @@ def safe_ratio(num, den) -> Column:
 
 
 def percent_text(c, decimals: int = 1) -> Column:
-    """A ratio as percent text with a % sign: 0.16838 gives ``16.8%``."""
-    return F.concat(F.regexp_replace(F.format_number(_col(c).cast("double") * F.lit(100.0),
-                                                     decimals), ",", ""), F.lit("%"))
+    """A ratio as percent text with a % sign: 0.16838 gives ``16.8%``.
+
+    The ratio itself is rounded, from its exact binary value; multiplying it by
+    100 first could move it across a tie.
+    """
+    rounded = fixed_text(c, decimals + 2).cast(f"decimal(38,{decimals + 2})")
+    return F.concat((rounded * 100).cast(f"decimal(38,{decimals})").cast("string"), F.lit("%"))
 
 
 def fixed_text(c, decimals: int) -> Column:

@@ -8,6 +8,8 @@ billion questions needs no join.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,7 +128,7 @@ def route_questions(questions: DataFrame, rules=None) -> DataFrame:
 
 
 def _py_percent(x: float | None) -> str | None:
-    return None if x is None else f"{x:.1%}"
+    return None if x is None else f"{Decimal(f'{x:.3f}') * 100:.1f}%"
 
 
 def _py_thousands(x: float | None) -> str | None:

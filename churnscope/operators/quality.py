@@ -343,27 +343,20 @@ def cleaning_contract(cleaned: DataFrame, aliases: DataFrame) -> DataFrame:
     ]))
 
 
-def reconcile_totals(cleaned: DataFrame, tolerance: float = 1e-8) -> DataFrame:
-    """Segment and cross sizes add up to the table; the churn-rate KPI matches its counts.
+def reconcile_totals(cleaned: DataFrame, segments: DataFrame, crosses: DataFrame, metrics: DataFrame,
+                     tolerance: float = 1e-8) -> DataFrame:
+    """Check reports against the table: segment and cross sizes add up to it, and the churn-rate KPI fits its counts.
 
-    All three figures come from one aggregate: rows with a stage, rows with a
-    stage and a complaint flag, rows, and the churn sum.
+    ``segments`` and ``crosses`` are reports with ``users``; ``metrics`` is the
+    long table of headline KPIs.
     """
-    agg = cleaned.agg(
-        F.count(F.lit(1)).cast("double").alias("rows"),
-        F.count_if(F.col("TenureGroup").isNotNull()).cast("double").alias("seg"),
-        F.count_if(F.col("TenureGroup").isNotNull() & F.col("Complain").isNotNull())
-        .cast("double").alias("cross"),
-        F.sum("Churn").cast("double").alias("churned"))
-    rate = F.try_divide(F.col("churned"), F.col("rows"))
-    tol = F.lit(tolerance)
-
-    def close(a, b):
-        return F.coalesce(F.abs(a - b) <= tol, F.lit(False))
-
-    return agg.select(_check_rows([
-        ("segment_users_total", F.col("seg"), F.col("rows"), close(F.col("seg"), F.col("rows"))),
-        ("cross_users_total", F.col("cross"), F.col("rows"), close(F.col("cross"), F.col("rows"))),
-        ("churn_rate_consistent", rate, F.try_divide(F.col("churned"), F.col("rows")),
-         close(rate, F.try_divide(F.col("churned"), F.col("rows")))),
-    ]))
+    def value(metric: str):
+        return F.max(F.when(F.col("metric") == metric, F.col("value")))
+
+    rows = F.lit(float(cleaned.count()))
+    totals = [report.agg(F.sum("users").cast("double").alias("observed")).select(F.lit(name).alias("check"), "observed", rows.alias("expected"))
+              for name, report in (("segment_users_total", segments), ("cross_users_total", crosses))]
+    rate = metrics.agg(value("churn_rate").alias("observed"), F.try_divide(value("churned"), value("users")).alias("expected"))
+    checks = totals[0].unionByName(totals[1]).unionByName(rate.select(F.lit("churn_rate_consistent").alias("check"), "observed", "expected"))
+    near = F.abs(F.col("observed") - F.col("expected")) <= tolerance
+    return checks.withColumn("passed", F.coalesce(near, F.lit(False)))

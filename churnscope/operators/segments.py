@@ -74,19 +74,21 @@ def overall_metrics(cleaned: DataFrame) -> DataFrame:
         F.count_distinct("CustomerID").cast("double").alias("distinct_users"),
         F.sum("Churn").cast("double").alias("churned"),
         F.avg("OrderCount").alias("avg_orders"),
-        F.median("OrderCount").alias("median_orders"),
         F.avg("CouponUsed").alias("avg_coupons"),
         F.avg("CashbackAmount").alias("avg_cashback"),
         F.avg("HourSpendOnApp").alias("avg_app_hours"),
         F.avg("SatisfactionScore").alias("avg_satisfaction"),
         F.avg("DaySinceLastOrder").alias("avg_days_since_order"),
     ).withColumn("churn_rate", F.try_divide(F.col("churned"), F.col("users")))
-    names = ["users", "distinct_users", "churned", "churn_rate", "avg_orders", "median_orders",
-             "avg_coupons", "avg_cashback", "avg_app_hours", "avg_satisfaction",
-             "avg_days_since_order"]
-    return agg.select(F.inline(F.array(*[
+    # The median has an aggregate of its own: beside the distinct count it would
+    # keep one buffer for each customer.
+    median = cleaned.agg(F.median("OrderCount").cast("double").alias("value"))
+    names = ["users", "distinct_users", "churned", "churn_rate", "avg_orders", "avg_coupons",
+             "avg_cashback", "avg_app_hours", "avg_satisfaction", "avg_days_since_order"]
+    means = agg.select(F.inline(F.array(*[
         F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value"))
         for n in names])))
+    return means.unionByName(median.select(F.lit("median_orders").alias("metric"), "value"))
 
 
 def tenure_analysis(cleaned: DataFrame) -> DataFrame:

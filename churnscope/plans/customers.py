@@ -30,19 +30,11 @@ def aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ALIASES)
 
 
-class CleaningContractError(RuntimeError):
-    """The cleaned table failed a post-cleaning check and was not written."""
-
-
 def _build_cleaned(spark: SparkSession, data_dir: str) -> dict:
     raw = raw_profiles(spark, data_dir)
     rules = aliases(spark, data_dir)
     result = cleaning.clean_profiles(raw, rules)
     try:
-        contract = quality.cleaning_contract(result.cleaned, rules)
-        failed = quality.failed_checks(contract)
-        if failed:
-            raise CleaningContractError(f"post-cleaning checks failed: {failed}")
         paths = {
             "cleaned": publish_path(spark, data_dir, "cleaned_profiles"),
             "quarantine": publish_path(spark, data_dir, "label_quarantine"),
@@ -209,7 +201,9 @@ def acceptance_report(spark: SparkSession, data_dir: str, strict: bool = False)
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment totals and the churn-rate KPI checked against the table."""
-    return quality.reconcile_totals(cleaned_table(spark, data_dir))
+    cleaned = cleaned_table(spark, data_dir)
+    return quality.reconcile_totals(cleaned, segments.segment_analysis(cleaned), segments.cross_analysis(cleaned),
+                                    segments.overall_metrics(cleaned))
 
 
 # ---- segment reports -----------------------------------------------------

@@ -132,7 +132,13 @@ def topic_segment_reports(spark: SparkSession, data_dir: str, topic: str = "Tenu
         "cross_analysis": segments.cross_analysis(cleaned, cross[0], cross[1]),
     }
     status = write_report_bundle(spark, data_dir, "topic_reports", reports)
-    publish(spark, quality.reconcile_totals(cleaned), data_dir, "topic_reports/reconcile_totals")
+    totals = publish(spark, quality.reconcile_totals(
+        cleaned, segments.segment_analysis(cleaned), segments.cross_analysis(cleaned),
+        reports["overall_metrics"]), data_dir, "topic_reports/reconcile_totals")
+    if strict:
+        failed = quality.failed_checks(totals)
+        if failed:
+            raise quality.AcceptanceError(f"reports do not add up to the table: {failed}")
     return status
 
 

@@ -19,7 +19,7 @@ from churnscope.streaming import jobs
 
 # Part of every stream's folder name: a change to a stream's query or output
 # layout bumps it, so an old checkpoint is never resumed by a different query.
-STREAM_LAYOUT_VERSION = 1
+STREAM_LAYOUT_VERSION = 2
 
 
 def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
@@ -28,7 +28,7 @@ def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, st
 
 
 def _source(spark: SparkSession, data_dir: str, table: str, schema) -> DataFrame:
-    path = table_path(data_dir, table)
+    path = table_path(spark, data_dir, table)
     if path.endswith(".parquet") and "://" not in path and os.path.isfile(path):
         return jobs.read_stream(spark, os.path.dirname(path), schema, os.path.basename(path))
     return jobs.read_stream(spark, path, schema, max_files_per_trigger=1)

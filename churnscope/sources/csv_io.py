@@ -48,10 +48,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def write_csv_partitioned(df: DataFrame, path: str, column: str, bom: bool = True) -> str:
     """One CSV slice folder per value of ``column``, each file keeping every column.
 
-    The slice key is a copy of the column, so the files still hold all columns;
-    a null value gets its own slice folder.
+    The slice key is the value in brackets, so the files still hold all columns,
+    and a null and an empty value get slice folders of their own.
     """
-    out = df.withColumn("slice", F.col(column))
+    out = df.withColumn("slice", F.coalesce(F.concat(F.lit("["), F.col(column), F.lit("]")), F.lit("null")))
     if bom and df.columns:
         first = df.columns[0]
         out = out.withColumnRenamed(first, BOM + first)

@@ -20,13 +20,29 @@ from churnscope.schema import TABLE_SCHEMAS
 from churnscope.session import dataset_tag, run_stamp, workspace
 
 
-def table_path(data_dir: str, name: str) -> str:
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """Spark's own file system for a path, so any store that Spark reads is reached."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Location of table ``name`` in ``data_dir``: ``name.parquet`` or ``name/``."""
     base = data_dir.rstrip("/")
-    candidate = f"{base}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base}/{name}"
+    system, location = _file_system(spark, f"{base}/{name}")
+    return f"{base}/{name}" if system.exists(location) else f"{base}/{name}.parquet"
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """Names, sizes and modification times of a table's files; changes when the table does."""
+    system, location = _file_system(spark, table_path(spark, data_dir, name))
+    if not system.exists(location):
+        return ()
+    files, found = system.listFiles(location, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
@@ -45,7 +61,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table; known tables get their declared schema."""
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
-    df = reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(spark, data_dir, name))
     if schema is not None:
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     return df

@@ -2,14 +2,12 @@
 
 Every job is checkpointed, so a stopped stream resumes where it left off:
 
-* ``intent_counts_stream``: questions per intent and hour of asking.  The
-  watermark trails the newest ``asked_at`` by more than the longest delivery
-  delay, so late questions still update their hour as long as files land in
-  arrival order (a question older than the watermark when it lands is too
-  late and is dropped, as a watermark intends); each micro-batch's updated
-  counts are appended with the batch id to a change log, and the current
-  table is the newest row per (hour, intent).  A replayed batch writes the same
-  rows again under the same id, so reading stays exact.
+* ``intent_counts_stream``: questions per intent and hour of asking.  There is
+  no watermark: the state is one row per hour and intent, so every question
+  counts, however late it lands.  Each micro-batch's updated counts are appended
+  with the batch id to a change log, and the current table is the newest row per
+  (hour, intent).  A replayed batch writes the same rows again under the same
+  id, so reading stays exact.
 * ``answer_stream``: routes and answers each question against figures fixed
   when the stream starts, through Spark's file sink, which commits each batch
   exactly once.
@@ -28,11 +26,6 @@ from churnscope.operators.dashboard import answer_questions
 from churnscope.operators.snapshots import SNAPSHOT_ORDER
 from churnscope.schema import BUSINESS_COLUMNS
 
-# Questions reach the batch store at most three days after they are asked; the
-# watermark allows a day more.
-LATE_ARRIVAL_LIMIT = "4 days"
-
-
 def read_stream(spark: SparkSession, folder: str, schema, file_name: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of Parquet files in ``folder`` (optionally only ``file_name``)."""
@@ -61,10 +54,9 @@ def read_changes(spark: SparkSession, path: str, key_cols: list[str],
 
 
 def intent_counts_stream(questions: DataFrame, changes_path: str, checkpoint: str,
-                         rules=None, late_limit: str = LATE_ARRIVAL_LIMIT):
+                         rules=None):
     """Start the hourly intent count; returns the running query."""
     counts = (questions.withColumn("intent", route_intent("question", rules))
-              .withWatermark("asked_at", late_limit)
               .groupBy(F.window("asked_at", "1 hour").alias("w"), "intent")
               .agg(F.count(F.lit(1)).alias("questions"))
               .select(F.col("w.start").alias("window_start"), "intent", "questions"))

@@ -80,3 +80,13 @@ def test_sales_text_to_buyers(spark):
     got = _one(spark, ["750人付款", "1.2万+人付款", "3万人付款", "12.5万+人付款", "abc", None,
                        " 750人付款"], sales_buyers, "string")
     assert got == [750, 12000, 30000, 125000, None, None, None]
+
+
+def test_percent_text_rounds_the_exact_ratio(spark):
+    from churnscope.functions.numeric import percent_text
+    from churnscope.operators.dashboard import _py_percent
+
+    ratios = {1 / 80: "1.3%", 0.16838: "16.8%", 0.0: "0.0%", 1.0: "100.0%", 12.5: "1250.0%"}
+    rows = spark.createDataFrame([(r,) for r in ratios], "r double")
+    assert {x.r: x.t for x in rows.select("r", percent_text("r").alias("t")).collect()} == ratios
+    assert {r: _py_percent(r) for r in ratios} == ratios

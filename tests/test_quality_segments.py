@@ -136,3 +136,14 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = segments.tenure_analysis(df)
     b = segments.tenure_analysis(df.repartition(7, "Churn"))
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def test_reconciliation_sees_a_missing_segment(spark):
+    from churnscope.operators import quality
+
+    cleaned = spark.range(10).toDF("CustomerID")
+    whole = spark.createDataFrame([("a", 4), ("b", 6)], "segment string, users long")
+    metrics = spark.createDataFrame([("users", 10.0), ("churned", 2.0), ("churn_rate", 0.2)], "metric string, value double")
+    report = quality.reconcile_totals(cleaned, whole.limit(1), whole, metrics)
+    assert {r["check"]: r["passed"] for r in report.collect()} == {
+        "segment_users_total": False, "cross_users_total": True, "churn_rate_consistent": True}

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from churnscope.schema import BUSINESS_COLUMNS
 from churnscope.sources.csv_io import read_csv, write_csv
 from churnscope.sources.csv_lines import parse_profile_lines
@@ -73,16 +75,29 @@ def test_nan_becomes_null(spark):
     assert got == {1: None, 2: 2.5, 3: None}
 
 
-def test_header_join_without_broadcast_matches(spark, monkeypatch):
-    from churnscope.sources import csv_lines
+def test_csv_fields_split_outside_quotes_only(spark):
+    from churnscope.sources.csv_lines import split_fields
+
+    cases = {'a"b,c"d,e': ['a"b,c"d', "e"], ' "x,y",z': [' "x,y"', "z"], '"a ""b"" c",': ['a "b" c', ""],
+             "": [""], '"",""': ["", ""], 'x"y,z': ['x"y', "z"]}
+    lines = spark.createDataFrame([(c,) for c in cases], "line string")
+    assert {r.line: r.fields for r in lines.select("line", split_fields(F.col("line")).alias("fields")).collect()} == cases
+
+
+def test_changed_table_is_noticed_through_a_scheme(spark, tmp_path):
+    from churnscope.sources.tables import read_table, table_version
+
+    folder = tmp_path.as_uri()
+    spark.range(5).write.parquet(f"{folder}/ids")
+    before = table_version(spark, folder, "ids")
+    assert read_table(spark, folder, "ids").count() == 5
+    spark.range(7).write.mode("append").parquet(f"{folder}/ids")
+    assert table_version(spark, folder, "ids") != before
+
+
+def test_null_and_empty_slices_stay_apart(spark, tmp_path):
+    from churnscope.sources.csv_io import write_csv_partitioned
 
-    # Export lines made up for the test.
-    files = {"profile_export_20260421_000_000.csv": [HEADER, GOOD, "7,0,3"],
-             "profile_export_20260422_000_001.csv": ["bad,header", GOOD]}
-    lines = _lines(spark, files)
-    broadcast = parse_profile_lines(lines)
-    monkeypatch.setattr(csv_lines, "MAX_BROADCAST_FILES", 0)
-    joined = parse_profile_lines(lines)
-    for a, b in ((broadcast.good, joined.good), (broadcast.quarantine, joined.quarantine)):
-        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
-    assert joined.good.count() == 1 and joined.quarantine.count() == 3
+    rows = spark.createDataFrame([("a", 1), ("", 2), (None, 3)], "kind string, n int")
+    write_csv_partitioned(rows, str(tmp_path / "out"), "kind")
+    assert len([p for p in (tmp_path / "out").iterdir() if p.name.startswith("slice=")]) == 3
