@@ -18,7 +18,7 @@ from churnscope.llm.text_hashes import text_function
 from churnscope.llm.word_bpe import load, merge_words
 
 #: Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 
 
 @functools.lru_cache(maxsize=2)

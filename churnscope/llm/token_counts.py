@@ -18,7 +18,7 @@ from churnscope.llm.text_hashes import text_function
 from churnscope.llm.word_bpe import load, merge_words
 
 #: Pre-tokens whose counts a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 
 
 @functools.lru_cache(maxsize=2)

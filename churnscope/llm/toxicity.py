@@ -40,10 +40,9 @@ MAX_PATTERNS = 5_000
 #: Letters of a stem; a word whose stem is an insult pattern counts as one.
 STEM = 5
 #: Words whose symbol a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 
 _TOKENS = re.compile(r"\w+|[.!?;:\n]+")
-_MATCHES = re.compile(r"[^.]*[IK][^.]*")
 #: Context of a match: bit 0 addressed, bit 1 negated, bit 2 reported.
 _CONTEXTS = 8
 
@@ -97,12 +96,14 @@ class Grammar:
         known.update((t, self.symbol(t)) for t in set(tokens) - known.keys())
         symbols = "".join(map(known.__getitem__, tokens))
         out = np.zeros(2 * _CONTEXTS + 2)
-        clauses = 0
-        for match in _MATCHES.finditer(symbols) if "I" in symbols or "K" in symbols else ():
-            clauses += 1
-            for at, context in composed(match[0]):
-                threat = match[0][at] == "K"
-                out[context + _CONTEXTS * threat] += 1 if threat else self.insult(tokens[match.start() + at])
+        clauses = start = 0
+        for clause in symbols.split("."):
+            matches = composed(clause) if "I" in clause or "K" in clause else []
+            clauses += bool(matches)
+            for at, context in matches:
+                threat = clause[at] == "K"
+                out[context + _CONTEXTS * threat] += 1 if threat else self.insult(tokens[start + at])
+            start += len(clause) + 1
         out[-2] = out[:_CONTEXTS].sum()
         out = np.log1p(out)
         out[-1] = clauses / (symbols.count(".") + 1)

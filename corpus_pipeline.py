@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from churnscope.llm import bpe_codec, decontamination, jobs, near_duplicates, repeated_text, toxicity
 from churnscope.llm.scratch import stored
-from churnscope.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,7 +39,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = decontamination.with_contained_items(docs, read_table(spark, data_dir, "benchmark"))
+    found = decontamination.with_contained_items(docs, jobs.text_table(spark, data_dir, "benchmark"))
     return found.where("size(contained_items) = 0").select(*docs.columns)
 
 
@@ -61,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to ``documents``."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = jobs.text_table(spark, data_dir, "documents")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir))
     return docs
