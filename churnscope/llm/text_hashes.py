@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Text handled at once; bounds the arrays of a task, a longer text goes alone.
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 500_000
 
 _WORD_BYTE = np.zeros(256, bool)
 _WORD_BYTE[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
