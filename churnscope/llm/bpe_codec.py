@@ -33,7 +33,7 @@ def encode_texts(texts: pa.Array, tokenizer_path: str) -> pa.Array:
         known.clear()
     known.update((s, np.array([i], "<u4").tobytes()) for s, i in bpe.special.items())
     words = [bpe.words(text or "") for text in texts.to_pylist()]
-    new = list(set().union(*words) - known.keys())
+    new = list(set().union(*words).difference(known))
     symbols, lengths = merge_words(bpe, new)
     ids, ends = symbols.astype("<u4").tobytes(), np.cumsum(lengths) * 4
     known.update((w, ids[a:b]) for w, a, b in zip(new, (ends - lengths * 4).tolist(), ends.tolist()))

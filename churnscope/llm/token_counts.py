@@ -33,7 +33,7 @@ def count_tokens(texts: pa.Array, tokenizer_path: str) -> pa.Array:
         known.clear()
     known.update(dict.fromkeys(bpe.special, 1))
     words = [bpe.words(text or "") for text in texts.to_pylist()]
-    new = list(set().union(*words) - known.keys())
+    new = list(set().union(*words).difference(known))
     known.update(zip(new, merge_words(bpe, new)[1].tolist()))
     return pa.array([sum(map(known.__getitem__, w)) for w in words], pa.int64())
 

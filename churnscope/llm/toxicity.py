@@ -93,7 +93,7 @@ class Grammar:
         known = self._symbols
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        known.update((t, self.symbol(t)) for t in set(tokens) - known.keys())
+        known.update((t, self.symbol(t)) for t in set(tokens).difference(known))
         symbols = "".join(map(known.__getitem__, tokens))
         out = np.zeros(2 * _CONTEXTS + 2)
         clauses = start = 0
