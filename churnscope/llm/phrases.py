@@ -19,7 +19,7 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _PLACE_BITS = np.uint64(23)
 _PLACE = np.uint64((1 << 23) - 1)
 #: Text handled at once; places in it must fit ``_PLACE_BITS``.
-SEGMENT_BYTES = 1_000_000
+SEGMENT_BYTES = 250_000
 _BYTE = mix(np.arange(101, 357, dtype=np.uint64))
 
 

@@ -19,12 +19,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.llm.phrases import SEGMENT_BYTES, cut_phrases
 from churnscope.llm.scratch import stored
-from churnscope.llm.text_hashes import slices, text_bytes, text_function
+from churnscope.llm.text_hashes import slices, text_bytes
 
 #: Strings that a phrase covers at most, level by level; 0 leaves phrases as the triggers cut them.
 LEVELS = (0, 10, 1)
@@ -103,14 +103,16 @@ def kept_pieces(text: bytes, places: list[tuple[int, int]], length: int) -> tupl
     return [*pieces, text[end:]], runs
 
 
-def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 200, whole_characters: bool = False) -> DataFrame:
     """Add ``kept`` (bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` to texts.
 
     Every byte goes that lies in a string of ``length`` bytes which also starts
     anywhere else in the corpus, the same text included; matches do not cross
     texts and are judged on the input.  Null texts are empty, shorter texts stay
-    whole, and repeated rows count as texts of their own.  Columns of these
-    names that are there already are replaced.
+    whole, and repeated rows count as texts of their own.  A cut can split a
+    character; with ``whole_characters`` what is left of it goes too, so that
+    ``kept`` is valid text.  Columns of these names that are there already are
+    replaced.
     """
     others = [c for c in docs.columns if c not in ("kept", "n_bytes", "n_removed", "n_spans")]
     keyed = docs.select(*others, F.encode(F.coalesce("text", F.lit("")), "utf-8").alias("__piece"))
@@ -120,6 +122,8 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     def cut(pieces: pa.Array, places: pa.Array) -> pa.Array:
         rows = [kept_pieces(piece, [(p["first"], p["count"]) for p in found or ()], length) for piece, found in zip(pieces.to_pylist(), places.to_pylist())]
+        if whole_characters:
+            rows = [([piece.decode("utf-8", "ignore").encode("utf-8") for piece in kept] if runs else kept, runs) for kept, runs in rows]
         return pa.StructArray.from_arrays([pa.array([b"".join(kept) for kept, _ in rows], pa.binary()), pa.array([runs for _, runs in rows], pa.int64())],
                                           ["kept", "n_spans"])
 
@@ -127,11 +131,3 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     done = joined.withColumn("__cut", F.arrow_udf(cut, "kept binary, n_spans long")("__piece", "__places"))
     n_bytes, n_kept = (F.octet_length(c).cast("long") for c in ("__piece", "__cut.kept"))
     return done.select(*others, F.col("__cut.kept").alias("kept"), n_bytes.alias("n_bytes"), (n_bytes - n_kept).alias("n_removed"), F.col("__cut.n_spans").alias("n_spans"))
-
-
-def whole_characters(kept: str) -> Column:
-    """Text of a bytes column, without what is left of characters that were cut."""
-    def decode(column: pa.Array) -> pa.Array:
-        return pa.array([(value or b"").decode("utf-8", "ignore") for value in column.to_pylist()], pa.string())
-
-    return text_function(decode, "string")(kept)

@@ -32,8 +32,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     A cut can split a character; its remaining bytes are dropped.
     """
-    cut = repeated_text.without_repeats(docs).where("n_removed = 0 OR n_removed < n_bytes")
-    text = F.when(F.col("n_removed") > 0, repeated_text.whole_characters("kept")).otherwise(F.col("text"))
+    cut = repeated_text.without_repeats(docs, whole_characters=True).where("n_removed = 0 OR n_removed < n_bytes")
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -11,6 +11,7 @@ import corpus_pipeline
 from churnscope.llm.components import connected
 from churnscope.llm.hamming_search import nearest_codes
 from churnscope.llm.near_duplicates import with_classes
+from churnscope.llm.phrases import SEGMENT_BYTES
 from churnscope.llm.repeated_text import without_repeats
 
 
@@ -45,6 +46,22 @@ def test_repeated_strings(spark, length):
         assert found[i].n_removed == len((texts[i] or "").encode()) - len(kept)
 
 
+def test_repeat_across_segments_of_a_long_text(spark):
+    """A passage is found although the text is handled in segments and one of them ends inside it."""
+    letters = np.random.default_rng(3).choice(list("abcdefghijklmnopqrstuvwxyz"), 2 * SEGMENT_BYTES + 1_000)
+    long = "".join(letters)
+    docs = spark.createDataFrame([(1, long), (2, long[SEGMENT_BYTES - 150:SEGMENT_BYTES + 250])], "doc_id long, text string")
+    assert {r.doc_id: (r.n_removed, r.n_spans) for r in without_repeats(docs).collect()} == {1: (400, 1), 2: (400, 1)}
+
+
+def test_split_characters_go_whole(spark):
+    """A cut inside a character leaves valid text where that is asked for."""
+    shared = "€" * 100
+    docs = spark.createDataFrame([(1, "ab" + shared), (2, "é" + shared + "x"), (3, "plain")], "doc_id long, text string")
+    kept = {r.doc_id: bytes(r.kept).decode("utf-8") for r in without_repeats(docs, 100, whole_characters=True).collect()}
+    assert kept[1] == "ab" and kept[2] == "éx" and kept[3] == "plain"
+
+
 def test_repeated_rows_are_texts_of_their_own(spark):
     docs = spark.createDataFrame([(1, "abcdefghij" * 30)] * 2 + [(None, "unlike anything else " * 2)], "doc_id long, text string")
     assert sorted(r.n_removed for r in without_repeats(docs).collect()) == [0, 300, 300]
