@@ -10,6 +10,7 @@ saves and reloads inside a ``PipelineModel`` and scores raw rows unchanged.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -253,6 +254,26 @@ def feature_matrix(customers: DataFrame, split: DataFrame, prep: Preprocessing)
                       vector_to_array(F.col(FEATURES_VECTOR)).alias("features"))
 
 
+def named_matrix(matrix: DataFrame, names: list[str]) -> DataFrame:
+    """CustomerID and one column per feature.
+
+    Column names of a table must differ in more than case, so a feature whose
+    name does not carries its 1-based position too.
+    """
+    taken = Counter(n.lower() for n in names)
+    return matrix.select(ID_COL, *[
+        F.col("features")[i].alias(n if taken[n.lower()] == 1 else f"{n} ({i + 1})")
+        for i, n in enumerate(names)])
+
+
+def named_values(matrix: DataFrame, names: list[str]) -> DataFrame:
+    """One row per customer and feature: its 1-based position, name and value."""
+    entries = matrix.select(ID_COL, F.posexplode("features").alias("at", "value"))
+    position = F.col("at") + 1
+    return entries.select(ID_COL, position.cast("bigint").alias("position"),
+                          F.element_at(F.lit(names), position).alias("feature"), "value")
+
+
 def feature_matrix_check(matrix: DataFrame) -> DataFrame:
     """Equal width and finite entries over every feature vector."""
     width_row = (matrix.filter(F.col("split") == "train")

@@ -176,6 +176,15 @@ def model_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return _matrix(spark, model_inputs(spark, data_dir))
 
 
+def model_matrix_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named feature values of the train customers, also written with one column per feature."""
+    inputs = model_inputs(spark, data_dir)
+    train = _matrix(spark, inputs).filter(F.col("split") == "train")
+    publish(spark, feat.named_matrix(train, inputs["feature_list"]), data_dir,
+            "modelling/named_matrix")
+    return feat.named_values(train, inputs["feature_list"])
+
+
 def feature_matrix_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Width and finiteness check of the feature matrix."""
     return _read(spark, model_inputs(spark, data_dir), "matrix_check")

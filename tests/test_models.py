@@ -150,3 +150,16 @@ def test_split_quotas_property(counts):
         share = sum(quotas.values()) * k / n
         assert math.floor(share) <= quotas[c] <= math.floor(share) + 1
         assert 0 <= quotas[c] <= k
+
+
+def test_named_features_keep_their_place(spark):
+    """Names that differ only in case stay apart in both forms."""
+    matrix = spark.createDataFrame([(7, [0.5, 1.0, 0.0])], "CustomerID long, features array<double>")
+    names = ["num__Tenure", "cat__Gender_male", "cat__Gender_Male"]
+    rows = feat.named_values(matrix, names).orderBy("position").collect()
+    assert [tuple(r) for r in rows] == [(7, i + 1, n, v) for i, (n, v) in
+                                        enumerate(zip(names, [0.5, 1.0, 0.0]))]
+    wide = feat.named_matrix(matrix, names)
+    assert wide.columns == ["CustomerID", "num__Tenure", "cat__Gender_male (2)",
+                            "cat__Gender_Male (3)"]
+    assert tuple(wide.first()) == (7, 0.5, 1.0, 0.0)
