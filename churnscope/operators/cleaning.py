@@ -12,17 +12,14 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnscope.functions.stages import (mobile_login_flag, stage_label, stage_order,
                                          tenure_bin)
-from churnscope.operators.quantiles import column_quantiles, distinct_probe
+from churnscope.operators.quantiles import column_quantiles
 from churnscope.schema import (ALIAS_COLUMNS, BUSINESS_COLUMNS, CLEANED_COLUMNS,
                                IMPUTE_COLUMNS)
 
-# Alias rule tables up to this size are inlined as CASE expressions; larger
-# ones are applied with a join.
-MAX_INLINE_ALIASES = 2000
-
 # Device and payment rewrites of the first cleaning pass, which predates the
 # alias table: Phone and Mobile to Mobile Phone, COD to Cash on Delivery,
 # CC to Credit Card.
@@ -45,15 +42,9 @@ def drop_duplicate_rows(df: DataFrame, columns: list[str] | None = None) -> Data
     return df.select(*cols).dropDuplicates()
 
 
-def column_medians(df: DataFrame, columns: list[str],
-                   distinct: dict | None = None) -> dict[str, float | None]:
-    """Exact medians (mean of the middle two for even counts).
-
-    Small domains are answered by one percentile aggregate; a column with
-    very many distinct values by the distributed exact quantile.
-    """
-    q = column_quantiles(df, columns, [0.5], distinct)
-    return {c: q[c][0] for c in columns}
+def column_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
+    """Exact medians (mean of the middle two for even counts)."""
+    return {c: q[0] for c, q in column_quantiles(df, columns, [0.5]).items()}
 
 
 def fill_values(df: DataFrame, values: dict[str, float | None]) -> DataFrame:
@@ -74,12 +65,12 @@ def impute_medians(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     return fill_values(df, column_medians(df, cols))
 
 
-def alias_rules(aliases: DataFrame) -> list[tuple[str, str, str]]:
-    """The (column, raw, standard) rules of an alias table, size-checked."""
-    rules = (aliases.select("column_name", "raw_value", "standard_value")
-             .dropDuplicates(["column_name", "raw_value"])
-             .limit(MAX_INLINE_ALIASES + 1).collect())
-    return [(r[0], r[1], r[2]) for r in rules]
+def alias_rule_counts(df: DataFrame, aliases: DataFrame) -> dict[str, int]:
+    """Number of alias rules per text column of ``df``; columns without rules are absent."""
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    counts = (aliases.filter(F.col("column_name").isin(text))
+              .groupBy("column_name").agg(F.count_distinct("raw_value").alias("n")).collect())
+    return {r["column_name"]: r["n"] for r in counts}
 
 
 def _rewrite_expr(column: str, rules: list[tuple[str, str]]):
@@ -100,44 +91,35 @@ def apply_alias_rules(df: DataFrame, rules: list[tuple[str, str, str]]) -> DataF
     return df.select(*exprs)
 
 
-def _apply_alias_join(df: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Rewrites through an equi-join per column, for rule tables too big to inline."""
-    rules = aliases.dropDuplicates(["column_name", "raw_value"])
-    out = df
-    for c in df.columns:
-        side = (rules.filter(F.col("column_name") == c)
-                .select(F.col("raw_value").alias("__raw"), F.col("standard_value").alias("__std")))
-        out = (out.join(side, out[c] == side["__raw"], "left")
-               .withColumn(c, F.coalesce(F.col("__std"), F.col(c)))
-               .drop("__raw", "__std"))
-    return out.select(*df.columns)
-
-
-def alias_hit_flags(df: DataFrame, aliases: DataFrame, columns: list[str]) -> DataFrame:
-    """``df`` plus one boolean ``__hit_<column>`` per column: the value is a raw alias.
+def with_standard_values(df: DataFrame, aliases: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` plus ``__standard_<column>`` per column: what an alias stands for, null for others.
 
-    Used when the rule table is too big to inline; raw values are unique per
-    column, so the left joins never multiply rows.
+    Raw values are unique per column, so the left joins never multiply rows.
     """
     rules = aliases.dropDuplicates(["column_name", "raw_value"])
     out = df
     for c in columns:
         side = (rules.filter(F.col("column_name") == c)
-                .select(F.col("raw_value").alias("__raw"), F.lit(True).alias(f"__hit_{c}")))
-        out = (out.join(side, out[c] == side["__raw"], "left").drop("__raw")
-               .withColumn(f"__hit_{c}", F.coalesce(F.col(f"__hit_{c}"), F.lit(False))))
+                .select(F.col("raw_value").alias(c),
+                        F.col("standard_value").alias(f"__standard_{c}")))
+        out = out.join(side, c, "left")
     return out
 
 
+def use_standard_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Put the values found by ``with_standard_values`` in place of the aliases."""
+    return (df.withColumns({c: F.coalesce(f"__standard_{c}", c) for c in columns})
+            .drop(*[f"__standard_{c}" for c in columns]))
+
+
 def standardize_categories(df: DataFrame, aliases: DataFrame) -> DataFrame:
     """Rewrite values equal to a rule's raw value in the rule's column.
 
     Matching is exact and whole-value; other values and nulls pass through.
     """
-    rules = alias_rules(aliases)
-    if len(rules) > MAX_INLINE_ALIASES:
-        return _apply_alias_join(df, aliases)
-    return apply_alias_rules(df, rules)
+    columns = list(alias_rule_counts(df, aliases))
+    found = with_standard_values(df, aliases, columns)
+    return use_standard_values(found, columns).select(*df.columns)
 
 
 def label_flags_valid() -> F.Column:
@@ -212,46 +194,33 @@ class CleaningResult:
 def clean_profiles(raw: DataFrame, aliases: DataFrame) -> CleaningResult:
     """Dedupe full rows, fill medians, rewrite aliases, check labels, derive columns.
 
-    Passes over the deduplicated rows: one aggregate yields every count of the
-    twelve-step log and a distinct-value probe per filled column, one more the
-    exact medians; one projection then cleans.  The
-    deduplicated rows are persisted between them, so the dedupe shuffle runs
-    once; unpersist the result's ``deduped`` once the outputs are written.
+    The deduplicated rows are persisted with the standard values of their
+    aliases, so the dedupe and the alias joins run once.  One aggregate then
+    yields every count of the twelve-step log, another job the exact medians,
+    and one projection cleans.  Unpersist the result's ``deduped`` once the
+    outputs are written.
     """
-    rules = alias_rules(aliases)
-    inline = len(rules) <= MAX_INLINE_ALIASES
-    deduped = (raw.select(*BUSINESS_COLUMNS).groupBy(*BUSINESS_COLUMNS)
-               .agg(F.count(F.lit(1)).alias("__copies"))
+    business = raw.select(*BUSINESS_COLUMNS)
+    rule_counts = alias_rule_counts(business, aliases)
+    rewritten_columns = sorted({*ALIAS_COLUMNS, *rule_counts})
+    copies = business.groupBy(*BUSINESS_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
+    deduped = (with_standard_values(copies, aliases, rewritten_columns)
                .persist(StorageLevel.MEMORY_AND_DISK))
 
-    raws_by_col: dict[str, list[str]] = {}
-    for col, rv, _ in rules:
-        raws_by_col.setdefault(col, []).append(rv)
     stats = [F.sum("__copies").alias("__rows_in"), F.count(F.lit(1)).alias("__rows_dedup")]
-    stats += distinct_probe(IMPUTE_COLUMNS)
     stats += [F.count_if(F.col(c).isNull()).alias(f"null__{c}") for c in IMPUTE_COLUMNS]
-    for c in ALIAS_COLUMNS:
-        raws = raws_by_col.get(c, [])
-        hit = F.col(c).isin(*raws) if raws else F.lit(False)
-        stats.append(F.count_if(F.coalesce(hit, F.lit(False))).alias(f"alias__{c}"))
+    stats += [F.count(f"__standard_{c}").alias(f"alias__{c}") for c in ALIAS_COLUMNS]
     stats.append(F.count_if(~label_flags_valid()).alias("__bad_labels"))
     s = deduped.agg(*stats).first().asDict()
-    if not inline:
-        flagged = alias_hit_flags(deduped, aliases, ALIAS_COLUMNS)
-        hits = flagged.agg(*[F.count_if(F.col(f"__hit_{c}")).alias(c)
-                             for c in ALIAS_COLUMNS]).first()
-        s.update({f"alias__{c}": hits[c] for c in ALIAS_COLUMNS})
 
     rows_in = int(s["__rows_in"] or 0)
     rows_dedup = int(s["__rows_dedup"] or 0)
-    medians = column_medians(deduped, IMPUTE_COLUMNS,
-                             {c: s[f"d__{c}"] for c in IMPUTE_COLUMNS})
+    medians = column_medians(deduped, IMPUTE_COLUMNS)
     bad = int(s["__bad_labels"] or 0)
 
     filled = fill_values(deduped.drop("__copies"), medians)
-    rewritten = (apply_alias_rules(filled, rules) if inline
-                 else _apply_alias_join(filled, aliases))
-    checked = cast_label_flags(rewritten)
+    rewritten = use_standard_values(filled, rewritten_columns)
+    checked = cast_label_flags(rewritten.select(*BUSINESS_COLUMNS))
     cleaned = checked.valid.withColumns({
         "TenureGroup": stage_label("Tenure"),
         "IsMobileLogin": mobile_login_flag("PreferredLoginDevice"),
@@ -264,8 +233,8 @@ def clean_profiles(raw: DataFrame, aliases: DataFrame) -> CleaningResult:
         log_rows.append((i, "impute_median", c, f"fill nulls with median {medians[c]}",
                          rows_dedup, rows_dedup, int(s[f"null__{c}"] or 0)))
     for i, c in enumerate(ALIAS_COLUMNS, start=2 + len(IMPUTE_COLUMNS)):
-        pairs = "; ".join(f"{rv} -> {sv}" for col, rv, sv in rules if col == c)
-        log_rows.append((i, "standardize_categories", c, f"exact rewrite: {pairs}",
+        log_rows.append((i, "standardize_categories", c,
+                         f"exact rewrite by {rule_counts.get(c, 0)} alias rules",
                          rows_dedup, rows_dedup, int(s[f"alias__{c}"] or 0)))
     log_rows.append((2 + len(IMPUTE_COLUMNS) + len(ALIAS_COLUMNS), "check_label_flags", None,
                      "keep rows with Churn and Complain in (0, 1); quarantine the rest",

@@ -2,9 +2,10 @@
 
 Statistics of the preprocessing (medians, means, population deviations, modes,
 category vocabularies) are fitted on the train split in a few aggregates and
-reach the driver as scalars.  They are then written into a ``SQLTransformer``
-statement, so the fitted preprocessing is a plain Spark SQL projection that
-saves and reloads inside a ``PipelineModel`` and scores raw rows unchanged.
+reach the driver as scalars.  They become fitted pipeline stages: a SQL
+projection fills and scales, an indexer and an encoder turn categories into 0/1
+entries.  The stages save and reload inside a ``PipelineModel`` and score raw
+rows unchanged.
 """
 
 from __future__ import annotations
@@ -15,14 +16,16 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StringIndexerModel,
+                                VectorAssembler)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.functions.stages import mobile_login_flag, stage_label
 from churnscope.operators.cleaning import cast_label_flags, standardize_categories
+from churnscope.operators.quantiles import column_quantiles
 from churnscope.operators.snapshots import latest_profile_snapshot
 from churnscope.schema import BUSINESS_COLUMNS, CLEANED_COLUMNS
 
@@ -45,9 +48,6 @@ DERIVED_FEATURES = ["TenureGroup", "IsMobileLogin"]
 # class is the only one whose rows are ranked, so it holds about n / 4096 rows.
 SPLIT_BUCKET_BITS = 12
 
-# Category vocabularies longer than this are refused: one-hot width must stay small.
-MAX_CATEGORIES = 10_000
-
 FEATURES_VECTOR = "features_vec"
 
 
@@ -179,70 +179,70 @@ class Preprocessing:
             names += [f"cat__{c}_{v}" for v in self.vocab[c]]
         return names
 
-    def _expressions(self) -> list[str]:
-        exprs = []
-        for c in NUMERIC_FEATURES:
-            filled = f"coalesce(CAST(`{c}` AS DOUBLE), {_sql_literal(self.medians[c])})"
-            std = self.stds[c] if self.stds[c] else 1.0
-            exprs.append(f"(({filled}) - {_sql_literal(self.means[c])}) / {_sql_literal(std)}")
-        for c in CATEGORICAL_FEATURES:
-            filled = f"coalesce(`{c}`, {_sql_literal(self.modes[c])})"
-            for v in self.vocab[c]:
-                exprs.append(f"CASE WHEN {filled} = {_sql_literal(v)} THEN 1.0 ELSE 0.0 END")
-        return exprs
-
     def statement(self) -> str:
-        cols = ", ".join(f"CAST({e} AS DOUBLE) AS `__f{i}`"
-                         for i, e in enumerate(self._expressions()))
-        return f"SELECT *, {cols} FROM __THIS__"
+        """SQL that fills and scales the numbers and fills the categories."""
+        cols = []
+        for i, c in enumerate(NUMERIC_FEATURES):
+            filled = f"coalesce(CAST(`{c}` AS DOUBLE), {_sql_literal(self.medians[c])})"
+            scaled = f"({filled} - {_sql_literal(self.means[c])}) / {_sql_literal(self.stds[c] or 1.0)}"
+            cols.append(f"CAST({scaled} AS DOUBLE) AS `__number{i}`")
+        for i, c in enumerate(CATEGORICAL_FEATURES):
+            cols.append(f"coalesce(`{c}`, {_sql_literal(self.modes[c])}) AS `__category{i}`")
+        return f"SELECT *, {', '.join(cols)} FROM __THIS__"
 
     def pipeline(self) -> PipelineModel:
-        """The fitted preprocessing as saveable pipeline stages (SQL, then assembly)."""
-        width = len(self.feature_names)
-        sql = SQLTransformer(statement=self.statement())
-        assembler = VectorAssembler(inputCols=[f"__f{i}" for i in range(width)],
-                                    outputCol=FEATURES_VECTOR)
-        return PipelineModel(stages=[sql, assembler])
+        """The fitted preprocessing as saveable pipeline stages.
+
+        The indexer gives a category that the train rows lack an index of its
+        own, which the encoder leaves out: all its entries are 0.
+        """
+        numbers = [f"__number{i}" for i in range(len(NUMERIC_FEATURES))]
+        places = range(len(CATEGORICAL_FEATURES))
+        categories, indices, entries = ([f"__{kind}{i}" for i in places]
+                                        for kind in ("category", "index", "entries"))
+        indexer = PipelineModel(stages=[
+            StringIndexerModel.from_labels(self.vocab[c], categories[i], indices[i], "keep")
+            for i, c in enumerate(CATEGORICAL_FEATURES)])
+        # The encoder learns its widths from the indexer's column metadata; no rows are needed.
+        no_rows = SparkSession.active().createDataFrame(
+            [], ", ".join(f"{c} string" for c in categories))
+        encoder = OneHotEncoder(inputCols=indices, outputCols=entries, dropLast=True) \
+            .fit(indexer.transform(no_rows))
+        assembler = VectorAssembler(inputCols=numbers + entries, outputCol=FEATURES_VECTOR)
+        return PipelineModel(stages=[SQLTransformer(statement=self.statement()), indexer,
+                                     encoder, assembler])
 
 
 def fit_preprocessing(customers: DataFrame, split: DataFrame) -> Preprocessing:
     """Fit medians, z-score statistics, modes and vocabularies on the train rows.
 
-    The train rows are persisted for the three aggregates: medians; means,
-    population deviations and modes; and the vocabularies, unpivoted to
-    (column, value) pairs so one distinct pass serves every column.
+    The train rows are persisted for three passes: medians; means and population
+    deviations; and rows per (column, category), which give the vocabularies and
+    the modes (of equally frequent values the first in byte order).
     """
     train = (customers.join(split.filter(F.col("split") == "train").select(ID_COL), ID_COL)
              .select(*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
              .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        med_row = train.agg(*[F.median(F.col(c).cast("double")).alias(c)
-                              for c in NUMERIC_FEATURES]).first()
-        medians = {c: med_row[c] for c in NUMERIC_FEATURES}
-        filled = {c: (F.coalesce(F.col(c).cast("double"), F.lit(medians[c]))
-                      if medians[c] is not None else F.col(c).cast("double"))
+        medians = {c: q[0] for c, q in column_quantiles(train, NUMERIC_FEATURES, [0.5]).items()}
+        filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(medians[c]).cast("double"))
                   for c in NUMERIC_FEATURES}
         stats = train.agg(
             *[F.avg(filled[c]).alias(f"m_{c}") for c in NUMERIC_FEATURES],
-            *[F.stddev_pop(filled[c]).alias(f"s_{c}") for c in NUMERIC_FEATURES],
-            *[F.mode(c, True).alias(f"o_{c}") for c in CATEGORICAL_FEATURES]).first()
-        means = {c: stats[f"m_{c}"] or 0.0 for c in NUMERIC_FEATURES}
-        stds = {c: stats[f"s_{c}"] or 0.0 for c in NUMERIC_FEATURES}
-        modes = {c: stats[f"o_{c}"] for c in CATEGORICAL_FEATURES}
-        pairs = train.select(F.inline(F.array(*[
-            F.struct(F.lit(i).alias("k"), F.coalesce(F.col(c), F.lit(modes[c])).alias("v"))
-            for i, c in enumerate(CATEGORICAL_FEATURES)]))).filter(F.col("v").isNotNull())
-        limit = MAX_CATEGORIES * len(CATEGORICAL_FEATURES) + 1
-        values = pairs.distinct().limit(limit).collect()
+            *[F.stddev_pop(filled[c]).alias(f"s_{c}") for c in NUMERIC_FEATURES]).first()
+        counts = train.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
+            for c in CATEGORICAL_FEATURES]))).filter(F.col("value").isNotNull()) \
+            .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")).collect()
     finally:
         train.unpersist()
-    vocab = {c: [] for c in CATEGORICAL_FEATURES}
-    for r in values:
-        vocab[CATEGORICAL_FEATURES[r["k"]]].append(r["v"])
-    for c, vals in vocab.items():
-        if len(vals) > MAX_CATEGORIES or len(values) >= limit:
-            raise ValueError(f"{c} has more than {MAX_CATEGORIES} categories")
-        vocab[c] = sorted(vals, key=lambda s: s.encode("utf-8"))
+    means = {c: stats[f"m_{c}"] or 0.0 for c in NUMERIC_FEATURES}
+    stds = {c: stats[f"s_{c}"] or 0.0 for c in NUMERIC_FEATURES}
+    frequency = {c: {} for c in CATEGORICAL_FEATURES}
+    for r in counts:
+        frequency[r["column"]][r["value"]] = r["n"]
+    vocab = {c: sorted(found, key=lambda v: v.encode("utf-8")) for c, found in frequency.items()}
+    modes = {c: max(vocab[c], key=frequency[c].get, default=None) for c in CATEGORICAL_FEATURES}
     return Preprocessing(medians=medians, means=means, stds=stds, modes=modes, vocab=vocab)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.functions.numeric import round_half_even
+from churnscope.operators.cleaning import with_standard_values
 from churnscope.operators.quantiles import column_quantiles, exact_quantiles
 from churnscope.schema import ALIAS_COLUMNS, BUSINESS_COLUMNS, DERIVED_COLUMNS, IMPUTE_COLUMNS
 
@@ -312,22 +313,13 @@ def failed_checks(report: DataFrame) -> list[str]:
 
 def cleaning_contract(cleaned: DataFrame, aliases: DataFrame) -> DataFrame:
     """Post-cleaning checks: no gaps, no aliases left, derived columns, valid labels."""
-    from churnscope.operators.cleaning import MAX_INLINE_ALIASES, alias_hit_flags, alias_rules
-
-    rules = alias_rules(aliases)
     present = [c for c in IMPUTE_COLUMNS if c in cleaned.columns]
     nulls = sum((F.count_if(F.col(c).isNull()) for c in present), F.lit(0))
     alias_cols = [c for c in ALIAS_COLUMNS if c in cleaned.columns]
+    cleaned = with_standard_values(cleaned, aliases, alias_cols)
     alias_hit = F.lit(False)
-    if len(rules) > MAX_INLINE_ALIASES:
-        cleaned = alias_hit_flags(cleaned, aliases, alias_cols)
-        for c in alias_cols:
-            alias_hit = alias_hit | F.col(f"__hit_{c}")
-    else:
-        for c in alias_cols:
-            raws = [rv for col, rv, _ in rules if col == c]
-            if raws:
-                alias_hit = alias_hit | F.coalesce(F.col(c).isin(*raws), F.lit(False))
+    for c in alias_cols:
+        alias_hit = alias_hit | F.col(f"__standard_{c}").isNotNull()
     labels_ok = (F.coalesce(F.col("Churn").isin(0, 1), F.lit(False))
                  & F.coalesce(F.col("Complain").isin(0, 1), F.lit(False)))
     derived = sum(1 for c in DERIVED_COLUMNS if c in cleaned.columns)

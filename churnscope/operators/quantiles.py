@@ -83,38 +83,12 @@ def exact_quantiles(df: DataFrame, value: str, quantiles: list[float],
         .alias(out_names[i]) for i in range(len(quantiles))])
 
 
-# Columns with at most this many distinct values (estimated) use Spark's exact
-# percentile in one aggregate; larger ones use ``exact_quantiles``.
-IN_MEMORY_DISTINCT_LIMIT = 1_000_000
-
-
-def distinct_probe(columns: list[str]) -> list:
-    """Aggregate expressions estimating each column's distinct values (``d__<col>``)."""
-    return [F.approx_count_distinct(c, 0.05).alias(f"d__{c}") for c in columns]
-
-
-def column_quantiles(df: DataFrame, columns: list[str], quantiles: list[float],
-                     distinct: dict | None = None,
-                     limit: int = IN_MEMORY_DISTINCT_LIMIT) -> dict[str, list]:
-    """Exact quantiles per column, choosing the method by the column's distinct values.
-
-    ``distinct`` holds estimates from ``distinct_probe`` when an earlier
-    aggregate already computed them; otherwise one aggregate probes them.
-    """
-    if distinct is None:
-        row = df.agg(*distinct_probe(columns)).first()
-        distinct = {c: row[f"d__{c}"] for c in columns}
-    small = [c for c in columns if (distinct.get(c) or 0) <= limit]
-    out: dict[str, list] = {}
-    if small:
-        row = df.agg(*[F.percentile(F.col(c).cast("double"), list(quantiles)).alias(c)
-                       for c in small]).first()
-        for c in small:
-            out[c] = list(row[c]) if row[c] is not None else [None] * len(quantiles)
-    for c in columns:
-        if c in out:
-            continue
-        r = exact_quantiles(df, c, quantiles).first()
-        out[c] = ([r[f"q{i}"] for i in range(len(quantiles))] if r is not None
-                  else [None] * len(quantiles))
-    return out
+def column_quantiles(df: DataFrame, columns: list[str],
+                     quantiles: list[float]) -> dict[str, list]:
+    """Exact quantiles of several columns, all in one run; ``None`` for a column without values."""
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
+        for c in columns])))
+    found = {r["column"]: [r[f"q{i}"] for i in range(len(quantiles))]
+             for r in exact_quantiles(values, "value", quantiles, ["column"]).collect()}
+    return {c: found.get(c, [None] * len(quantiles)) for c in columns}

@@ -107,30 +107,29 @@ def test_chart_fill_defaults_keeps_mean(spark):
     assert got[1] == (0.0, 1.0) and got[2] == (5.0, 2.0) and got[3] == (5.0, 3.0)
 
 
-def test_alias_join_path_matches_inline_rules(spark, monkeypatch):
-    rows = [_row(1, device="Phone", pay="COD", cat="Mobile"),
-            _row(2, device="Computer", pay="CC", cat="Fashion"),
-            _row(3, device=None, pay="cod", cat=None)]
-    df = profiles(spark, rows)
-
-    def run():
-        std = cleaning.standardize_categories(df, aliases(spark))
-        result = cleaning.clean_profiles(df, aliases(spark))
-        try:
-            log = sorted(tuple(r) for r in result.log.select("step_no", "rows_affected").collect())
-            contract = sorted(tuple(r) for r in quality.cleaning_contract(
-                result.cleaned, aliases(spark)).collect())
-            cleaned = result.cleaned.collect()
-        finally:
-            result.deduped.unpersist()
-        return std, log, contract, cleaned
-
-    inline = run()
-    monkeypatch.setattr(cleaning, "MAX_INLINE_ALIASES", 1)
-    joined = run()
-    assert joined[0].columns == inline[0].columns
-    assert joined[0].exceptAll(inline[0]).isEmpty() and inline[0].exceptAll(joined[0]).isEmpty()
-    assert joined[1] == inline[1]
-    assert dict(inline[1])[9] == 1 and dict(inline[1])[10] == 2
-    assert joined[2] == inline[2]
-    assert sorted(map(tuple, joined[3])) == sorted(map(tuple, inline[3]))
+def test_thousands_of_alias_rules_all_apply(spark):
+    rules = aliases(spark).unionByName(spark.range(3000).select(
+        F.lit("PreferredPaymentMode").alias("column_name"),
+        F.concat(F.lit("pay "), "id").alias("raw_value"), F.lit("Wallet").alias("standard_value")))
+    df = profiles(spark, [_row(1, device="Phone", pay="COD", cat="Mobile"),
+                          _row(2, device="Computer", pay="pay 2999", cat="Fashion"),
+                          _row(3, device=None, pay="cod", cat=None)])
+    wanted = {1: "Cash on Delivery", 2: "Wallet", 3: "cod"}
+    standard = cleaning.standardize_categories(df, rules)
+    assert standard.columns == df.columns
+    assert {r["CustomerID"]: r["PreferredPaymentMode"] for r in standard.collect()} == wanted
+
+    result = cleaning.clean_profiles(df, rules)
+    try:
+        affected = {r["step_no"]: r["rows_affected"] for r in result.log.collect()}
+        assert (affected[9], affected[10], affected[11]) == (1, 2, 1)
+        assert {r["CustomerID"]: r["PreferredPaymentMode"]
+                for r in result.cleaned.collect()} == wanted
+        left = {r["check"]: r["observed"]
+                for r in quality.cleaning_contract(result.cleaned, rules).collect()}
+        assert left["alias_values_left"] == 0
+        before = {r["check"]: r["observed"]
+                  for r in quality.cleaning_contract(df, rules).collect()}
+        assert before["alias_values_left"] == 2
+    finally:
+        result.deduped.unpersist()

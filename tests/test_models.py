@@ -122,6 +122,28 @@ def test_preprocessing_unseen_category_and_constant_column(spark):
     assert values["cat__PreferredLoginDevice_it's"] == 0.0
 
 
+def test_fitted_values_of_small_train_rows(spark):
+    """Medians, deviations and modes worked out by hand; 10,001 categories all get an entry."""
+    n = 10_001
+    customers = spark.range(n).select(
+        F.col("id").alias("CustomerID"), F.lit(0).alias("Churn"),
+        *[F.when(F.col("id") > 0, F.col("id") % 2).cast("double").alias(c)
+          for c in feat.NUMERIC_FEATURES],
+        *[F.format_string("v%05d", "id").alias(c) if c == "Gender"
+          else F.when(F.col("id") > 3, "b").when(F.col("id") > 0, "a").alias(c)
+          for c in feat.CATEGORICAL_FEATURES])
+    split = customers.select("CustomerID", F.lit("train").alias("split"))
+    prep = feat.fit_preprocessing(customers, split)
+    # 5,000 zeros and 5,000 ones: the median is 0.5, which also fills the one gap.
+    assert prep.medians["Tenure"] == prep.means["Tenure"] == 0.5
+    assert prep.stds["Tenure"] == pytest.approx(math.sqrt(0.25 * (n - 1) / n))
+    assert prep.modes["MaritalStatus"] == "b" and prep.modes["Gender"] == "v00000"
+    assert prep.vocab["MaritalStatus"] == ["a", "b"] and len(prep.vocab["Gender"]) == n
+    last = prep.pipeline().transform(customers.filter(F.col("CustomerID") == n - 1)).first()
+    values = dict(zip(prep.feature_names, last[feat.FEATURES_VECTOR].toArray()))
+    assert values["cat__Gender_v10000"] == 1.0 and values["cat__Gender_v00000"] == 0.0
+
+
 def test_global_rank_matches_window(spark):
     rows = [(i, float((i * 37) % 11) / 10.0) for i in range(500)]
     df = spark.createDataFrame(rows, "CustomerID long, p double")

@@ -7,8 +7,7 @@ import random
 
 import pytest
 
-from churnscope.operators import quantiles
-from churnscope.operators.quantiles import exact_quantiles
+from churnscope.operators.quantiles import column_quantiles, exact_quantiles
 
 
 def brute(values, q):
@@ -53,15 +52,13 @@ def test_rejects_quantile_outside_unit_interval(spark):
         exact_quantiles(df, "x", [1.5])
 
 
-def test_probe_chooses_either_method_with_equal_results(spark, monkeypatch):
+def test_quantiles_of_several_columns(spark):
     rng = random.Random(9)
     rows = [(rng.choice([None, float(rng.randint(0, 40)), round(rng.random() * 50, 2)]),
              float(i % 5), None) for i in range(2000)]
     df = spark.createDataFrame(rows, "a double, b double, c double")
-    in_memory = quantiles.column_quantiles(df, ["a", "b", "c"], [0.25, 0.5, 0.75])
-    monkeypatch.setattr(quantiles, "IN_MEMORY_DISTINCT_LIMIT", 0)
-    distributed = quantiles.column_quantiles(df, ["a", "b", "c"], [0.25, 0.5, 0.75])
-    assert distributed["c"] == [None, None, None] == in_memory["c"]
-    for col in ("a", "b"):
-        for x, y in zip(in_memory[col], distributed[col]):
-            assert x == pytest.approx(y, rel=1e-12)
+    got = column_quantiles(df, ["a", "b", "c"], [0.25, 0.5, 0.75])
+    assert got["c"] == [None, None, None]
+    for at, col in enumerate(("a", "b")):
+        for q, value in zip((0.25, 0.5, 0.75), got[col]):
+            assert value == pytest.approx(brute([r[at] for r in rows], q), rel=1e-12)
