@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnscope.operators import listings, quality
+from churnscope.operators import history, listings, quality
 from churnscope.sources.tables import publish, publish_all, read_table
 
 LISTINGS = "product_listings"
@@ -15,6 +15,11 @@ def product_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LISTINGS)
 
 
+def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every price change of a product between successive crawls, with its size."""
+    return history.listing_price_changes(product_listings(spark, data_dir))
+
+
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per listing column, largest first."""
     return quality.null_counts(product_listings(spark, data_dir))
