@@ -26,7 +26,7 @@ from churnscope.operators import models
 from churnscope.operators.ranking import global_rank
 from churnscope.plans.customers import ALIASES, PROFILES, aliases, raw_profiles
 from churnscope.plans.store import materialize
-from churnscope.sources.tables import publish, publish_path
+from churnscope.sources.tables import current_version, publish, publish_path
 
 RECALL_BAR = 0.5
 
@@ -134,7 +134,7 @@ def _build_run(spark: SparkSession, data_dir: str) -> dict:
     test_rows = predictions.filter(F.col("model") == selected).count()
     feature_columns = [c for c in customers.columns if c not in (feat.ID_COL, feat.TARGET)]
     meta = {"model": selected, "seed": feat.SEED, "test_rows": test_rows,
-            "feature_columns": feature_columns}
+            "feature_columns": feature_columns, "path": paths["selected_model"]}
     spark.createDataFrame([(json.dumps(meta, ensure_ascii=False),)], "value string") \
         .coalesce(1).write.text(paths["metadata"])
     paths.update({"selected": selected, "test_rows": test_rows,
@@ -148,6 +148,18 @@ def model_run(spark: SparkSession, data_dir: str) -> dict:
                        lambda: _build_run(spark, data_dir))
 
 
+def saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The newest saved model with its preprocessing, from any session.
+
+    Trains only where no model was saved before.  The metadata are written
+    last, so a model that they name is complete.
+    """
+    metadata = current_version(spark, data_dir, "modelling/metadata")
+    if metadata is None:
+        return PipelineModel.load(model_run(spark, data_dir)["selected_model"])
+    return PipelineModel.load(json.loads(spark.read.text(metadata).first()[0])["path"])
+
+
 # ---- queries ---------------------------------------------------------------
 
 def model_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,9 +338,8 @@ def validate_model_outputs(spark: SparkSession, data_dir: str,
 
 def high_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every modelling customer with the saved model; rank predicted churners."""
-    run = model_run(spark, data_dir)
-    model = PipelineModel.load(run["selected_model"])
-    scored = models.score(model, model_customers(spark, data_dir)) \
+    customers = feat.model_customers(raw_profiles(spark, data_dir), aliases(spark, data_dir))
+    scored = models.score(saved_model(spark, data_dir), customers) \
         .select(feat.ID_COL, "churn_probability", "predicted_churn")
     path = publish_path(spark, data_dir, "modelling/high_risk_scoring")
     scored.write.parquet(path)

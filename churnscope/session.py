@@ -13,8 +13,8 @@ import hashlib
 import os
 import tempfile
 import threading
-import time
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -102,12 +102,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def workspace(spark: SparkSession) -> str:
-    """Root folder for every table, model and checkpoint the jobs write."""
+    """Root folder for every table, model and checkpoint the jobs write.
+
+    Follows the settings, not the folder that Spark makes anew in each session
+    for its own checkpoints, so later sessions find saved models and streams.
+    """
     explicit = spark.conf.get(WORKSPACE_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/churnscope"
+    base = spark.conf.get(CHECKPOINT_CONF, None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/churnscope"
 
 
 def dataset_tag(data_dir: str) -> str:
@@ -119,5 +123,6 @@ def dataset_tag(data_dir: str) -> str:
 
 
 def run_stamp() -> str:
-    """A fresh, sortable folder name for one write; nothing is overwritten."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:10]
+    """A fresh folder name for one write, sorting by time; nothing is overwritten."""
+    now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{now}-{uuid.uuid4().hex[:10]}"

@@ -77,7 +77,7 @@ def publish(spark: SparkSession, df: DataFrame, data_dir: str, name: str,
     """Write ``df`` as a new version of report ``name`` and return the written rows.
 
     Each call writes a fresh folder, so readers of an earlier version are never
-    disturbed and nothing is deleted.
+    disturbed and nothing is deleted; ``read_current`` finds the newest.
     """
     path = f"{output_root(spark, data_dir)}/{name}/{run_stamp()}"
     df.write.format(fmt).save(path)
@@ -89,6 +89,25 @@ def publish_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{output_root(spark, data_dir)}/{name}/{run_stamp()}"
 
 
+def current_version(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Folder of the newest complete version of output ``name``, whichever session wrote it."""
+    system, location = _file_system(spark, f"{output_root(spark, data_dir)}/{name}")
+    if not system.exists(location):
+        return None
+    for version in sorted((s.getPath().toString() for s in system.listStatus(location)), reverse=True):
+        if system.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{version}/_SUCCESS")):
+            return version
+    return None
+
+
+def read_current(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """The newest complete version of a table written by ``publish``."""
+    path = current_version(spark, data_dir, name)
+    if path is None:
+        raise FileNotFoundError(f"{name} was never written for {data_dir}")
+    return spark.read.format(fmt).load(path)
+
+
 # Independent outputs of one job are written this many at a time, each as its
 # own Spark job on the shared session.
 PUBLISH_PARALLELISM = 4

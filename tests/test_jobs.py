@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from churnscope.plans import (customers, dashboard, listings, modelling, reports, snapshots,
-                              streams)
+                              store, streams)
 from churnscope.operators import snapshots as snapshot_ops
 from churnscope.schema import BUSINESS_COLUMNS
+from churnscope.sources import tables
 
 
 def _same(a, b):
@@ -160,3 +164,29 @@ def test_high_risk_by_segment_adds_up(spark, sf_dir):
     totals = by_segment.agg(F.sum("customers"), F.sum("predicted_churners")).first()
     assert totals[0] == scored.count()
     assert totals[1] == scored.filter(F.col("predicted_churn") == 1).count()
+
+
+def test_replaced_table_file_is_counted_in_full(spark, small_dir, tmp_path):
+    questions = pq.read_table(os.path.join(small_dir, "questions.parquet"))
+    for rows in (5, len(questions)):
+        pq.write_table(questions.slice(0, rows), tmp_path / "questions.parquet")
+        for _ in range(2):
+            counts = streams.intent_counts_hourly(spark, str(tmp_path))
+            assert counts.agg(F.sum("questions")).first()[0] == rows
+
+
+def test_newest_complete_version_is_current(spark, tmp_path):
+    assert tables.current_version(spark, str(tmp_path), "report") is None
+    with pytest.raises(FileNotFoundError):
+        tables.read_current(spark, str(tmp_path), "report")
+    for value in (1, 2, 3):
+        tables.publish(spark, spark.range(value), str(tmp_path), "report")
+    assert tables.read_current(spark, str(tmp_path), "report").count() == 3
+
+
+def test_scoring_uses_the_saved_model_without_training(spark, small_dir, monkeypatch):
+    first = modelling.high_risk_scoring(spark, small_dir)
+    monkeypatch.setattr(store, "_memo", {})  # as in a new session
+    monkeypatch.setattr(modelling, "_build_run", lambda *_: pytest.fail("trained again"))
+    again = modelling.high_risk_scoring(spark, small_dir)
+    assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()

@@ -10,8 +10,8 @@ from churnscope.session import (WORKSPACE_CONF, checkpoint_dir, dataset_tag, run
 
 
 def test_workspace_follows_the_session_settings(spark):
-    ckpt = checkpoint_dir(spark)
-    assert ckpt
+    assert checkpoint_dir(spark)
+    ckpt = spark.conf.get("spark.checkpoint.dir")
     assert workspace(spark) == ckpt.rstrip("/") + "/churnscope"
     chosen = tempfile.mkdtemp(prefix="workspace-test-")
     spark.conf.set(WORKSPACE_CONF, chosen)
