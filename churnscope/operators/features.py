@@ -51,14 +51,17 @@ SPLIT_BUCKET_BITS = 12
 FEATURES_VECTOR = "features_vec"
 
 
+def model_rows(profiles: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Rows with valid labels, standardised and with the derived columns, gaps left unfilled."""
+    standard = standardize_categories(cast_label_flags(profiles).valid, aliases)
+    return standard.withColumns({"TenureGroup": stage_label("Tenure"),
+                                 "IsMobileLogin": mobile_login_flag("PreferredLoginDevice")})
+
+
 def model_customers(profiles: DataFrame, aliases: DataFrame) -> DataFrame:
     """One current, valid-label, standardised row per customer, gaps left unfilled."""
     latest = latest_profile_snapshot(profiles).select(*BUSINESS_COLUMNS)
-    valid = cast_label_flags(latest).valid
-    std = standardize_categories(valid, aliases)
-    return std.withColumns({"TenureGroup": stage_label("Tenure"),
-                            "IsMobileLogin": mobile_login_flag("PreferredLoginDevice")}) \
-        .select(*CLEANED_COLUMNS)
+    return model_rows(latest, aliases).select(*CLEANED_COLUMNS)
 
 
 def feature_schema(df: DataFrame) -> DataFrame:

@@ -69,21 +69,36 @@ def make_estimator(name: str, train_rows: int):
     raise ValueError(f"unknown model {name!r}")
 
 
-def score(fitted, rows: DataFrame) -> DataFrame:
-    """Id, actual and predicted churn, churn probability and correctness per row."""
+def score(fitted, rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Id, actual and predicted churn, churn probability and correctness per row, after ``keep``."""
     out = fitted.transform(rows)
     p = vector_to_array(F.col("probability"))[1]
-    return scored_rows(out.select(ID_COL, TARGET, p.alias("churn_probability")))
+    return scored_rows(out.select(*keep, ID_COL, TARGET, p.alias("churn_probability")), keep)
 
 
-def scored_rows(df: DataFrame) -> DataFrame:
+def scored_rows(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Prediction columns from (CustomerID, Churn, churn_probability)."""
     pred = (F.col("churn_probability") > F.lit(0.5)).cast("bigint")
-    return df.select(ID_COL, F.col(TARGET).alias("actual_churn"), pred.alias("predicted_churn"),
-                     "churn_probability",
+    return df.select(*keep, ID_COL, F.col(TARGET).alias("actual_churn"),
+                     pred.alias("predicted_churn"), "churn_probability",
                      (pred == F.col(TARGET)).alias("prediction_correct"))
 
 
+def file_monitoring(scored: DataFrame) -> DataFrame:
+    """How well predictions match the delivered labels, per delivered file and format.
+
+    Takes scored rows with ``file_name`` and ``format``; every row counts, also
+    repeats of a customer.
+    """
+    file = F.struct("file_name", "format").alias("model")
+    confusion = confusion_summary(scored.select(file, "actual_churn", "predicted_churn"))
+    means = scored.groupBy(file).agg(F.avg("churn_probability").alias("mean_probability"))
+    return (confusion.join(classification_metrics(confusion), "model").join(means, "model")
+            .select("model.file_name", "model.format", F.col("total").alias("rows"),
+                    (F.col("fn") + F.col("tp")).alias("churned"), "mean_probability",
+                    "tn", "fp", "fn", "tp", "precision", "churn_recall"))
+
+
 def prior_baseline(test: DataFrame, train_churn_rate: float) -> DataFrame:
     """Every test customer gets the train churn rate as probability."""
     return scored_rows(test.select(ID_COL, TARGET,

@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from churnscope.operators import features as feat
 from churnscope.operators import models
 from churnscope.operators.ranking import global_rank
+from churnscope.plans import snapshots
 from churnscope.plans.customers import ALIASES, PROFILES, aliases, raw_profiles
 from churnscope.plans.store import materialize
+from churnscope.schema import BUSINESS_COLUMNS
 from churnscope.sources.tables import current_version, publish, publish_path
 
 RECALL_BAR = 0.5
@@ -351,6 +353,20 @@ def high_risk_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(spark, ranked.unionByName(others), data_dir, "modelling/risk_ranks")
 
 
+def saved_model_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of the saved model against the labels of each delivered file.
+
+    Shows whether the model still holds; nothing is fitted.  The scored rows are written.
+    """
+    files = snapshots.ingest_profile_workbooks(spark, data_dir).select(
+        F.col("source_file").alias("file_name"), F.lit("xlsx").alias("format"), *BUSINESS_COLUMNS)
+    lines = snapshots.ingest_profile_csv(spark, data_dir).select(
+        "file_name", F.lit("csv").alias("format"), *BUSINESS_COLUMNS)
+    rows = feat.model_rows(files.unionByName(lines), aliases(spark, data_dir))
+    scored = models.score(saved_model(spark, data_dir), rows, ("file_name", "format"))
+    return models.file_monitoring(publish(spark, scored, data_dir, "modelling/monitored_rows"))
+
+
 def model_input_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every modelling input written and checked; returns the split summary."""
     model_inputs(spark, data_dir)

@@ -84,8 +84,10 @@ def read_sheet_rows(content: bytes, sheet: str | None = None) -> list[tuple[int,
                 value = None
             elif kind == "s":
                 value = shared[int(v.text)]
-            elif kind in ("str", "e"):
+            elif kind == "str":
                 value = v.text
+            elif kind == "e":  # an error such as #N/A is no value
+                continue
             elif kind == "b":
                 value = v.text == "1"
             else:
@@ -105,49 +107,68 @@ def _convert(value, dtype: T.DataType):
         return str(value)
     if isinstance(dtype, T.LongType):
         f = float(value)
-        return int(f) if f.is_integer() else None
+        if not f.is_integer():
+            raise ValueError(f"{value} is no integer")
+        return int(f)
     return float(value)
 
 
+def _record(values: list, places: dict[str, int], types: dict[str, T.DataType]) -> dict:
+    """Typed values of a sheet row, with the first column that cannot be read as reason."""
+    record = {"reason": None}
+    for name, dtype in types.items():
+        at = places.get(name, len(values))
+        try:
+            record[name] = _convert(values[at], dtype) if at < len(values) else None
+        except ValueError:
+            record[name] = None
+            record["reason"] = record["reason"] or f"{name} is not {dtype.simpleString()}"
+    return record
+
+
+def _workbook_records(content: bytes, sheet: str | None, types: dict[str, T.DataType]) -> list[dict]:
+    """Records of one workbook; one record without values says why a whole file is refused."""
+    try:
+        rows = read_sheet_rows(content, sheet)
+    except (WorkbookError, zipfile.BadZipFile, KeyError, ET.ParseError) as error:
+        return [{"source_row": 0, "reason": f"unreadable workbook: {error}"}]
+    header = [str(h).lstrip("\ufeff") if h is not None else None for h in rows[0][1]] if rows else []
+    places = {h: i for i, h in enumerate(header) if h in types}
+    if not places:
+        return [{"source_row": 0, "reason": "no known column in the header"}]
+    return [{"source_row": number, **_record(values, places, types)} for number, values in rows[1:]
+            if any(v is not None and v != "" for v in values)]
+
+
 def decode_workbooks(files: DataFrame, schema: T.StructType = BUSINESS_SCHEMA,
                      sheet: str | None = None) -> DataFrame:
-    """Rows of (path, content) workbook files as typed rows plus source_file, source_row.
+    """Rows of (path, content) workbook files, typed, plus source_file, source_row and reason.
 
     Header cells name the columns; columns are matched by name, so their
-    order in the sheet does not matter.  A missing column is null.
+    order in the sheet does not matter.  A missing column is null.  ``reason``
+    is null for good rows.  A file that cannot be read gives one row, with
+    ``source_row`` 0 and the reason.
     """
     out_schema = T.StructType(list(schema.fields) + [
         T.StructField("source_file", T.StringType(), False),
-        T.StructField("source_row", T.LongType(), False)])
-    names = [f.name for f in schema.fields]
+        T.StructField("source_row", T.LongType(), False),
+        T.StructField("reason", T.StringType())])
     types = {f.name: f.dataType for f in schema.fields}
 
     def decode(batches):
         for pdf in batches:
-            out = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                rows = read_sheet_rows(bytes(content), sheet)
-                if not rows:
-                    continue
-                header = [None if h is None else str(h).lstrip("\ufeff") for h in rows[0][1]]
-                pos = {h: i for i, h in enumerate(header) if h is not None}
-                base = posixpath.basename(str(path))
-                for number, values in rows[1:]:
-                    if all(v is None or v == "" for v in values):
-                        continue
-                    rec = {n: _convert(values[pos[n]] if n in pos and pos[n] < len(values)
-                                       else None, types[n]) for n in names}
-                    rec["source_file"] = base
-                    rec["source_row"] = number
-                    out.append(rec)
-            yield pd.DataFrame(out, columns=names + ["source_file", "source_row"])
+                records = pd.DataFrame(_workbook_records(bytes(content), sheet, types),
+                                       columns=out_schema.fieldNames(), dtype=object)
+                records["source_file"] = posixpath.basename(str(path))
+                yield records
 
     return files.select("path", "content").mapInPandas(decode, out_schema)
 
 
 def read_workbooks(spark: SparkSession, folder: str, sheet: str | None = None,
                    schema: T.StructType = BUSINESS_SCHEMA) -> DataFrame:
-    """Load every ``*.xlsx`` of a folder; a missing folder or no workbook is an error."""
+    """Decode every ``*.xlsx`` of a folder; a missing folder or no workbook is an error."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(folder))
     if files.limit(1).count() == 0:

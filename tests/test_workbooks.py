@@ -10,7 +10,8 @@ import zipfile
 import pytest
 from pyspark.sql import types as T
 
-from churnscope.sources.workbooks import WorkbookError, read_sheet_rows, read_workbooks
+from churnscope.sources.workbooks import (WorkbookError, decode_workbooks, read_sheet_rows,
+                                          read_workbooks)
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -58,6 +59,29 @@ def test_sheet_rows_decode_cells():
         read_sheet_rows(_workbook(), "Missing")
 
 
+def test_refused_rows_and_files_are_returned_with_a_reason(spark):
+    """The rows, with an error cell, a fraction and a word, are made up for the test."""
+    sheet = (f'<worksheet xmlns="{MAIN}"><sheetData>'
+             '<row r="1"><c r="A1" t="str"><v>CustomerID</v></c><c r="B1" t="str"><v>Tenure</v></c></row>'
+             '<row r="2"><c r="A2"><v>1</v></c><c r="B2" t="e"><v>#N/A</v></c></row>'
+             '<row r="3"><c r="A3"><v>1.5</v></c><c r="B3"><v>2</v></c></row>'
+             '<row r="4"><c r="A4"><v>3</v></c><c r="B4" t="str"><v>long</v></c></row>'
+             "</sheetData></worksheet>")
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(_workbook())) as old, zipfile.ZipFile(buf, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, sheet if name.endswith("sheet1.xml") else old.read(name))
+    files = spark.createDataFrame([("x/a.xlsx", bytearray(buf.getvalue())), ("b.xlsx", bytearray(b"no zip"))],
+                                  "path string, content binary")
+    got = {(r["source_file"], r["source_row"]): r for r in decode_workbooks(files).collect()}
+    assert len(got) == 4
+    good = got["a.xlsx", 2]
+    assert (good["CustomerID"], good["Tenure"], good["reason"]) == (1, None, None)
+    assert got["a.xlsx", 3]["reason"] == "CustomerID is not bigint"
+    assert got["a.xlsx", 4]["reason"] == "Tenure is not double"
+    assert got["b.xlsx", 0]["reason"].startswith("unreadable workbook")
+
+
 def test_read_workbooks_folder(spark):
     folder = tempfile.mkdtemp(prefix="workbooks-test-")
     with open(os.path.join(folder, "ecomm_a.xlsx"), "wb") as fh:
