@@ -10,6 +10,7 @@ import zipfile
 import pytest
 from pyspark.sql import types as T
 
+from churnscope.plans.snapshots import ingest_profile_workbooks
 from churnscope.sources.workbooks import (WorkbookError, decode_workbooks, read_sheet_rows,
                                           read_workbooks)
 
@@ -99,3 +100,13 @@ def test_read_workbooks_folder(spark):
     assert rows[50003]["Complain"] is None
     with pytest.raises(WorkbookError):
         read_workbooks(spark, tempfile.mkdtemp(prefix="workbooks-empty-"))
+
+
+@pytest.mark.parametrize("from_folder", [False, True])
+def test_profiles_on_the_second_sheet_are_ingested(spark, tmp_path, from_folder):
+    (tmp_path / "ecomm_a.xlsx").write_bytes(_workbook())
+    files = spark.createDataFrame([("ecomm_a.xlsx", bytearray(_workbook()))],
+                                  "file_name string, content binary")
+    files.write.parquet(str(tmp_path / "profile_workbooks.parquet"))
+    rows = ingest_profile_workbooks(spark, str(tmp_path), str(tmp_path) if from_folder else None)
+    assert sorted(r["CustomerID"] for r in rows.collect()) == [50001, 50002, 50003]
