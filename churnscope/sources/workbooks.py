@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from churnscope.schema import BUSINESS_SCHEMA
+from churnscope.sources.csv_lines import NULL_TOKENS
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -99,7 +100,7 @@ def read_sheet_rows(content: bytes, sheet: str | None = None) -> list[tuple[int,
 
 
 def _convert(value, dtype: T.DataType):
-    if value is None or (isinstance(value, str) and value == ""):
+    if value is None or value in NULL_TOKENS:
         return None
     if isinstance(dtype, T.StringType):
         if isinstance(value, float) and value.is_integer():
@@ -145,8 +146,9 @@ def decode_workbooks(files: DataFrame, schema: T.StructType = BUSINESS_SCHEMA,
     """Rows of (path, content) workbook files, typed, plus source_file, source_row and reason.
 
     Header cells name the columns; columns are matched by name, so their
-    order in the sheet does not matter.  A missing column is null.  ``reason``
-    is null for good rows.  A file that cannot be read gives one row, with
+    order in the sheet does not matter.  A missing column is null, and so are
+    texts such as ``NA`` that stand for a missing value, as in the CSV exports.
+    ``reason`` is null for good rows.  A file that cannot be read gives one row, with
     ``source_row`` 0 and the reason.
     """
     out_schema = T.StructType(list(schema.fields) + [

@@ -83,6 +83,23 @@ def test_refused_rows_and_files_are_returned_with_a_reason(spark):
     assert got["b.xlsx", 0]["reason"].startswith("unreadable workbook")
 
 
+def test_missing_value_texts_are_null(spark):
+    """The rows are made up for the test."""
+    sheet = (f'<worksheet xmlns="{MAIN}"><sheetData>'
+             '<row r="1"><c r="A1" t="str"><v>CustomerID</v></c><c r="B1" t="str"><v>Tenure</v></c>'
+             '<c r="C1" t="str"><v>CityTier</v></c><c r="D1" t="str"><v>Gender</v></c></row>'
+             '<row r="2"><c r="A2"><v>1</v></c><c r="B2" t="str"><v>NA</v></c>'
+             '<c r="C2" t="str"><v>N/A</v></c><c r="D2" t="str"><v>NA</v></c></row>'
+             "</sheetData></worksheet>")
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(_workbook())) as old, zipfile.ZipFile(buf, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, sheet if name.endswith("sheet1.xml") else old.read(name))
+    files = spark.createDataFrame([("a.xlsx", bytearray(buf.getvalue()))], "path string, content binary")
+    row = decode_workbooks(files).first()
+    assert (row["CustomerID"], row["Tenure"], row["CityTier"], row["Gender"], row["reason"]) == (1, None, None, None, None)
+
+
 def test_read_workbooks_folder(spark):
     folder = tempfile.mkdtemp(prefix="workbooks-test-")
     with open(os.path.join(folder, "ecomm_a.xlsx"), "wb") as fh:
