@@ -6,9 +6,11 @@ weighted Jaccard similarity.  Bands of samples bring similar texts into the
 same bucket, and links inside buckets are verified by the exact weighted
 Jaccard similarity.  Linked texts form classes.
 
-No bucket is compared pair by pair.  Members are linked to one text of the
-bucket; later rounds compare what is still apart in a bucket with other members
-until no round finds a new link.  Equal texts are handled once.
+Members of a bucket are first compared with two of its texts, in rounds, until
+no round finds a new link.  That joins large groups of copies at little cost.
+Then all texts of a bucket that are still in different classes are compared, in
+blocks, so similar texts are found among many that are only somewhat alike.
+Equal texts are handled once.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnscope.llm.components import connected
 from churnscope.llm.scratch import stored
@@ -32,6 +35,8 @@ BANDS, ROWS = 16, 4
 IDF_SPAN = 0.1
 #: Buckets of the document-frequency sketch; fixes what is sent to every task.
 SKETCH_BITS = 16
+#: Text in a block of a bucket's members; two blocks are compared at once.
+BLOCK_BYTES = 250_000
 _SKETCH_SHIFT = np.uint64(64 - SKETCH_BITS)
 _TABLE_BITS = 16
 _PLACE_BITS = 24
@@ -118,6 +123,25 @@ def similarities(left: pa.Array, right: pa.Array, idf: np.ndarray) -> pa.Array:
     return pa.array(out)
 
 
+def class_links(texts: pa.Array, classes: np.ndarray, first: np.ndarray, idf: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Links that join the classes of similar texts, from comparing the texts at ``first`` with all others."""
+    shingles, times, bounds = bags(texts)
+    places = np.unique(shingles, return_inverse=True)[1]
+    owner, factor = np.repeat(np.arange(len(texts)), np.diff(bounds)), idf[shingles >> _SKETCH_SHIFT]
+    weight = np.bincount(owner, times * factor, len(texts))
+    classes, own, links = classes.copy(), np.zeros(len(shingles), np.int64), []
+    for i in first:
+        bag = slice(bounds[i], bounds[i + 1])
+        own[places[bag]] = times[bag]
+        common = np.bincount(owner, np.minimum(own[places], times) * factor, len(texts))
+        own[places[bag]] = 0
+        similar = common >= threshold * np.maximum(weight[i] + weight - common, 1e-9)
+        found = np.unique(classes[similar & (classes != classes[i])])
+        links += [(int(classes[i]), int(other)) for other in found]
+        classes[np.isin(classes, found)] = classes[i]
+    return links
+
+
 def with_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id`` and ``class_id`` of each document: the smallest ``doc_id`` of all texts it is linked to.
 
@@ -156,6 +180,15 @@ def with_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = stored(texts.join(banded.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     roots = banded.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("root")).distinct()
     links = None
+    kind = banded.schema["doc_id"].dataType
+
+    def compare(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        roots = block["root"].combine_chunks().dictionary_encode()
+        first = np.flatnonzero(block["place"].to_numpy() == key[2].as_py())
+        found = class_links(block["text"].combine_chunks(), roots.indices.to_numpy(), first, idf.value, threshold)
+        sides = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table([roots.dictionary.take(pa.array(side)) for side in sides], ["doc_id", "hub"])
+
     while True:
         pairs = candidate_pairs(banded, roots)
         compared = (pairs.join(texts.withColumnRenamed("text", "left_text"), "doc_id")
@@ -165,19 +198,47 @@ def with_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             break
         links = found if links is None else links.unionByName(found)
         roots = connected(banded.select("doc_id").distinct(), links)
+    blocks = uncompared_blocks(banded, roots, texts.select("doc_id", F.octet_length("text").alias("size"))).join(texts, "doc_id")
+    found = stored(blocks.groupBy("band", "value", "left", "right").applyInArrow(compare, T.StructType([T.StructField("doc_id", kind), T.StructField("hub", kind)])))
+    if not found.isEmpty():
+        roots = connected(banded.select("doc_id").distinct(), found if links is None else links.unionByName(found))
     classes = copies.join(roots, F.col("leader") == F.col("node"), "left")
     return classes.select("doc_id", F.coalesce("root", "leader").alias("class_id"))
 
 
-def candidate_pairs(banded: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs to compare: members of a bucket with one text of the bucket's first class and one of its last.
+def members_and_hubs(banded: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of each bucket of several classes, with one text of the bucket's first class and one of its last.
 
-    Only texts of different classes are paired.  Which member speaks for its
-    class depends on the band, so a class shows a different face in each.
+    Which member speaks for its class depends on the band, so a class shows a
+    different face in each.
     """
     member = banded.join(roots, F.col("doc_id") == F.col("node")).select("band", "value", "doc_id", "root")
     face = F.struct("root", F.when(F.col("root") == F.col("doc_id"), 0).otherwise(F.xxhash64("band", "doc_id")).alias("turn"), "doc_id")
     hubs = member.groupBy("band", "value").agg(F.min(face).alias("first"), F.max(face).alias("last")).where("first.root <> last.root")
+    return member.join(hubs, ["band", "value"])
+
+
+def candidate_pairs(banded: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs to compare first: members of a bucket with its two hubs, if they are of different classes."""
     sides = F.explode(F.array("first", "last"))
-    pairs = member.join(hubs, ["band", "value"]).select("doc_id", "root", sides.alias("hub")).where("root <> hub.root")
+    pairs = members_and_hubs(banded, roots).select("doc_id", "root", sides.alias("hub")).where("root <> hub.root")
     return pairs.select(F.least("doc_id", "hub.doc_id").alias("hub"), F.greatest("doc_id", "hub.doc_id").alias("doc_id")).distinct()
+
+
+def uncompared_blocks(banded: DataFrame, roots: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Members of each bucket that only its hubs were compared with, dealt into pairs of blocks.
+
+    Every two members of different classes meet in a pair (``left``, ``right``)
+    of blocks; ``place`` is the block of the member itself.  The largest class
+    of a bucket has blocks of its own, which are not paired with each other, so
+    a large group of copies is read once for each block of other texts.
+    """
+    rest = members_and_hubs(banded, roots).where("doc_id <> first.doc_id AND doc_id <> last.doc_id").select("band", "value", "doc_id", "root")
+    rest = stored(rest.join(sizes, "doc_id"))
+    classes = rest.groupBy("band", "value", "root").agg(F.sum("size").alias("size"))
+    buckets = classes.groupBy("band", "value").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("size"), F.count("*").alias("n")).where("n > 1")
+    buckets = buckets.selectExpr("band", "value", "main.root AS main", f"1 + (size - main.size) div {BLOCK_BYTES} AS others", f"1 + main.size div {BLOCK_BYTES} AS mains")
+    placed = rest.join(buckets, ["band", "value"]).withColumn(
+        "place", F.expr("IF(root = main, others + pmod(xxhash64(doc_id), mains), pmod(xxhash64(doc_id), others))"))
+    partners = placed.withColumn("partner", F.expr("explode(sequence(0L, IF(root = main, others, others + mains) - 1))")).where("partner <> place")
+    return partners.select("band", "value", "doc_id", "root", "place", F.least("place", "partner").alias("left"), F.greatest("place", "partner").alias("right"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from churnscope.llm import near_duplicates
 from churnscope.llm.components import connected
 from churnscope.llm.hamming_search import nearest_codes
 from churnscope.llm.near_duplicates import with_classes
@@ -91,6 +92,22 @@ def test_near_duplicate_classes(spark):
     assert with_classes(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block_bytes", [20_000, 10**6])
+def test_near_copies_among_texts_of_one_template(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", block_bytes)
+    rng = random.Random(11)
+    words = lambda n: [f"w{rng.randint(0, 10**6)}" for _ in range(n)]
+    template = words(170)
+    texts = [template + words(25) for _ in range(150)]
+    texts += [text[:-15] + words(15) for text in texts[::3]]
+    rng.shuffle(texts)
+    bags = [{tuple(text[i:i + 5]) for i in range(len(text) - 4)} for text in texts]
+    expected = {i: next(j for j in range(i + 1) if len(bags[i] & bags[j]) >= 0.8 * len(bags[i] | bags[j])) for i in range(len(texts))}
+    assert len(set(expected.values())) == 150
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in with_classes(docs).collect()} == expected
+
+
 def test_connected_chain_and_star(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     nodes = spark.range(200)
