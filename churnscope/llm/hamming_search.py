@@ -104,9 +104,10 @@ def nearest_codes(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFr
 
     code = F.arrow_udf(encode, "binary")("embedding").alias("code")
     valid = "vec_id IS NOT NULL AND size(embedding) > 0"
-    # Of equal codes only the k + 1 smallest ids can be among the nearest; Spark drops the others before the shuffle.
+    # Of equal codes only the k + 1 smallest ids can be among the nearest; Spark drops the others before the shuffle by code.
+    # Repeated rows go first, or one id would take the places of others.
     smallest = Window.partitionBy("code").orderBy("vec_id")
-    coded = vectors.where(valid).select("vec_id", code).withColumn("n", F.row_number().over(smallest)).where(F.col("n") <= k + 1)
+    coded = vectors.where(valid).select("vec_id", code).distinct().withColumn("n", F.row_number().over(smallest)).where(F.col("n") <= k + 1)
     index = stored(coded.groupBy("code").agg(F.sort_array(F.collect_set("vec_id")).alias("ids")))
     found = None
     for block in query_blocks(queries.where(valid).select("vec_id", code).distinct()):

@@ -130,6 +130,13 @@ def test_nearest_codes_equal_brute_force(spark):
     assert nearest_codes(table, table.limit(0)).count() == 0
 
 
+def test_repeated_vector_leaves_room_for_equal_codes(spark):
+    rows = [(1, [1.0, 1.0])] * 20 + [(i, [1.0, 1.0]) for i in (2, 3, 4)] + [(5, [1.0, -1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = nearest_codes(table, table.where("vec_id = 4"), k=3).orderBy("rank").collect()
+    assert [(r.neighbor_id, r.distance) for r in found] == [(1, 0), (2, 0), (3, 0)]
+
+
 def test_pipeline_stages_keep_columns_and_clean_texts(spark, tmp_path):
     rng = random.Random(9)
     text = lambda: " ".join(f"u{rng.randint(0, 10**6)}" for _ in range(60))
