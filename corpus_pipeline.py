@@ -16,8 +16,11 @@ from churnscope.llm.scratch import stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the toxicity grammar does not reject."""
-    return toxicity.with_toxicity(docs, jobs.toxicity_grammar(spark, data_dir)).where("predicted = 0").select(*docs.columns)
+    """Documents that the toxicity grammar does not reject; all of them if there are no labels to learn it from."""
+    grammar = jobs.toxicity_grammar(spark, data_dir)
+    if not grammar.weights.any():
+        return docs
+    return toxicity.with_toxicity(docs, grammar).where("predicted = 0").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -152,3 +152,10 @@ def test_pipeline_stages_keep_columns_and_clean_texts(spark, tmp_path):
     found = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert set(found) == {*range(20), 21, 22, 200}
     assert found[21].n_tokens < found[5].n_tokens * 1.2
+
+
+def test_all_documents_stay_without_toxicity_labels(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "one text"), (2, "another"), (3, None)], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 3
