@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope.llm import bpe_codec, decontamination, hamming_search, importance_resampling, main_text, near_duplicates, repeated_text, secrets, spelling_variants, toxicity, warc
+from churnscope.llm import bpe_codec, collocations, decontamination, hamming_search, importance_resampling, main_text, near_duplicates, repeated_text, secrets, spelling_variants, toxicity, warc
 from churnscope.llm.samples import labelled_sample
 from churnscope.llm.token_counts import with_token_counts
 from churnscope.session import checkpoint_dir
@@ -127,3 +127,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def spelling_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of all documents with the usual spelling that each seems to stand for."""
     return spelling_variants.with_forms(text_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language of the documents."""
+    return collocations.collocations(text_table(spark, data_dir, "documents").select("doc_id", "lang", "text"))
