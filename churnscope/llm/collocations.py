@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +43,6 @@ _SPACE[[0x20, 0x09]] = True
 _BREAK[[*b".,;:!?", 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BUCKET = 32768
-_COUNTED = "lang string, phrase string, size int, place int, n long"
-_COUNTED_ARROW = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("place", pa.int32()), ("n", pa.int64())])
 
 
 def _word_keys(words: pa.Array) -> np.ndarray:
@@ -119,14 +116,15 @@ def _has(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _bits(places: DataFrame) -> np.ndarray:
-    """The set of values of the column ``place`` as bits."""
-    at = F.col("place").cast("long") + 1
-    rows = places.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits")).collect()
-    found = np.zeros((1 << PROPOSED_BITS) // 8, np.uint8)
-    for bucket, bits in rows:
+def _bits(phrases: DataFrame, longest: int | None = None) -> dict[bool, np.ndarray]:
+    """The values of the column ``place`` as bits: under True those of phrases shorter than ``longest``, under False the others."""
+    at = F.col("place") + 1
+    short = F.lit(True) if longest is None else F.col("size") < longest
+    rows = phrases.groupBy(short.alias("short"), F.bitmap_bucket_number(at).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    found = {kind: np.zeros((1 << PROPOSED_BITS) // 8, np.uint8) for kind in (True, False)}
+    for kind, bucket, bits in rows.toLocalIterator():
         start = (bucket - 1) * _BUCKET // 8
-        found[start:start + _BUCKET // 8] = np.frombuffer(bits, np.uint8)
+        found[kind][start:start + _BUCKET // 8] = np.frombuffer(bits, np.uint8)
     return found
 
 
@@ -155,17 +153,19 @@ def _per_text_part(docs: DataFrame, function: Callable[[pa.Array, pa.Array], pa.
     return docs.select("lang", "text").mapInArrow(run, returns)
 
 
-def proposals(sample: DataFrame, longest: int, least: int) -> np.ndarray:
-    """Bits of the phrases shorter than ``longest`` that occur at least ``least`` times in the sample."""
+def _key_counts(docs: DataFrame, longest: int, chosen: Callable[[Words], list[np.ndarray]]) -> DataFrame:
+    """Occurrences ``n`` of the chosen phrases by their hash ``key``, with ``place``, its bit, and ``size``."""
     def count(texts: pa.Array, langs: pa.Array) -> pa.Table:
-        words = Words(texts, langs, longest - 1)
-        keys = np.concatenate([key[starts] for key, starts in zip(words.keys, words.counted_with(None))])
-        keys, n = np.unique(keys, return_counts=True)
-        return pa.table({"key": keys.view(np.int64), "n": n.astype(np.int64)})
+        words = Words(texts, langs, longest)
+        tables = []
+        for size, (keys, starts) in enumerate(zip(words.keys, chosen(words)), 1):
+            keys, n = np.unique(keys[starts], return_counts=True)
+            tables.append(pa.table([pa.array(np.full(len(keys), size, np.int8)), keys.view(np.int64), n], schema))
+        return pa.concat_tables(tables)
 
-    schema = pa.schema([("key", pa.int64()), ("n", pa.int64())])
-    counted = _per_text_part(sample, count, ["key"], schema, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    return _bits(counted.where(F.col("n") >= least).select(F.shiftrightunsigned("key", 64 - PROPOSED_BITS).alias("place")))
+    schema = pa.schema([("size", pa.int8()), ("key", pa.int64()), ("n", pa.int64())])
+    counted = _per_text_part(docs, count, ["size", "key"], schema, "size tinyint, key long, n long").groupBy("size", "key").agg(F.sum("n").alias("n"))
+    return counted.withColumn("place", F.shiftrightunsigned("key", 64 - PROPOSED_BITS))
 
 
 def frequent_phrases(docs: DataFrame, longest: int, least_count: int) -> DataFrame:
@@ -173,34 +173,42 @@ def frequent_phrases(docs: DataFrame, longest: int, least_count: int) -> DataFra
 
     ``docs`` has ``lang`` and ``text``, and ``in_sample``.  Gives ``lang``,
     ``phrase``, ``size`` and ``n``; the row of size 0 holds all words of the language.
+
+    Passes count phrases by their hashes, which take little room.  The last one
+    counts the words themselves, of phrases whose hash may be a frequent one.
     """
     context = docs.sparkSession.sparkContext
-    proposed, before, passes = proposals(docs.where("in_sample"), longest, max(1, round(LOWERED * least_count / SAMPLE))), None, []
+    in_sample = _key_counts(docs.where("in_sample"), longest - 1, lambda words: words.counted_with(None))
+    proposed = _bits(in_sample.where(F.col("n") >= max(1, round(LOWERED * least_count / SAMPLE))))[True]
+    before, frequent = None, np.zeros_like(proposed)
     while True:
         now, then = context.broadcast(proposed), None if before is None else context.broadcast(before)
 
-        def count(texts: pa.Array, langs: pa.Array, now=now, then=then) -> pa.Table:
-            words = Words(texts, langs, longest)
+        def uncounted(words: Words, now=now, then=then) -> list[np.ndarray]:
             counted = words.counted_with(now.value)
-            known = [np.zeros(len(s), bool) for s in counted] if then is None else words.counted_with(then.value)
-            tables = []
-            for size, (new, old) in enumerate(zip(counted, known), 1):
-                starts, n = words.distinct(np.flatnonzero(new & ~old), size)
-                parts = [words.words.take(pa.array(words.word[starts + k])) for k in range(size)]
-                tables.append((words.lang[starts], parts[0] if size == 1 else pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())),
-                               np.full(len(starts), size), _places(words.keys[size - 1][starts]), n))
-            if then is None:
-                n = np.bincount(words.lang, minlength=len(words.langs))
-                tables.append((np.arange(len(n)), pa.array([""] * len(n), pa.large_string()), np.zeros(len(n), int), np.zeros(len(n), int), n))
-            return pa.concat_tables([pa.table([words.langs.take(pa.array(lang)), *rest], _COUNTED_ARROW.names) for lang, *rest in tables]).cast(_COUNTED_ARROW)
-
-        found = _per_text_part(docs, count, ["lang", "phrase", "size", "place"], _COUNTED_ARROW, _COUNTED)
-        found = found.groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.max("size").alias("size"), F.max("place").alias("place"))
-        passes.append(stored(found.where((F.col("n") >= least_count) | (F.col("size") == 0))))
-        grown = _bits(passes[-1].where(F.col("size").between(1, longest - 1)).select("place"))
-        if not (grown & ~proposed).any():
-            return reduce(DataFrame.unionByName, passes).select("lang", "phrase", "size", "n")
-        before, proposed = proposed, proposed | grown
+            return counted if then is None else [new & ~old for new, old in zip(counted, words.counted_with(then.value))]
+
+        found = _bits(_key_counts(docs, longest, uncounted).where(F.col("n") >= least_count), longest)
+        frequent |= found[True] | found[False]
+        if not (found[True] & ~proposed).any():
+            break
+        before, proposed = proposed, proposed | found[True]
+    likely = context.broadcast(frequent)
+
+    def spell(texts: pa.Array, langs: pa.Array) -> pa.Table:
+        words = Words(texts, langs, longest)
+        n = np.bincount(words.lang, minlength=len(words.langs))
+        tables = [(np.arange(len(n)), pa.array([""] * len(n), pa.large_string()), np.zeros(len(n), int), n)]
+        for size, (keys, chosen) in enumerate(zip(words.keys, words.counted_with(now.value)), 1):
+            starts, n = words.distinct(np.flatnonzero(chosen & _has(likely.value, _places(keys))), size)
+            parts = [words.words.take(pa.array(words.word[starts + k])) for k in range(size)]
+            phrases = parts[0] if size == 1 else pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()))
+            tables.append((words.lang[starts], phrases, np.full(len(starts), size), n))
+        return pa.concat_tables([pa.table([words.langs.take(pa.array(lang)), *rest], schema.names) for lang, *rest in tables]).cast(schema)
+
+    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("n", pa.int64())])
+    spelled = _per_text_part(docs, spell, ["lang", "phrase", "size"], schema, "lang string, phrase string, size int, n long")
+    return spelled.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= least_count) | (F.col("size") == 0))
 
 
 def _words_from(first: int, n: Column | int) -> Column:
