@@ -28,9 +28,13 @@ from churnscope.llm.skew import join_to_counted
 from churnscope.llm.text_hashes import mix, slices, text_bytes
 
 #: One in so many documents is in the sample.
-SAMPLE = 4
-#: Part of its expected count that a phrase must reach in the sample to be proposed.
-LOWERED = 0.8
+SAMPLE = 16
+#: Times the expected count of a barely frequent phrase that the sample must show
+#: to propose one.  A phrase missed costs a count of what can grow from it in the
+#: next pass; one proposed wrongly makes all tasks count in vain.
+SURE = 5
+#: Bits of the hashes that phrases are first counted by; fewer bits are less to shuffle.
+KEY_BITS = 40
 #: Bits that hold what is proposed; fixes what is sent to every task (8 MB).
 PROPOSED_BITS = 26
 #: Distinct phrases that a task adds up before it hands them on.
@@ -159,13 +163,13 @@ def _key_counts(docs: DataFrame, longest: int, chosen: Callable[[Words], list[np
         words = Words(texts, langs, longest)
         tables = []
         for size, (keys, starts) in enumerate(zip(words.keys, chosen(words)), 1):
-            keys, n = np.unique(keys[starts], return_counts=True)
+            keys, n = np.unique(keys[starts] >> np.uint64(64 - KEY_BITS), return_counts=True)
             tables.append(pa.table([pa.array(np.full(len(keys), size, np.int8)), keys.view(np.int64), n], schema))
         return pa.concat_tables(tables)
 
     schema = pa.schema([("size", pa.int8()), ("key", pa.int64()), ("n", pa.int64())])
     counted = _per_text_part(docs, count, ["size", "key"], schema, "size tinyint, key long, n long").groupBy("size", "key").agg(F.sum("n").alias("n"))
-    return counted.withColumn("place", F.shiftrightunsigned("key", 64 - PROPOSED_BITS))
+    return counted.withColumn("place", F.shiftrightunsigned("key", KEY_BITS - PROPOSED_BITS))
 
 
 def frequent_phrases(docs: DataFrame, longest: int, least_count: int) -> DataFrame:
@@ -179,7 +183,7 @@ def frequent_phrases(docs: DataFrame, longest: int, least_count: int) -> DataFra
     """
     context = docs.sparkSession.sparkContext
     in_sample = _key_counts(docs.where("in_sample"), longest - 1, lambda words: words.counted_with(None))
-    proposed = _bits(in_sample.where(F.col("n") >= max(1, round(LOWERED * least_count / SAMPLE))))[True]
+    proposed = _bits(in_sample.where(F.col("n") >= max(1, round(SURE * least_count / SAMPLE))))[True]
     before, frequent = None, np.zeros_like(proposed)
     while True:
         now, then = context.broadcast(proposed), None if before is None else context.broadcast(before)

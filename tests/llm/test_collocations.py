@@ -50,10 +50,10 @@ def test_phrases_equal_plain_counts(spark):
     assert found(spark, rows, first=3) == expected(rows, first=3)
 
 
-@pytest.mark.parametrize("lowered", [0.0, 100.0])
-def test_wrong_samples_change_nothing(spark, monkeypatch, lowered):
+@pytest.mark.parametrize("sure", [0, 1000])
+def test_wrong_samples_change_nothing(spark, monkeypatch, sure):
     """A sample that proposes everything, and one that proposes nothing, so all phrases are border failures."""
-    monkeypatch.setattr(collocations, "LOWERED", lowered)
+    monkeypatch.setattr(collocations, "SURE", sure)
     rows = made_up(2, 200)
     assert found(spark, rows) == expected(rows)
 
