@@ -3,9 +3,13 @@
 Spark has no Excel source, so the files are loaded with the ``binaryFile``
 source and decoded on the executors by ``mapInPandas``: a workbook is a zip
 of XML parts, read with ``zipfile`` and ``xml.etree``.  Each file is decoded
-by one task (a workbook cannot be split), and many files spread over all
+by one task (a workbook cannot be split), and many files are dealt out over all
 tasks.  Row 1 of the chosen sheet (the first, or a named one) is the header;
 each later row becomes one output row with its workbook name and sheet row.
+
+A sheet is read twice as a stream, first to see that it is whole and then to
+hand on its rows in batches, so memory does not grow with its rows.  A file that
+cannot be read is refused as a whole and never stops the others.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ import io
 import posixpath
 import re
 import zipfile
+from collections.abc import Iterator
+from itertools import batched
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -27,6 +33,8 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
+#: Records of a workbook that are handed on at once.
+BATCH_ROWS = 5_000
 
 
 class WorkbookError(ValueError):
@@ -62,41 +70,65 @@ def _sheet_path(zf: zipfile.ZipFile, sheet: str | None) -> str:
     raise WorkbookError("sheet relationship not found")
 
 
-def read_sheet_rows(content: bytes, sheet: str | None = None) -> list[tuple[int, list]]:
-    """(sheet row number, cell values) of one workbook sheet, empty cells as None."""
+def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
+    """The texts that cells refer to by number."""
+    if "xl/sharedStrings.xml" not in zf.namelist():
+        return []
+    with zf.open("xl/sharedStrings.xml") as part:
+        found = []
+        for _, node in ET.iterparse(part):
+            if node.tag == f"{{{_NS['m']}}}si":
+                found.append(_text(node))
+                node.clear()
+        return found
+
+
+def _cell_value(cell, shared: list[str]):
+    kind, v = cell.get("t", "n"), cell.find("m:v", _NS)
+    if kind == "inlineStr":
+        inline = cell.find("m:is", _NS)
+        return None if inline is None else _text(inline)
+    if v is None or v.text is None or kind == "e":  # an error such as #N/A is no value
+        return None
+    if kind == "s":
+        return shared[int(v.text)]
+    if kind == "b":
+        return v.text == "1"
+    return v.text if kind == "str" else float(v.text)
+
+
+def sheet_rows(content: bytes, sheet: str | None = None) -> Iterator[tuple[int, list]]:
+    """(sheet row number, cell values) of one workbook sheet, empty cells as None, read as a stream.
+
+    Rows and cells without a number of their own follow the one before.
+    """
     zf = zipfile.ZipFile(io.BytesIO(content))
-    shared = []
-    if "xl/sharedStrings.xml" in zf.namelist():
-        sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-        shared = [_text(si) for si in sst.findall("m:si", _NS)]
-    root = ET.fromstring(zf.read(_sheet_path(zf, sheet)))
-    rows = []
-    for row in root.iter(f"{{{_NS['m']}}}row"):
-        number = int(row.get("r"))
-        cells: dict[int, object] = {}
-        for c in row.findall("m:c", _NS):
-            m = _CELL_REF.match(c.get("r", ""))
-            col = _column_index(m.group(1)) if m else len(cells)
-            kind = c.get("t", "n")
-            v = c.find("m:v", _NS)
-            if kind == "inlineStr":
-                value = _text(c.find("m:is", _NS))
-            elif v is None or v.text is None:
-                value = None
-            elif kind == "s":
-                value = shared[int(v.text)]
-            elif kind == "str":
-                value = v.text
-            elif kind == "e":  # an error such as #N/A is no value
+    shared, number = _shared_strings(zf), 0
+    with zf.open(_sheet_path(zf, sheet)) as part:
+        events = ET.iterparse(part, events=("start", "end"))
+        parents = []
+        for event, node in events:
+            if event == "start":
+                parents.append(node)
+                continue
+            parents.pop()
+            if node.tag != f"{{{_NS['m']}}}row":
                 continue
-            elif kind == "b":
-                value = v.text == "1"
-            else:
-                value = float(v.text)
-            cells[col] = value
-        width = max(cells) + 1 if cells else 0
-        rows.append((number, [cells.get(i) for i in range(width)]))
-    return rows
+            number = int(node.get("r", number + 1))
+            cells: dict[int, object] = {}
+            at = -1
+            for cell in node.findall("m:c", _NS):
+                ref = _CELL_REF.match(cell.get("r", ""))
+                at = _column_index(ref.group(1)) if ref else at + 1
+                cells[at] = _cell_value(cell, shared)
+            used = [i for i, value in cells.items() if value is not None]
+            yield number, [cells.get(i) for i in range(max(used) + 1 if used else 0)]
+            parents[-1].remove(node)
+
+
+def read_sheet_rows(content: bytes, sheet: str | None = None) -> list[tuple[int, list]]:
+    """All rows of one workbook sheet at once."""
+    return list(sheet_rows(content, sheet))
 
 
 def _convert(value, dtype: T.DataType):
@@ -127,28 +159,48 @@ def _record(values: list, places: dict[str, int], types: dict[str, T.DataType])
     return record
 
 
-def _workbook_records(content: bytes, sheet: str | None, types: dict[str, T.DataType]) -> list[dict]:
-    """Records of one workbook; one record without values says why a whole file is refused."""
-    try:
-        rows = read_sheet_rows(content, sheet)
-    except (WorkbookError, zipfile.BadZipFile, KeyError, ET.ParseError) as error:
-        return [{"source_row": 0, "reason": f"unreadable workbook: {error}"}]
-    header = [str(h).lstrip("\ufeff") if h is not None else None for h in rows[0][1]] if rows else []
-    places = {h: i for i, h in enumerate(header) if h in types}
+def _column_places(header: list, types: dict[str, T.DataType], exact_header: bool) -> dict[str, int]:
+    """Where each known column stands in the sheet."""
+    names = [str(h).lstrip("\ufeff") if h is not None else None for h in header]
+    if exact_header and names != list(types):
+        raise WorkbookError("the header does not name the expected columns in order")
+    places = {h: i for i, h in enumerate(names) if h in types}
     if not places:
-        return [{"source_row": 0, "reason": "no known column in the header"}]
-    return [{"source_row": number, **_record(values, places, types)} for number, values in rows[1:]
-            if any(v is not None and v != "" for v in values)]
+        raise WorkbookError("no known column in the header")
+    return places
 
 
-def decode_workbooks(files: DataFrame, schema: T.StructType = BUSINESS_SCHEMA,
-                     sheet: str | None = None) -> DataFrame:
+def _workbook_records(content: bytes, sheet: str | None, types: dict[str, T.DataType], exact_header: bool, key: str | None) -> Iterator[dict]:
+    """Records of one workbook; a single record of row 0 says why a whole file is refused."""
+    try:
+        places = None
+        for _, values in sheet_rows(content, sheet):
+            places = places or _column_places(values, types, exact_header)
+        if places is None:
+            raise WorkbookError("no header")
+    except Exception as error:  # whatever is wrong inside a foreign file, it is that file which is refused
+        yield {"source_row": 0, "reason": f"unreadable workbook: {error}"}
+        return
+    rows = sheet_rows(content, sheet)
+    next(rows)
+    for number, values in rows:
+        if any(v is not None and v != "" for v in values):
+            record = _record(values, places, types)
+            if key and record[key] is None:
+                record["reason"] = record["reason"] or f"null {key}"
+            yield {"source_row": number, **record}
+
+
+def decode_workbooks(files: DataFrame, schema: T.StructType = BUSINESS_SCHEMA, sheet: str | None = None,
+                     exact_header: bool = False, key: str | None = None) -> DataFrame:
     """Rows of (path, content) workbook files, typed, plus source_file, source_row and reason.
 
     Header cells name the columns; columns are matched by name, so their
-    order in the sheet does not matter.  A missing column is null, and so are
+    order in the sheet does not matter, unless ``exact_header`` asks for exactly
+    the columns of the schema in order.  A missing column is null, and so are
     texts such as ``NA`` that stand for a missing value, as in the CSV exports.
-    ``reason`` is null for good rows.  A file that cannot be read gives one row, with
+    ``reason`` is null for good rows; a row without a value for ``key``, if
+    given, is refused.  A file that cannot be read gives one row, with
     ``source_row`` 0 and the reason.
     """
     out_schema = T.StructType(list(schema.fields) + [
@@ -160,19 +212,26 @@ def decode_workbooks(files: DataFrame, schema: T.StructType = BUSINESS_SCHEMA,
     def decode(batches):
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
-                records = pd.DataFrame(_workbook_records(bytes(content), sheet, types),
-                                       columns=out_schema.fieldNames(), dtype=object)
-                records["source_file"] = posixpath.basename(str(path))
-                yield records
+                for records in batched(_workbook_records(bytes(content), sheet, types, exact_header, key), BATCH_ROWS):
+                    frame = pd.DataFrame(list(records), columns=out_schema.fieldNames(), dtype=object)
+                    frame["source_file"] = posixpath.basename(str(path))
+                    yield frame
+
+    # Files that lie together in one table file are spread over all tasks.
+    tasks = 4 * files.sparkSession.sparkContext.defaultParallelism
+    return files.select("path", "content").repartition(tasks, "path").mapInPandas(decode, out_schema)
+
 
-    return files.select("path", "content").mapInPandas(decode, out_schema)
+def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``*.xlsx`` files of a folder: path, modificationTime, length and content."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+            .option("recursiveFileLookup", "true").load(folder))
 
 
 def read_workbooks(spark: SparkSession, folder: str, sheet: str | None = None,
-                   schema: T.StructType = BUSINESS_SCHEMA) -> DataFrame:
+                   schema: T.StructType = BUSINESS_SCHEMA, **options) -> DataFrame:
     """Decode every ``*.xlsx`` of a folder; a missing folder or no workbook is an error."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
-             .option("recursiveFileLookup", "true").load(folder))
+    files = workbook_files(spark, folder)
     if files.limit(1).count() == 0:
         raise WorkbookError(f"no workbooks in {folder}")
-    return decode_workbooks(files, schema, sheet)
+    return decode_workbooks(files, schema, sheet, **options)
