@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from churnscope.operators import cleaning, quality, segments
 from churnscope.plans.store import materialize
-from churnscope.sources.tables import publish, publish_all, publish_path, read_table
+from churnscope.sources.tables import make_current, publish, publish_all, publish_path, read_table
 
 PROFILES = "churn_profiles"
 ALIASES = "value_aliases"
@@ -30,23 +30,31 @@ def aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ALIASES)
 
 
+def check_cleaned(cleaned: DataFrame, rules: DataFrame, medians: dict) -> None:
+    """Raise unless the post-cleaning checks pass; a wholly null column has no median and keeps its gaps."""
+    wholly_null = [column for column, median in medians.items() if median is None]
+    failed = quality.failed_checks(quality.cleaning_contract(cleaned.drop(*wholly_null), rules))
+    if failed:
+        raise quality.AcceptanceError(f"post-cleaning checks failed: {failed}")
+
+
 def _build_cleaned(spark: SparkSession, data_dir: str) -> dict:
-    raw = raw_profiles(spark, data_dir)
+    """Clean the profiles into a staging folder and make the tables current once the checks pass."""
     rules = aliases(spark, data_dir)
-    result = cleaning.clean_profiles(raw, rules)
+    result = cleaning.clean_profiles(raw_profiles(spark, data_dir), rules)
+    tables = {"cleaned": ("cleaned_profiles", result.cleaned), "quarantine": ("label_quarantine", result.quarantine),
+              "log": ("cleaning_log", result.log.coalesce(1))}
+    staged = publish_path(spark, data_dir, "staged_cleaning")
     try:
-        paths = {
-            "cleaned": publish_path(spark, data_dir, "cleaned_profiles"),
-            "quarantine": publish_path(spark, data_dir, "label_quarantine"),
-            "log": publish_path(spark, data_dir, "cleaning_log"),
-        }
-        result.cleaned.write.parquet(paths["cleaned"])
-        result.quarantine.write.parquet(paths["quarantine"])
-        result.log.coalesce(1).write.parquet(paths["log"])
+        for key, (_, table) in tables.items():
+            table.write.parquet(f"{staged}/{key}")
     finally:
         result.deduped.unpersist()
-    paths["medians"] = result.medians
-    return paths
+    check_cleaned(spark.read.parquet(f"{staged}/cleaned"), rules, result.medians)
+    paths = {key: publish_path(spark, data_dir, name) for key, (name, _) in tables.items()}
+    for key, path in paths.items():
+        make_current(spark, f"{staged}/{key}", path)
+    return paths | {"medians": result.medians}
 
 
 def cleaning_artifacts(spark: SparkSession, data_dir: str) -> dict:

@@ -89,9 +89,9 @@ def publish_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return f"{output_root(spark, data_dir)}/{name}/{run_stamp()}"
 
 
-def current_version(spark: SparkSession, data_dir: str, name: str) -> str | None:
-    """Folder of the newest complete version of output ``name``, whichever session wrote it."""
-    system, location = _file_system(spark, f"{output_root(spark, data_dir)}/{name}")
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest complete version folder in ``path``, whichever session wrote it."""
+    system, location = _file_system(spark, path)
     if not system.exists(location):
         return None
     for version in sorted((s.getPath().toString() for s in system.listStatus(location)), reverse=True):
@@ -100,6 +100,19 @@ def current_version(spark: SparkSession, data_dir: str, name: str) -> str | None
     return None
 
 
+def current_version(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Folder of the newest complete version of output ``name``."""
+    return newest_version(spark, f"{output_root(spark, data_dir)}/{name}")
+
+
+def make_current(spark: SparkSession, staged: str, path: str) -> None:
+    """Move a folder that this run wrote and checked to where readers look for versions."""
+    system, location = _file_system(spark, path)
+    system.mkdirs(location.getParent())
+    if not system.rename(spark._jvm.org.apache.hadoop.fs.Path(staged), location):
+        raise OSError(f"could not move {staged} to {path}")
+
+
 def read_current(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """The newest complete version of a table written by ``publish``."""
     path = current_version(spark, data_dir, name)

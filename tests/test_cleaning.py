@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from churnscope.operators import cleaning, quality
-from churnscope.schema import BUSINESS_COLUMNS, PROFILE_SCHEMA
+from churnscope.operators.quality import AcceptanceError
+from churnscope.plans.customers import clean_profiles
+from churnscope.schema import ALIAS_SCHEMA, BUSINESS_COLUMNS, IMPUTE_COLUMNS, PROFILE_SCHEMA
+from churnscope.sources.tables import current_version
 
 ALIASES = [("PreferredLoginDevice", "Phone", "Mobile Phone"),
            ("PreferredPaymentMode", "COD", "Cash on Delivery"),
@@ -133,3 +137,29 @@ def test_thousands_of_alias_rules_all_apply(spark):
         assert before["alias_values_left"] == 2
     finally:
         result.deduped.unpersist()
+
+
+def _cleaning_folder(spark, tmp_path, rules):
+    """Three profiles made up for the test, with no app hours at all, and the given alias rules."""
+    values = {"CustomerID": 1, "Churn": 0, "Complain": 1, "Tenure": 2.0, "PreferredLoginDevice": "Phone", "PreferredPaymentMode": "UPI",
+              "PreferedOrderCat": "Fashion"}
+    filled = {c: 1.0 for c in IMPUTE_COLUMNS if c not in ("Tenure", "HourSpendOnApp")}
+    rows = [tuple((values | filled | {"CustomerID": i}).get(f.name) for f in PROFILE_SCHEMA.fields) for i in (1, 2, 3)]
+    spark.createDataFrame(rows, PROFILE_SCHEMA).write.parquet(str(tmp_path / "churn_profiles.parquet"))
+    spark.createDataFrame(rules, ALIAS_SCHEMA).write.parquet(str(tmp_path / "value_aliases.parquet"))
+    return str(tmp_path)
+
+
+def test_nothing_becomes_current_when_a_check_fails(spark, tmp_path):
+    """The standard value of one rule is an alias itself, so an alias is left after cleaning."""
+    folder = _cleaning_folder(spark, tmp_path, [("PreferredLoginDevice", "Phone", "Mobile"), ("PreferredLoginDevice", "Mobile", "Mobile Phone")])
+    with pytest.raises(AcceptanceError, match="alias_values_left"):
+        clean_profiles(spark, folder)
+    for name in ("cleaned_profiles", "label_quarantine", "cleaning_log"):
+        assert current_version(spark, folder, name) is None
+
+
+def test_a_wholly_null_column_is_no_failure(spark, tmp_path):
+    folder = _cleaning_folder(spark, tmp_path, [("PreferredLoginDevice", "Phone", "Mobile Phone")])
+    assert clean_profiles(spark, folder).where("HourSpendOnApp IS NULL AND PreferredLoginDevice = 'Mobile Phone'").count() == 3
+    assert current_version(spark, folder, "cleaned_profiles") is not None

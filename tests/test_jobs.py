@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from churnscope.plans import (customers, dashboard, listings, modelling, reports, snapshots,
+from churnscope.plans import (customers, dashboard, deliveries, listings, modelling, reports, snapshots,
                               store, streams)
 from churnscope.operators import snapshots as snapshot_ops
 from churnscope.schema import BUSINESS_COLUMNS
 from churnscope.sources import tables
+from churnscope.sources.tables import read_current
 
 
 def _same(a, b):
@@ -155,7 +158,8 @@ def test_quarantine_summary_adds_up(spark, sf_dir):
     summary = snapshots.quarantine_summary(spark, sf_dir)
     total = summary.agg(F.sum("rows")).first()[0]
     assert total == (customers.label_quarantine(spark, sf_dir).count()
-                     + snapshots.csv_quarantine(spark, sf_dir).count())
+                     + snapshots.csv_quarantine(spark, sf_dir).count()
+                     + read_current(spark, sf_dir, "workbook_quarantine").count())
 
 
 def test_high_risk_by_segment_adds_up(spark, sf_dir):
@@ -190,3 +194,22 @@ def test_scoring_uses_the_saved_model_without_training(spark, small_dir, monkeyp
     monkeypatch.setattr(modelling, "_build_run", lambda *_: pytest.fail("trained again"))
     again = modelling.high_risk_scoring(spark, small_dir)
     assert first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
+
+
+def test_deliveries_agree_with_a_sort_of_all_rows(spark, sf_dir):
+    """Winners by sorting every candidate in pandas, from the decoded files."""
+    got = {(r["file_name"], r["format"]): r for r in deliveries.load_deliveries(spark, sf_dir).collect()}
+    rows = []
+    for r in customers.raw_profiles(spark, sf_dir).collect():
+        rows.append((r["CustomerID"], r["extracted_at"], 0, r["loaded_at"], r["source_file"], r["source_row"]))
+    at = {r["file_name"]: r["extracted_at"] for r in tables.read_table(spark, sf_dir, "profile_workbooks").select("file_name", "extracted_at").collect()}
+    for r in snapshots.ingest_profile_workbooks(spark, sf_dir).collect():
+        rows.append((r["CustomerID"], at[r["source_file"]], 1, datetime.min, r["source_file"], r["source_row"]))
+    for r in snapshots.ingest_profile_csv(spark, sf_dir).collect():
+        day = datetime.strptime(r["file_name"].split("_")[2], "%Y%m%d")
+        rows.append((r["CustomerID"], day, 2, datetime.min, r["file_name"], r["line_no"]))
+    winners = {row[0]: row for row in sorted(rows, key=lambda row: row[1:])}
+    current = Counter((row[4], {1: "xlsx", 2: "csv"}[row[2]]) for row in winners.values() if row[2])
+    assert {key: r["current_customers"] for key, r in got.items() if r["current_customers"]} == dict(current)
+    loaded = Counter((row[4], {1: "xlsx", 2: "csv"}[row[2]]) for row in rows if row[2])
+    assert {key: r["loaded_rows"] for key, r in got.items() if r["loaded_rows"]} == dict(loaded)

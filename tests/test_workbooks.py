@@ -6,11 +6,14 @@ import io
 import os
 import tempfile
 import zipfile
+from xml.sax.saxutils import escape
 
 import pytest
 from pyspark.sql import types as T
 
 from churnscope.plans.snapshots import ingest_profile_workbooks
+from churnscope.schema import BUSINESS_COLUMNS
+from churnscope.sources.tables import read_current
 from churnscope.sources.workbooks import (WorkbookError, decode_workbooks, read_sheet_rows,
                                           read_workbooks)
 
@@ -119,11 +122,38 @@ def test_read_workbooks_folder(spark):
         read_workbooks(spark, tempfile.mkdtemp(prefix="workbooks-empty-"))
 
 
+def workbook_of(rows: list[list], numbered: bool = True) -> bytes:
+    """A workbook whose second sheet holds the rows, made up for the test; without row and cell numbers if asked."""
+    def cell(at: int, row: int, value) -> str:
+        ref = f' r="{chr(65 + at)}{row}"' if numbered else ""
+        return f"<c{ref}/>" if value is None else f'<c{ref} t="str"><v>{escape(str(value))}</v></c>' if isinstance(value, str) else f"<c{ref}><v>{value}</v></c>"
+
+    lines = "".join(f'<row{f' r="{n}"' if numbered else ""}>' + "".join(cell(i, n, v) for i, v in enumerate(row)) + "</row>" for n, row in enumerate(rows, 1))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(_workbook())) as old, zipfile.ZipFile(buf, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, f'<worksheet xmlns="{MAIN}"><sheetData>{lines}</sheetData></worksheet>' if name.endswith("sheet2.xml") else old.read(name))
+    return buf.getvalue()
+
+
+def profile(customer, tenure=5) -> list:
+    """A made-up profile row in the column order of the workbooks."""
+    return [customer, 0, tenure, "Computer", 1, 6, "UPI", "Male", 3, 4, "Fashion", 2, "Single", 3, 0, 11, 1, 1, 5, 159.93]
+
+
 @pytest.mark.parametrize("from_folder", [False, True])
-def test_profiles_on_the_second_sheet_are_ingested(spark, tmp_path, from_folder):
-    (tmp_path / "ecomm_a.xlsx").write_bytes(_workbook())
-    files = spark.createDataFrame([("ecomm_a.xlsx", bytearray(_workbook()))],
-                                  "file_name string, content binary")
-    files.write.parquet(str(tmp_path / "profile_workbooks.parquet"))
+def test_one_bad_workbook_never_stops_the_others(spark, tmp_path, from_folder):
+    swapped = ["Churn", "CustomerID", *BUSINESS_COLUMNS[2:]]
+    books = {"good.xlsx": workbook_of([BUSINESS_COLUMNS, profile(50001), [None], profile(50002)]),
+             "unnumbered.xlsx": workbook_of([BUSINESS_COLUMNS, profile(50003), profile(None)], numbered=False),
+             "swapped.xlsx": workbook_of([swapped, profile(1)]), "cut_off.xlsx": _workbook()[:500], "empty.xlsx": workbook_of([])}
+    for name, content in books.items():
+        (tmp_path / name).write_bytes(content)
+    spark.createDataFrame([(name, bytearray(content)) for name, content in books.items()],
+                          "file_name string, content binary").write.parquet(str(tmp_path / "profile_workbooks.parquet"))
     rows = ingest_profile_workbooks(spark, str(tmp_path), str(tmp_path) if from_folder else None)
-    assert sorted(r["CustomerID"] for r in rows.collect()) == [50001, 50002, 50003]
+    assert sorted((r["CustomerID"], r["source_file"], r["source_row"]) for r in rows.collect()) == [
+        (50001, "good.xlsx", 2), (50002, "good.xlsx", 4), (50003, "unnumbered.xlsx", 2)]
+    refused = {(r["source_file"], r["source_row"]): r["reason"] for r in read_current(spark, str(tmp_path), "workbook_quarantine").collect()}
+    assert sorted(refused) == [("cut_off.xlsx", 0), ("empty.xlsx", 0), ("swapped.xlsx", 0), ("unnumbered.xlsx", 3)]
+    assert refused["unnumbered.xlsx", 3] == "null CustomerID"
