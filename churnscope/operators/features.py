@@ -149,6 +149,23 @@ def stratified_split(customers: DataFrame, seed: int = SEED,
     return boundary.unionByName(rest).select(ID_COL, TARGET, "split")
 
 
+def stratified_folds(customers: DataFrame, folds: int = 5, seed: int = SEED) -> DataFrame:
+    """Deal each class into ``folds`` folds whose sizes differ by at most one, whatever the row order.
+
+    Rows of a class are numbered in the order of a seeded hash and dealt out in
+    turn.  They are numbered within buckets of the hash, which start after the
+    rows of the buckets before them, so no task sorts a whole class.
+    """
+    keyed = customers.select(ID_COL, TARGET, F.xxhash64(F.lit(seed), F.lit("fold"), F.col(ID_COL)).alias("__h"))
+    keyed = keyed.withColumn("__b", F.shiftright("__h", 64 - SPLIT_BUCKET_BITS))
+    before = Window.partitionBy(TARGET).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (keyed.groupBy(TARGET, "__b").agg(F.count(F.lit(1)).alias("n"))
+              .select(TARGET, "__b", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("__start")))
+    place = F.col("__start") + F.row_number().over(Window.partitionBy(TARGET, "__b").orderBy("__h", ID_COL)) - 1
+    # One row per class and bucket of the hash.
+    return keyed.join(F.broadcast(starts), [TARGET, "__b"]).select(ID_COL, TARGET, (place % folds).cast("int").alias("fold"))
+
+
 def split_summary(split: DataFrame) -> DataFrame:
     """Rows, churners and churn rate per split."""
     return split.groupBy("split").agg(

@@ -15,6 +15,8 @@ Only statistics, vocabularies and model parameters reach the driver.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -31,6 +33,8 @@ from churnscope.schema import BUSINESS_COLUMNS
 from churnscope.sources.tables import current_version, publish, publish_path
 
 RECALL_BAR = 0.5
+#: Folds of a cross-validation that are fitted at the same time; each keeps its train rows persisted.
+FOLDS_AT_ONCE = 3
 
 
 class FeatureMatrixError(RuntimeError):
@@ -276,6 +280,58 @@ def select_model(spark: SparkSession, data_dir: str, model_name: str | None = No
     return models.select_model(churn_model_comparison(spark, data_dir), model_name)
 
 
+def fit_models(customers: DataFrame, split: DataFrame, names: list[str]) -> dict[str, PipelineModel]:
+    """The named classifiers with preprocessing and class weights, all fitted on the train rows of ``split``."""
+    prep = feat.fit_preprocessing(customers, split).pipeline()
+    train = customers.join(split.filter(F.col("split") == "train").select(feat.ID_COL), feat.ID_COL)
+    weights = models.balanced_class_weights(train)
+    rows = models.with_weights(prep.transform(train), weights).select(feat.TARGET, feat.FEATURES_VECTOR, models.WEIGHT_COL) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return {name: PipelineModel(stages=[*prep.stages, models.make_estimator(name, rows.count()).fit(rows)])
+                for name in names}
+    finally:
+        rows.unpersist()
+
+
+def _tagged_scores(fitted: dict[str, PipelineModel], customers: DataFrame) -> DataFrame:
+    scored = [models.score(model, customers).withColumn("model", F.lit(name)) for name, model in fitted.items()]
+    return reduce(DataFrame.unionByName, scored)
+
+
+def cross_validated_selection(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """Choose the churn model by cross-validation on the train customers; the test split is scored once, at the end.
+
+    Preprocessing, class weights and models are fitted anew without each fold,
+    which they then score.  Only the selected model is fitted on all train
+    customers, saved and checked on the test customers.
+    """
+    inputs = model_inputs(spark, data_dir)
+    customers, split = _read(spark, inputs, "customers"), _read(spark, inputs, "split")
+    train = customers.join(split.filter(F.col("split") == "train").select(feat.ID_COL), feat.ID_COL)
+    dealt = publish(spark, feat.stratified_folds(train, folds), data_dir, "modelling/folds")
+
+    def score_fold(fold: int) -> DataFrame:
+        left_out = F.when(F.col("fold") == fold, "test").otherwise("train")
+        fitted = fit_models(customers, dealt.select(feat.ID_COL, feat.TARGET, left_out.alias("split")), models.LEARNED_MODELS)
+        rows = customers.join(dealt.filter(F.col("fold") == fold).select(feat.ID_COL), feat.ID_COL)
+        return publish(spark, _tagged_scores(fitted, rows), data_dir, f"modelling/fold_scores/{fold}")
+
+    with ThreadPoolExecutor(max_workers=FOLDS_AT_ONCE) as pool:
+        scored = reduce(DataFrame.unionByName, pool.map(score_fold, range(folds)))
+    comparison = publish(spark, models.model_comparison(scored), data_dir, "modelling/cross_validation")
+    selected = models.select_model(comparison).first()["model"]
+
+    final = fit_models(customers, split, [selected])
+    final[selected].save(publish_path(spark, data_dir, "modelling/cross_validated_model"))
+    tested = models.model_comparison(_tagged_scores(final, _test_rows(spark, data_dir))).select(
+        "model", F.col("precision").alias("test_precision"), F.col("churn_recall").alias("test_recall"))
+    return publish(spark, comparison.join(tested, "model", "left").select(
+        "model", (F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")).alias("rows"), (F.col("fn") + F.col("tp")).alias("churned"),
+        "tn", "fp", "fn", "tp", "accuracy", "precision", "churn_recall", (F.col("model") == selected).alias("selected"),
+        "test_precision", "test_recall"), data_dir, "modelling/cross_validated_selection")
+
+
 def high_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test customers the selected model predicts to churn, ranked."""
     return spark.read.parquet(model_run(spark, data_dir)["high_risk"])

@@ -19,7 +19,7 @@ from churnscope.streaming import jobs
 
 # Part of every stream's folder name: a change to a stream's query or output
 # layout bumps it, so an old checkpoint is never resumed by a different query.
-STREAM_LAYOUT_VERSION = 2
+STREAM_LAYOUT_VERSION = 3
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, table: str,
@@ -48,6 +48,7 @@ def intent_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
                                    QUESTION_SCHEMA)
     query = jobs.intent_counts_stream(questions, out, ckpt)
     query.awaitTermination()
+    jobs.compact_changes(spark, out, ["window_start", "intent"], ["questions"])
     return jobs.read_changes(spark, out, ["window_start", "intent"], ["questions"])
 
 
@@ -68,5 +69,6 @@ def profile_stream_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     query = jobs.profile_snapshot_stream(profiles, out, ckpt)
     query.awaitTermination()
     values = BUSINESS_COLUMNS[1:] + ["extracted_at", "loaded_at", "source_file", "source_row"]
+    jobs.compact_changes(spark, out, ["CustomerID"], values)
     current = jobs.read_changes(spark, out, ["CustomerID"], values)
     return current.select(*BUSINESS_COLUMNS, "extracted_at", "source_file")

@@ -25,6 +25,9 @@ from churnscope.functions.text import route_intent
 from churnscope.operators.dashboard import answer_questions
 from churnscope.operators.snapshots import SNAPSHOT_ORDER
 from churnscope.schema import BUSINESS_COLUMNS
+from churnscope.session import run_stamp
+from churnscope.sources.tables import newest_version
+
 
 def read_stream(spark: SparkSession, folder: str, schema, file_name: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,20 +40,52 @@ def read_stream(spark: SparkSession, folder: str, schema, file_name: str | None
     return reader.parquet(folder)
 
 
+#: Batches in a change log after which its current rows are written as a snapshot.
+COMPACT_AFTER = 20
+
+
 def _append_changes(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-            .write.mode("append").parquet(path)
+            .write.mode("append").partitionBy("batch_id").parquet(path)
     return write
 
 
+def _newest_changes(spark: SparkSession, path: str, key_cols: list[str], value_cols: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Per key the row of the newest batch, with its ``batch_id``; and the part of the log after the newest snapshot.
+
+    Batches lie in folders of their own, so those before the snapshot are not read.
+    """
+    columns = [*key_cols, F.col("batch_id").cast("bigint").alias("batch_id"), *value_cols]
+    tail = spark.read.parquet(path).select(*columns)
+    rows, snapshot = tail, newest_version(spark, f"{path}_snapshots")
+    if snapshot is not None:
+        held = spark.read.parquet(snapshot).select(*columns)
+        tail = tail.filter(F.col("batch_id") > held.agg(F.max("batch_id")).first()[0])
+        rows = tail.unionByName(held)
+    latest = rows.groupBy(*key_cols).agg(F.max(F.struct("batch_id", *value_cols)).alias("__v"))
+    return latest.select(*key_cols, "__v.batch_id", *[F.col(f"__v.{c}").alias(c) for c in value_cols]), tail
+
+
 def read_changes(spark: SparkSession, path: str, key_cols: list[str],
                  value_cols: list[str]) -> DataFrame:
     """Current rows of a change log: per key, the row of the newest batch."""
-    log = spark.read.parquet(path)
-    latest = log.groupBy(*key_cols).agg(
-        F.max(F.struct("batch_id", *value_cols)).alias("__v"))
-    return latest.select(*key_cols, *[F.col(f"__v.{c}").alias(c) for c in value_cols])
+    return _newest_changes(spark, path, key_cols, value_cols)[0].drop("batch_id")
+
+
+def compact_changes(spark: SparkSession, path: str, key_cols: list[str], value_cols: list[str],
+                    after: int = COMPACT_AFTER) -> bool:
+    """Write the current rows as a snapshot if more than ``after`` batches came since the last; says whether it did.
+
+    Call it while the stream is stopped.  Readers then start from the snapshot,
+    so what they read does not grow with the number of batches.  A snapshot that
+    was broken off is ignored, and nothing of the log is removed.
+    """
+    rows, tail = _newest_changes(spark, path, key_cols, value_cols)
+    if tail.select("batch_id").distinct().count() <= after:
+        return False
+    rows.write.parquet(f"{path}_snapshots/{run_stamp()}")
+    return True
 
 
 def intent_counts_stream(questions: DataFrame, changes_path: str, checkpoint: str,

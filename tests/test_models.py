@@ -7,12 +7,15 @@ import math
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.ml import PipelineModel
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from churnscope.operators import features as feat
 from churnscope.operators import models
 from churnscope.operators.ranking import global_rank
+from churnscope.plans import modelling
+from churnscope.sources.tables import output_root
 
 # Known confusion counts of four models on a 1,126-customer test split:
 # (tn, fp, fn, tp).
@@ -185,3 +188,37 @@ def test_named_features_keep_their_place(spark):
     assert wide.columns == ["CustomerID", "num__Tenure", "cat__Gender_male (2)",
                             "cat__Gender_Male (3)"]
     assert tuple(wide.first()) == (7, 0.5, 1.0, 0.0)
+
+
+def test_folds_are_exact_and_do_not_depend_on_row_order(spark):
+    rows = spark.range(1003).selectExpr("id AS CustomerID", "CAST(id % 7 = 0 AS BIGINT) AS Churn")
+    folds = feat.stratified_folds(rows, 5)
+    sizes = {(r["Churn"], r["fold"]): r["count"] for r in folds.groupBy("Churn", "fold").count().collect()}
+    for churn, total in ((1, 144), (0, 859)):
+        of_class = [sizes[churn, fold] for fold in range(5)]
+        assert sum(of_class) == total and max(of_class) - min(of_class) <= 1
+    again = feat.stratified_folds(rows.repartition(7).orderBy(F.rand(1)), 5)
+    assert folds.exceptAll(again).isEmpty()
+
+
+def _newest_model(spark, folder):
+    """Folder of the newest saved model; versions sort by time."""
+    versions = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{output_root(spark, folder)}/modelling/cross_validated_model")
+    return max(r["path"].split("/metadata/")[0] for r in versions.filter("path LIKE '%/metadata/%' AND path NOT LIKE '%/stages/%'").select("path").collect())
+
+
+def test_cross_validation_scores_the_test_split_once(spark, small_dir):
+    found = {r["model"]: r for r in modelling.cross_validated_selection(spark, small_dir, folds=3).collect()}
+    split = modelling.stratified_split(spark, small_dir)
+    train = split.filter("split = 'train'")
+    assert sorted(found) == sorted(models.LEARNED_MODELS)
+    for r in found.values():
+        assert (r["rows"], r["churned"]) == (train.count(), train.filter("Churn = 1").count())
+        assert r["fn"] + r["tp"] == r["churned"] and r["tn"] + r["fp"] + r["churned"] == r["rows"]
+        assert (r["test_recall"] is None) == (not r["selected"]) == (r["test_precision"] is None)
+    selected = [r for r in found.values() if r["selected"]]
+    assert selected == [min(found.values(), key=lambda r: (-r["churn_recall"], r["fp"], r["model"]))]
+    saved = PipelineModel.load(_newest_model(spark, small_dir))
+    test = modelling.model_customers(spark, small_dir).join(split.filter("split = 'test'").select("CustomerID"), "CustomerID")
+    scored = models.score(saved, test).filter("actual_churn = 1").agg(F.avg("predicted_churn")).first()[0]
+    assert scored == pytest.approx(selected[0]["test_recall"])

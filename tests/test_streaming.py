@@ -92,3 +92,26 @@ def test_stream_plan_reads_a_folder_table_file_by_file(spark, sf_dir):
              .groupBy(F.window("asked_at", "1 hour").start.alias("window_start"), "intent")
              .agg(F.count(F.lit(1)).alias("questions")))
     assert got.exceptAll(batch).isEmpty() and batch.exceptAll(got).isEmpty()
+
+
+def test_compacted_logs_read_the_same_and_less(spark, tmp_path):
+    """Ten batches of made-up counts, a compaction, a broken-off one, and two more batches, one of them replayed."""
+    log, keys, values = str(tmp_path / "log"), ["k"], ["n"]
+    append = jobs._append_changes(log)
+    for batch in range(10):
+        append(spark.createDataFrame([(batch % 3, batch), (9, batch)], "k long, n long"), batch)
+
+    def rows():
+        return {r["k"]: r["n"] for r in jobs.read_changes(spark, log, keys, values).collect()}
+
+    assert not jobs.compact_changes(spark, log, keys, values, after=10)
+    before = rows()
+    assert jobs.compact_changes(spark, log, keys, values, after=5)
+    assert rows() == before == {0: 9, 1: 7, 2: 8, 9: 9}
+    spark.range(1).write.parquet(str(tmp_path / "log_snapshots" / "99999999-unfinished"))
+    os.remove(tmp_path / "log_snapshots" / "99999999-unfinished" / "_SUCCESS")
+    for batch in (10, 11, 11):
+        append(spark.createDataFrame([(1, 100 + batch)], "k long, n long"), batch)
+    assert rows() == before | {1: 111}
+    read = {f.split("batch_id=")[1].split("/")[0] for f in jobs.read_changes(spark, log, keys, values).inputFiles() if "batch_id=" in f}
+    assert not jobs.compact_changes(spark, log, keys, values, after=5) and read >= {"10", "11"}
