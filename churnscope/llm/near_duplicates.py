@@ -8,9 +8,11 @@ Jaccard similarity.  Linked texts form classes.
 
 Members of a bucket are first compared with two of its texts, in rounds, until
 no round finds a new link.  That joins large groups of copies at little cost.
-Then all texts of a bucket that are still in different classes are compared, in
-blocks, so similar texts are found among many that are only somewhat alike.
-Equal texts are handled once.
+What is left are texts of one bucket but different classes, many of them alike
+only by a passage that all share.  Two similar texts also share one of their
+rarest shingles, which make up just over the part of a text in which they may
+differ.  So only texts that have such a shingle in common with a text of another
+class are compared, and no link is lost.  Equal texts are handled once.
 """
 
 from __future__ import annotations
@@ -123,6 +125,25 @@ def similarities(left: pa.Array, right: pa.Array, idf: np.ndarray) -> pa.Array:
     return pa.array(out)
 
 
+def rarest_shingles(texts: pa.Array, idf: np.ndarray, threshold: float) -> pa.Array:
+    """The rarest shingles of each text, as many as make up more than ``1 - threshold`` of its weight.
+
+    All texts order their shingles alike, from rare to common.  If two texts
+    have none of these in common, what they do have in common weighs less than
+    ``threshold`` of one of them, so they are less similar than that.
+    """
+    shingles, times, bounds = bags(texts)
+    factor, owner = idf[shingles >> _SKETCH_SHIFT].astype(float), np.repeat(np.arange(len(texts)), np.diff(bounds))
+    order = np.lexsort((shingles, -factor, owner))
+    weight = (times * factor)[order]
+    before = np.cumsum(weight) - weight
+    total = np.bincount(owner, weight, len(texts))
+    before -= (np.cumsum(total) - total)[owner]
+    kept = before <= (1 - threshold) * total[owner] + 1e-6
+    sizes = np.bincount(owner[kept], minlength=len(texts))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(shingles[order][kept].view(np.int64)))
+
+
 def class_links(texts: pa.Array, classes: np.ndarray, first: np.ndarray, idf: np.ndarray, threshold: float) -> list[tuple[int, int]]:
     """Links that join the classes of similar texts, from comparing the texts at ``first`` with all others."""
     shingles, times, bounds = bags(texts)
@@ -189,16 +210,26 @@ def with_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         sides = np.array(found, np.int64).reshape(-1, 2).T
         return pa.table([roots.dictionary.take(pa.array(side)) for side in sides], ["doc_id", "hub"])
 
+    compared = None
     while True:
         pairs = candidate_pairs(banded, roots)
-        compared = (pairs.join(texts.withColumnRenamed("text", "left_text"), "doc_id")
-                    .join(texts.select(F.col("doc_id").alias("hub"), F.col("text").alias("right_text")), "hub"))
-        found = stored(compared.where(similarity("left_text", "right_text") >= threshold).select("doc_id", "hub"))
+        pairs = stored(pairs if compared is None else pairs.join(compared, ["hub", "doc_id"], "left_anti"))
+        compared = pairs if compared is None else compared.unionByName(pairs)
+        sides = (pairs.join(texts.withColumnRenamed("text", "left_text"), "doc_id")
+                 .join(texts.select(F.col("doc_id").alias("hub"), F.col("text").alias("right_text")), "hub"))
+        found = stored(sides.where(similarity("left_text", "right_text") >= threshold).select("doc_id", "hub"))
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
         roots = connected(banded.select("doc_id").distinct(), links)
-    blocks = uncompared_blocks(banded, roots, texts.select("doc_id", F.octet_length("text").alias("size"))).join(texts, "doc_id")
+    rarest = text_function(lambda column: rarest_shingles(column, idf.value, threshold), "array<bigint>")
+    left = members_and_hubs(banded, roots).where("doc_id <> first.doc_id AND doc_id <> last.doc_id").select("doc_id").distinct()
+    rare = texts.join(left, "doc_id").select("doc_id", F.explode(rarest("text")).alias("value"))
+    rare = stored(rare.join(roots, F.col("doc_id") == F.col("node")).select("doc_id", "value", "root"))
+    several = rare.groupBy("value").agg(F.min("root").alias("first"), F.max("root").alias("last")).where("first <> last")
+    able = stored(rare.join(several, "value", "left_semi").select("doc_id").distinct())
+    sizes = texts.select("doc_id", F.octet_length("text").alias("size"))
+    blocks = uncompared_blocks(banded.join(able, "doc_id", "left_semi"), roots, sizes).join(texts, "doc_id")
     found = stored(blocks.groupBy("band", "value", "left", "right").applyInArrow(compare, T.StructType([T.StructField("doc_id", kind), T.StructField("hub", kind)])))
     if not found.isEmpty():
         roots = connected(banded.select("doc_id").distinct(), found if links is None else links.unionByName(found))
@@ -226,14 +257,14 @@ def candidate_pairs(banded: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def uncompared_blocks(banded: DataFrame, roots: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Members of each bucket that only its hubs were compared with, dealt into pairs of blocks.
+    """Members of each bucket of several classes, dealt into pairs of blocks.
 
     Every two members of different classes meet in a pair (``left``, ``right``)
     of blocks; ``place`` is the block of the member itself.  The largest class
     of a bucket has blocks of its own, which are not paired with each other, so
     a large group of copies is read once for each block of other texts.
     """
-    rest = members_and_hubs(banded, roots).where("doc_id <> first.doc_id AND doc_id <> last.doc_id").select("band", "value", "doc_id", "root")
+    rest = members_and_hubs(banded, roots).select("band", "value", "doc_id", "root")
     rest = stored(rest.join(sizes, "doc_id"))
     classes = rest.groupBy("band", "value", "root").agg(F.sum("size").alias("size"))
     buckets = classes.groupBy("band", "value").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("size"), F.count("*").alias("n")).where("n > 1")

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -159,3 +160,16 @@ def test_all_documents_stay_without_toxicity_labels(spark, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 3
+
+
+def test_similar_texts_share_a_rare_shingle():
+    """Made-up texts of one vocabulary: whatever the frequencies say, no pair above the threshold is lost."""
+    draw = np.random.default_rng(4)
+    base = draw.integers(0, 50, 80)
+    texts = pa.array([" ".join(f"w{x}" for x in np.where(draw.random(80) < change, draw.integers(0, 50, 80), base)) for change in np.repeat([0, .01, .03, .1], 15)])
+    idf = draw.random(1 << near_duplicates.SKETCH_BITS).astype(np.float32) + np.float32(0.1)
+    rare = [set(x) for x in near_duplicates.rarest_shingles(texts, idf, 0.8).to_pylist()]
+    left, right = np.triu_indices(len(texts), 1)
+    alike = near_duplicates.similarities(texts.take(pa.array(left)), texts.take(pa.array(right)), idf).to_numpy()
+    assert (alike >= 0.8).sum() > 50
+    assert all(rare[a] & rare[b] for a, b in zip(left[alike >= 0.8], right[alike >= 0.8]))
