@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 
 from churnscope.session import build_session
 
-PLAN_MODULES = ["customers", "dashboard", "listings", "modelling", "reports", "snapshots",
-                "streams"]
+PLAN_MODULES = ["csv_tables", "customers", "dashboard", "deliveries", "listings", "modelling",
+                "reports", "snapshots", "streams"]
 
 
 def jobs() -> dict:

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.numeric import fixed_text, percent_text, thousands_text
-from churnscope.functions.text import INTENT_KEYWORDS, route_intent
+from churnscope.functions.text import INTENT_KEYWORDS, INTENT_KEYWORDS_FIRST_VERSION, normalise_question, route_intent
 
 ALL_OPTION = "全部"  # the "all categories" filter option
 
@@ -44,6 +44,16 @@ ANSWER_TEMPLATES = {
     "fallback": "我暂时只能回答总用户数、总体流失率、偏好品类、生命周期风险和订单情况。请换一种更具体的问法。",
 }
 
+# Answer templates of the assistant's first version; it told the number of users in the same words.
+FIRST_ANSWER_TEMPLATES = {
+    "users": ANSWER_TEMPLATES["users"],
+    "churn": "平台整体流失率为{churn_rate}，总流失用户{churned}人。",
+    "category": "用户数量最多的品类是{category}，共{category_users}位用户。",
+    "lifecycle": "流失风险最高的生命周期分组是{stage}，流失率{stage_rate}。",
+    "orders": "平台用户平均订单数为{avg_orders}单。",
+    "fallback": "暂时无法识别该问题，请更换与用户、流失、品类、订单相关的提问。",
+}
+
 
 def metric_value(metrics: DataFrame, name: str):
     """Look a KPI up by name in a long (metric, value) table."""
@@ -155,10 +165,16 @@ def answer_figures(metrics: DataFrame, picks: DataFrame) -> dict[str, str | None
     }
 
 
-def answer_texts(figures: dict[str, str | None]) -> dict[str, str | None]:
+def first_version_figures(figures: dict[str, str | None]) -> dict[str, str | None]:
+    """The figures as the first assistant wrote them: churned users and the category's users without separators."""
+    plain = {k: figures[k].replace(",", "") for k in ("churned", "category_users") if figures.get(k)}
+    return figures | plain
+
+
+def answer_texts(figures: dict[str, str | None], templates: dict[str, str] = ANSWER_TEMPLATES) -> dict[str, str | None]:
     """Answer sentence per intent; an answer whose figures are missing is null."""
     out = {}
-    for intent, template in ANSWER_TEMPLATES.items():
+    for intent, template in templates.items():
         try:
             needed = {k: figures[k] for k in figures if "{" + k + "}" in template}
             out[intent] = (None if any(v is None for v in needed.values())
@@ -168,16 +184,34 @@ def answer_texts(figures: dict[str, str | None]) -> dict[str, str | None]:
     return out
 
 
+def _answer(intent: str, answers: dict[str, str | None]) -> Column:
+    """The answer to the intent in a column; null for an intent without one."""
+    expr = F.when(F.col(intent).isNull(), F.lit(None).cast("string"))
+    for known, text in answers.items():
+        expr = expr.when(F.col(intent) == F.lit(known), F.lit(text).cast("string"))
+    return expr
+
+
 def answer_questions(questions: DataFrame, answers: dict[str, str | None],
                      rules=None) -> DataFrame:
     """Intent and answer per question; invalid questions get no answer."""
     routed = route_questions(questions, rules)
-    expr = None
-    for intent, text in answers.items():
-        cond = F.col("intent") == F.lit(intent)
-        val = F.lit(text).cast("string")
-        expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-    return routed.select("question_id", "intent", expr.alias("answer"))
+    return routed.select("question_id", "intent", _answer("intent", answers).alias("answer"))
+
+
+def assistant_comparison(questions: DataFrame, current: dict[str, str | None], first: dict[str, str | None]) -> DataFrame:
+    """Each distinct question with how often and by how many users it was asked, and both assistants' answers.
+
+    Questions that differ only in ASCII case, ASCII spaces or white space around
+    them are one; null and blank ones are left out.  Texts are routed after they
+    were counted, so a question asked a million times is routed once.
+    """
+    texts = questions.select(normalise_question("question").alias("question_text"), "user_name").where("question_text != ''")
+    asked = texts.groupBy("question_text").agg(F.count("*").alias("asked"), F.count_distinct("user_name").alias("users"))
+    routed = (asked.withColumn("first_intent", route_intent("question_text", INTENT_KEYWORDS_FIRST_VERSION))
+              .withColumn("current_intent", route_intent("question_text")))
+    return routed.select("question_text", "asked", "users", "first_intent", _answer("first_intent", first).alias("first_answer"),
+                         "current_intent", _answer("current_intent", current).alias("current_answer"))
 
 
 def dashboard_json_records(cards: DataFrame, table: DataFrame) -> DataFrame:

@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.numeric import safe_ratio
 from churnscope.operators.features import FEATURES_VECTOR, ID_COL, SEED, TARGET
+from churnscope.operators.ranking import global_rank
 
 WEIGHT_COL = "class_weight"
 MODEL_ORDER = ["baseline", "logistic_regression", "decision_tree", "random_forest"]
@@ -170,3 +171,24 @@ def feature_importance(fitted, names: list[str], spark) -> DataFrame:
     rows = sorted(zip(names, values), key=lambda t: (-t[1], t[0]))
     return spark.createDataFrame([(n, float(v), i + 1) for i, (n, v) in enumerate(rows)],
                                  "feature string, importance double, rank bigint").coalesce(1)
+
+
+def campaign_reach(scored: DataFrame, groups: int = 10) -> DataFrame:
+    """Churners reached if a campaign contacts the riskiest customers first, in ``groups`` equal groups.
+
+    ``reached_share`` counts the churners of a group and all riskier ones;
+    ``lift`` is a group's churn rate over that of all customers.  Both are null
+    if nobody churned.  Only the grouped rows, one per group, are summed in order.
+    """
+    ranked = global_rank(scored, [F.desc("churn_probability"), F.asc(ID_COL)], "risk_rank")
+    total = max(ranked.count(), 1)
+    group = F.expr(f"({groups} * risk_rank + {total} - 1) div {total}")
+    counted = ranked.groupBy(group.alias("risk_group")).agg(
+        F.count("*").alias("customers"), F.count_if(F.col("actual_churn") == 1).alias("churned"), F.avg("churn_probability").alias("mean_probability"))
+    everyone = Window.partitionBy()
+    so_far = Window.orderBy("risk_group").rowsBetween(Window.unboundedPreceding, 0)
+    churned = F.sum("churned").over(everyone)
+    rate = F.col("churned") / F.col("customers")
+    return counted.select("risk_group", "customers", "churned", rate.alias("churn_rate"), "mean_probability",
+                          F.try_divide(F.sum("churned").over(so_far), churned).alias("reached_share"),
+                          F.try_divide(rate, churned / F.sum("customers").over(everyone)).alias("lift"))

@@ -328,3 +328,19 @@ def stage_churn_by_month(profiles: DataFrame, tenure_median: float | None) -> Da
                  F.avg("Churn").alias("churn_rate"))
             .select("month", "stage_order", stage_label_of("stage_order").alias("stage"),
                     "snapshots", "churned", "churn_rate"))
+
+
+def customer_survival(customers: DataFrame) -> DataFrame:
+    """Estimated share of customers still there after each month, with and without a complaint (Kaplan-Meier).
+
+    A customer was observed for ``Tenure`` months and left at its end if
+    ``Churn`` is 1; the others may leave later.  Missing and negative tenures
+    are left out.  Windows run over one row per complaint flag and month.
+    """
+    known = customers.filter((F.col("Tenure") >= 0) & ~F.isnan("Tenure") & F.col("Complain").isNotNull())
+    months = known.groupBy("Complain", "Tenure").agg(F.count_if(F.col("Churn") == 1).alias("churned"), F.count_if(F.col("Churn") == 0).alias("retained"))
+    by_month = Window.partitionBy("Complain").orderBy("Tenure")
+    later = by_month.rowsBetween(0, Window.unboundedFollowing)
+    at_risk = months.withColumn("at_risk", F.sum(F.col("churned") + F.col("retained")).over(later))
+    stayed = F.product(1 - F.col("churned") / F.col("at_risk")).over(by_month.rowsBetween(Window.unboundedPreceding, 0))
+    return at_risk.select("Complain", "Tenure", "at_risk", "churned", "retained", stayed.alias("survival"))

@@ -60,11 +60,14 @@ def route_questions(spark: SparkSession, data_dir: str, keywords: str = "current
                                      KEYWORD_PRESETS[keywords])
 
 
+def _figures(spark: SparkSession, data_dir: str) -> dict[str, str | None]:
+    picks = dashboard.riskiest_segment(_stages(spark, data_dir), _categories(spark, data_dir))
+    return dashboard.answer_figures(_metrics(spark, data_dir), picks)
+
+
 def current_answers(spark: SparkSession, data_dir: str) -> dict[str, str | None]:
     """Answer sentence per intent from the current cleaned customers."""
-    picks = dashboard.riskiest_segment(_stages(spark, data_dir), _categories(spark, data_dir))
-    figures = dashboard.answer_figures(_metrics(spark, data_dir), picks)
-    return dashboard.answer_texts(figures)
+    return dashboard.answer_texts(_figures(spark, data_dir))
 
 
 def answer_questions(spark: SparkSession, data_dir: str, keywords: str = "current") -> DataFrame:
@@ -75,6 +78,13 @@ def answer_questions(spark: SparkSession, data_dir: str, keywords: str = "curren
     return publish(spark, out, data_dir, "answers")
 
 
+def assistant_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What users ask most, and what the first and the current assistant answer to it."""
+    figures = _figures(spark, data_dir)
+    first = dashboard.answer_texts(dashboard.first_version_figures(figures), dashboard.FIRST_ANSWER_TEMPLATES)
+    return dashboard.assistant_comparison(read_table(spark, data_dir, QUESTIONS), dashboard.answer_texts(figures), first)
+
+
 def dashboard_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards and category rows as JSON records, written per feed."""
     cards = dashboard.metric_cards(_metrics(spark, data_dir))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.operators import features as feat
-from churnscope.operators import models
+from churnscope.operators import models, segments
 from churnscope.operators.ranking import global_rank
 from churnscope.plans import snapshots
 from churnscope.plans.customers import ALIASES, PROFILES, aliases, raw_profiles
@@ -441,10 +441,21 @@ def high_risk_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scored = high_risk_scoring(spark, data_dir).select(feat.ID_COL, "churn_probability",
                                                        "predicted_churn")
-    segments = model_customers(spark, data_dir).select(feat.ID_COL, "TenureGroup",
-                                                       "PreferedOrderCat")
-    return (scored.join(segments, feat.ID_COL)
+    customers = model_customers(spark, data_dir).select(feat.ID_COL, "TenureGroup",
+                                                        "PreferedOrderCat")
+    return (scored.join(customers, feat.ID_COL)
             .groupBy("TenureGroup", "PreferedOrderCat")
             .agg(F.count(F.lit(1)).alias("customers"),
                  F.count_if(F.col("predicted_churn") == 1).alias("predicted_churners"),
                  F.avg("churn_probability").alias("mean_churn_probability")))
+
+
+def campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churners a retention campaign reaches by tenths of risk, measured on the selected model's test customers."""
+    selected = select_model(spark, data_dir).first()["model"]
+    return models.campaign_reach(_predictions(spark, data_dir, selected))
+
+
+def customer_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers stay, with and without a complaint."""
+    return segments.customer_survival(model_customers(spark, data_dir))

@@ -455,6 +455,16 @@ quota AS (SELECT Churn, n_c, CAST(q + CASE WHEN r <= leftover THEN 1 ELSE 0 END
 
 MODEL_CUSTOMERS_SQL = "WITH " + MODEL_CUSTOMERS_CTE + "SELECT * FROM mc"
 
+CUSTOMER_SURVIVAL_SQL = "WITH " + MODEL_CUSTOMERS_CTE + """
+SELECT Complain, Tenure, at_risk, churned, retained, (SELECT product(1 - b.churned / b.at_risk) FROM (
+    SELECT m.Tenure, count(*) FILTER (m.Churn = 1) AS churned,
+      (SELECT count(*) FROM mc l WHERE l.Complain = r.Complain AND l.Tenure >= m.Tenure AND NOT isnan(l.Tenure)) AS at_risk
+    FROM mc m WHERE m.Complain = r.Complain AND m.Tenure BETWEEN 0 AND r.Tenure GROUP BY m.Tenure) b) AS survival
+FROM (SELECT Complain, Tenure, CAST(sum(count(*)) OVER (PARTITION BY Complain ORDER BY Tenure DESC) AS BIGINT) AS at_risk,
+    count(*) FILTER (Churn = 1) AS churned, count(*) FILTER (Churn = 0) AS retained
+  FROM mc WHERE Tenure >= 0 AND NOT isnan(Tenure) GROUP BY Complain, Tenure) r
+"""
+
 RULE_CLASSIFIER_SQL = "WITH " + MODEL_CUSTOMERS_CTE + """
 SELECT CustomerID, Churn AS actual_churn,
   CAST(CASE WHEN Tenure <= 3 AND Complain = 1 THEN 1 ELSE 0 END AS BIGINT) AS predicted_churn,
@@ -677,6 +687,7 @@ REFERENCE_SQL = {
     "null_counts": NULL_COUNTS_SQL,
     "describe_price": DESCRIBE_PRICE_SQL,
     "model_customers": MODEL_CUSTOMERS_SQL,
+    "customer_survival": CUSTOMER_SURVIVAL_SQL,
     "rule_classifier": RULE_CLASSIFIER_SQL,
     "split_summary": SPLIT_SUMMARY_SQL,
     "balanced_class_weights": BALANCED_CLASS_WEIGHTS_SQL,

@@ -86,3 +86,22 @@ def test_command_line_runs_a_job(small_dir, spark, capsys):
     assert spark.read.parquet(out).count() > 0
     assert main(["--list"]) == 0
     assert "clean_profiles" in capsys.readouterr().out
+
+
+def test_both_assistants_answer_each_distinct_question(spark):
+    # Questions made up for the test.
+    questions = spark.createDataFrame([
+        ("流失 率?", "a"), ("流失率?", "a"), ("　流失率? ", None), ("流失的人", "b"), ("Hello", "a"), ("hel lo", "b"), ("平均订单", "c"),
+        ("风险最高的", "c"), ("哪个品类", "c"), (" ", "a"), (None, "a")], "question string, user_name string")
+    figures = {"users": "5,630", "churned": "1,948", "churn_rate": "16.8%", "category": "Fashion", "category_users": "2,050",
+               "stage": "新用户", "stage_rate": "53.5%", "avg_orders": "2.96", "median_orders": "2"}
+    first = dashboard.answer_texts(dashboard.first_version_figures(figures), dashboard.FIRST_ANSWER_TEMPLATES)
+    rows = {r[0]: tuple(r)[1:] for r in dashboard.assistant_comparison(questions, dashboard.answer_texts(figures), first).collect()}
+    unknown = dashboard.ANSWER_TEMPLATES["fallback"]
+    assert rows == {
+        "流失率?": (3, 1, "churn", "平台整体流失率为16.8%，总流失用户1948人。", "churn", "总体流失率为16.8%，共有1,948名流失用户。"),
+        "流失的人": (1, 1, "churn", "平台整体流失率为16.8%，总流失用户1948人。", "fallback", unknown),
+        "hello": (2, 2, "fallback", "暂时无法识别该问题，请更换与用户、流失、品类、订单相关的提问。", "fallback", unknown),
+        "平均订单": (1, 1, "orders", "平台用户平均订单数为2.96单。", "orders", "用户平均订单数为2.96单，中位数为2单。"),
+        "风险最高的": (1, 1, "lifecycle", "流失风险最高的生命周期分组是新用户，流失率53.5%。", "fallback", unknown),
+        "哪个品类": (1, 1, "category", "用户数量最多的品类是Fashion，共2050位用户。", "category", "用户数最多的偏好品类是Fashion，共有2,050名用户。")}

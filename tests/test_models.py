@@ -222,3 +222,16 @@ def test_cross_validation_scores_the_test_split_once(spark, small_dir):
     test = modelling.model_customers(spark, small_dir).join(split.filter("split = 'test'").select("CustomerID"), "CustomerID")
     scored = models.score(saved, test).filter("actual_churn = 1").agg(F.avg("predicted_churn")).first()[0]
     assert scored == pytest.approx(selected[0]["test_recall"])
+
+
+def test_a_campaign_reaches_the_riskiest_first(spark):
+    churned = {1, 2, 4, 11}
+    rows = [(i, int(i in churned), 1 - i // 2 / 10) for i in range(1, 13)]
+    scored = spark.createDataFrame(rows, "CustomerID bigint, actual_churn bigint, churn_probability double")
+    got = [tuple(r) for r in models.campaign_reach(scored, groups=5).orderBy("risk_group").collect()]
+    assert [r[:3] for r in got] == [(1, 2, 2), (2, 2, 1), (3, 3, 0), (4, 2, 0), (5, 3, 1)]
+    assert [r[5] for r in got] == [0.5, 0.75, 0.75, 0.75, 1.0]
+    assert got[0][4] == pytest.approx(0.95) and got[0][6] == pytest.approx(3.0) and got[1][6] == pytest.approx(1.5)
+    quiet = models.campaign_reach(scored.withColumn("actual_churn", F.lit(0))).collect()
+    assert len(quiet) == 10 and all(r["reached_share"] is None and r["lift"] is None for r in quiet)
+    assert models.campaign_reach(scored.limit(0)).count() == 0

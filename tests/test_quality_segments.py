@@ -147,3 +147,10 @@ def test_reconciliation_sees_a_missing_segment(spark):
     report = quality.reconcile_totals(cleaned, whole.limit(1), whole, metrics)
     assert {r["check"]: r["passed"] for r in report.collect()} == {
         "segment_users_total": False, "cross_users_total": True, "churn_rate_consistent": True}
+
+
+def test_survival_by_month(spark):
+    rows = [(0, 1.0, 1), (0, 1.0, 0), (0, 2.0, 1), (0, 5.0, 0), (0, None, 1), (0, float("nan"), 1), (0, -1.0, 1), (1, 0.0, 1), (None, 1.0, 1)]
+    customers = spark.createDataFrame(rows, "Complain bigint, Tenure double, Churn bigint")
+    got = [tuple(r) for r in segments.customer_survival(customers).orderBy("Complain", "Tenure").collect()]
+    assert got == [(0, 1.0, 4, 1, 1, 0.75), (0, 2.0, 2, 1, 0, 0.375), (0, 5.0, 1, 0, 1, 0.375), (1, 0.0, 1, 1, 0, 0.0)]
