@@ -127,7 +127,9 @@ def without_repeats(docs: DataFrame, length: int = 200, whole_characters: bool =
         return pa.StructArray.from_arrays([pa.array([b"".join(kept) for kept, _ in rows], pa.binary()), pa.array([runs for _, runs in rows], pa.int64())],
                                           ["kept", "n_spans"])
 
-    joined = keyed.join(places, keyed["__owner"] == places["owner"], "left")
-    done = joined.withColumn("__cut", F.arrow_udf(cut, "kept binary, n_spans long")("__piece", "__places"))
+    # A deterministic function would be run again for each later filter on its result.
+    cut_once = F.arrow_udf(cut, "kept binary, n_spans long").asNondeterministic()
+    joined = keyed.join(places.withColumnRenamed("owner", "__found"), F.col("__owner") == F.col("__found"), "left")
+    done = joined.withColumn("__cut", cut_once("__piece", "__places"))
     n_bytes, n_kept = (F.octet_length(c).cast("long") for c in ("__piece", "__cut.kept"))
     return done.select(*others, F.col("__cut.kept").alias("kept"), n_bytes.alias("n_bytes"), (n_bytes - n_kept).alias("n_removed"), F.col("__cut.n_spans").alias("n_spans"))

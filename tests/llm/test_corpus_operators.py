@@ -68,6 +68,14 @@ def test_repeated_rows_are_texts_of_their_own(spark):
     docs = spark.createDataFrame([(1, "abcdefghij" * 30)] * 2 + [(None, "unlike anything else " * 2)], "doc_id long, text string")
     assert sorted(r.n_removed for r in without_repeats(docs).collect()) == [0, 300, 300]
     assert without_repeats(docs.limit(0)).count() == 0
+    with_owner = without_repeats(docs.withColumn("owner", F.lit("x")))
+    assert with_owner.columns[:3] == ["doc_id", "text", "owner"] and with_owner.where("n_removed = 300").count() == 2
+
+
+def test_repeats_are_cut_once_for_filter_and_result(spark):
+    docs = spark.createDataFrame([(1, "abcdefghij" * 30)], "doc_id long, text string")
+    plan = without_repeats(docs).where("n_removed < n_bytes")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
 
 
 def test_near_duplicate_classes(spark):
