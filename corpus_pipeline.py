@@ -47,9 +47,13 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document, their number and the text they decode to."""
+    """Token ids of each document, their number and the text they decode to.
+
+    Ids are written before they are decoded, so a task never runs two Python workers.
+    """
     path = jobs.word_tokenizer()
-    return bpe_codec.decode(bpe_codec.encode(docs, path).drop("text"), path).select("doc_id", "n_tokens", "token_ids", "decoded")
+    encoded = stored(bpe_codec.encode(docs, path).select("doc_id", "n_tokens", "token_ids"))
+    return bpe_codec.decode(encoded, path).select("doc_id", "n_tokens", "token_ids", "decoded")
 
 
 STAGES = [
