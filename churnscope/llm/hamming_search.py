@@ -97,10 +97,12 @@ def nearest_codes(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFr
     Both tables have ``vec_id`` and ``embedding``.  Returns ``query_id``,
     ``neighbor_id``, ``distance`` and ``rank``; equal distances rank by id, and
     a row is no neighbour of itself.  Null and empty vectors and rows without an
-    id are left out.  Repeated rows are one row.
+    id are left out.  Repeated rows are one row.  Short vectors count as if
+    they ended in zeros.
     """
     def encode(column: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in binary_codes(column)], pa.binary())
+        # Without the zeros at the end, equal codes are equal bytes whatever vectors they were encoded with.
+        return pa.array([row.tobytes().rstrip(b"\0") for row in binary_codes(column)], pa.binary())
 
     code = F.arrow_udf(encode, "binary")("embedding").alias("code")
     valid = "vec_id IS NOT NULL AND size(embedding) > 0"
@@ -147,7 +149,7 @@ def search_part(batches: list[pa.RecordBatch], queries: list[tuple[int, bytes]],
     """Search one part of the codes for all queries and return the k best of each."""
     table = pa.Table.from_batches(batches)
     codes, ids = table["code"].to_pylist(), table["ids"].to_pylist()
-    width = max(max(map(len, codes)), max(len(q) for _, q in queries))
+    width = -(-max(1, *map(len, codes), *(len(q) for _, q in queries)) // 8) * 8
     index = SegmentIndex(np.frombuffer(b"".join(c.ljust(width, b"\0") for c in codes), np.uint8).reshape(-1, width))
     rows: list[tuple[int, int, int]] = []
     for query, code in queries:
