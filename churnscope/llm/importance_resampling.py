@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.llm.scratch import stored
 from churnscope.llm.text_hashes import mix, slices, text_bytes, text_function, word_hashes
 from churnscope.operators.ranking import global_rank
 
@@ -95,10 +96,14 @@ def with_importance(docs: DataFrame, target: DataFrame) -> DataFrame:
 def resample(docs: DataFrame, target: DataFrame, share: float, seed: int = 0) -> DataFrame:
     """Draw ``share`` of the documents without replacement by importance; best draw first in ``draw``.
 
-    The noise depends on ``doc_id`` and ``seed`` alone, so a rerun draws the same.
+    The noise depends on ``doc_id`` and ``seed`` alone, so a rerun draws the
+    same, and repeated rows are drawn or left together, but for a tie at the
+    end.  Weights are stored before they are ranked: ranking reads its input
+    twice, and each text should be scored once.
     """
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
     keyed = (with_importance(docs, target).select("doc_id", "log_weight")
              .withColumn("gumbel_key", F.col("log_weight") - F.log(-F.log(uniform))))
+    keyed = stored(keyed)
     drawn = global_rank(keyed, [F.desc("gumbel_key"), F.col("doc_id")], "draw")
-    return drawn.where(F.col("draw") <= F.lit(round(share * docs.count())))
+    return drawn.where(F.col("draw") <= F.lit(round(share * keyed.count())))
