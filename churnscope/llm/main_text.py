@@ -92,8 +92,9 @@ def tag_counts(parts: list[tuple[str, str]]) -> Counter:
 
 
 def learn_scores(pages: DataFrame, rows: int = LABELLED_PAGES) -> dict[str, float]:
-    """Scores of words and tags from at most ``rows`` pages with one marked article.
+    """Scores of words and tags from about ``rows`` pages with one marked article, repeated pages counted once.
 
+    Pages are chosen by a hash of their text and counted where they are read.
     Tags never score above a small negative value, and words never below a
     small positive one, so pages without any marked article still work.
     """
@@ -108,11 +109,11 @@ def learn_scores(pages: DataFrame, rows: int = LABELLED_PAGES) -> dict[str, floa
 
     marked = pages.select("html").where(F.col("html").rlike("(?i)<(article|main)[ >]"))
     share = min(1.0, rows / max(pages.count(), 1))
-    sample = marked.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < int(share * 1_000_000)).limit(rows)
+    sample = marked.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = sample.dropDuplicates(["html"])
     found = (sample.mapInArrow(count, "token string, inside boolean, n long").groupBy("token")
              .agg(F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inner"),
-                  F.sum(F.when(F.col("inside"), 0).otherwise(F.col("n"))).alias("outer"))
-             .orderBy(F.desc(F.col("inner") + F.col("outer")), "token").limit(500).collect())
+                  F.sum(F.when(F.col("inside"), 0).otherwise(F.col("n"))).alias("outer")).collect())
     inner, outer = (sum(r[c] for r in found) + 1 for c in ("inner", "outer"))
     ratio = {r["token"]: math.log((r["inner"] + 0.5) / inner) - math.log((r["outer"] + 0.5) / outer) for r in found}
     return {t: min(s, -0.01) for t, s in ratio.items()} | {_WORD: min(max(ratio.get(_WORD, 0.0), 0.1), 0.3)}
