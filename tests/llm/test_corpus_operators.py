@@ -146,6 +146,16 @@ def test_repeated_vector_leaves_room_for_equal_codes(spark):
     assert [(r.neighbor_id, r.distance) for r in found] == [(1, 0), (2, 0), (3, 0)]
 
 
+def test_vectors_of_different_lengths(spark):
+    """Vectors encoded beside longer ones are still the same rows, and short ones end in zeros."""
+    rows = [(1, [1.0, -1.0]), (2, [1.0] * 100), (3, [1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(1)
+    table = table.unionByName(spark.createDataFrame([(1, [1.0, -1.0]), (4, [-1.0])], table.schema))
+    found = nearest_codes(table, table.where("vec_id = 1")).orderBy("rank").collect()
+    assert [(r.neighbor_id, r.distance) for r in found] == [(3, 0), (4, 1), (2, 99)]
+    assert nearest_codes(table.limit(0), table).count() == 0
+
+
 def test_pipeline_stages_keep_columns_and_clean_texts(spark, tmp_path):
     rng = random.Random(9)
     text = lambda: " ".join(f"u{rng.randint(0, 10**6)}" for _ in range(60))

@@ -1,6 +1,7 @@
 """Operators that work text by text, against libraries, round trips and brute force."""
 
 import hashlib
+import itertools
 import os
 
 import numpy as np
@@ -60,6 +61,31 @@ def test_composed_transducers():
     assert toxicity.composed("RTNK") == [(3, 7)]
 
 
+def test_words_threaten_only_after_intent():
+    assert toxicity.composed("WoHooH") == [(2, 0)]
+    assert toxicity.composed("HTooWTHoI") == [(6, 1), (8, 1)]
+
+
+def test_composition_equals_rules_by_hand():
+    """Every clause of up to five symbols, against the meaning of each notion written out."""
+    for length in range(6):
+        for clause in map("".join, itertools.product("oTNRWHIK", repeat=length)):
+            near = lambda at, symbol: symbol in clause[max(at - 3, 0):at]
+            expected = [(at, ("T" in clause) + 2 * near(at, "N") + 4 * ("R" in clause[:at]))
+                        for at, symbol in enumerate(clause) if symbol in "IK" or symbol == "H" and near(at, "W")]
+            assert toxicity.composed(clause) == expected
+
+
+def test_toxicity_learns_threats(spark):
+    # Made up for the test: "florb" is harmless by itself and a threat after "will"; every text holds it.
+    rows = [(i, f"n{i % 7} n{i % 11} florb n{i % 5}. I will {'florb you' if i % 3 == 0 else 'go there'} n{i % 13}.", int(i % 3 == 0)) for i in range(900)]
+    grammar = toxicity.learn_grammar(spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, label int"))
+    assert "florb" in grammar.threats and "florb" not in grammar.words
+    new = spark.createDataFrame([(1, "We will florb you"), (2, "you florb n1"), (2, "you florb n1")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.predicted) for r in toxicity.with_toxicity(new, grammar).collect()) == [(1, 1), (2, 0), (2, 0)]
+    assert toxicity.with_toxicity(new.limit(0), grammar).count() == 0
+
+
 def test_toxicity_without_labels(spark):
     grammar = toxicity.learn_grammar(spark.createDataFrame([], "doc_id long, text string, label int"))
     row = toxicity.with_toxicity(spark.createDataFrame([(1, "any")], "doc_id long, text string"), grammar).first()
@@ -81,6 +107,16 @@ def test_main_text(spark):
     assert main_text.learn_scores(pages.limit(0))["word"] > 0
 
 
+def test_main_text_of_repeated_long_and_no_pages(spark):
+    long = "<article>" + "<p>word</p>" * 50_000 + "</article>"
+    pages = spark.createDataFrame([(1, long), (1, long), (2, PAGE)], "page_id long, html string")
+    articles = pages.where("page_id = 2")
+    scores = main_text.learn_scores(articles)
+    assert sorted(r.n_chars for r in main_text.with_main_text(pages, scores).collect()) == [47, 249_999, 249_999]
+    assert scores == main_text.learn_scores(articles.unionByName(articles))
+    assert main_text.with_main_text(pages.limit(0), scores).count() == 0
+
+
 def test_best_run():
     assert main_text.best_run([-1, 2, -1, 3, -5, 4]) == (1, 4)
     assert main_text.best_run([-1, -2]) == (0, 0)
@@ -150,3 +186,9 @@ def test_resampling_prefers_target_texts(spark):
     assert len(drawn) == round(0.4 * 202) == len({r.doc_id for r in drawn})
     assert all(r.doc_id % 2 for r in drawn)
     assert importance_resampling.resample(docs.limit(0), docs, 0.5).count() == 0
+
+
+def test_resampling_repeated_and_long_texts(spark):
+    docs = spark.createDataFrame([(1, LONG), (2, "a b c"), (2, "a b c"), (3, "d e f")], "doc_id long, text string")
+    drawn = importance_resampling.resample(docs, docs.where("doc_id = 2"), 1.0).collect()
+    assert sorted(r.doc_id for r in drawn) == [1, 2, 2, 3] and sorted(r.draw for r in drawn) == [1, 2, 3, 4]
