@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.functions.numeric import safe_ratio
+from churnscope.functions.stages import mobile_login_flag, stage_label
 from churnscope.operators.features import FEATURES_VECTOR, ID_COL, SEED, TARGET
+from churnscope.operators.quantiles import column_quantiles
 from churnscope.operators.ranking import global_rank
+from churnscope.schema import BUSINESS_COLUMNS, business_type
 
 WEIGHT_COL = "class_weight"
 MODEL_ORDER = ["baseline", "logistic_regression", "decision_tree", "random_forest"]
@@ -192,3 +195,40 @@ def campaign_reach(scored: DataFrame, groups: int = 10) -> DataFrame:
     return counted.select("risk_group", "customers", "churned", rate.alias("churn_rate"), "mean_probability",
                           F.try_divide(F.sum("churned").over(so_far), churned).alias("reached_share"),
                           F.try_divide(rate, churned / F.sum("customers").over(everyone)).alias("lift"))
+
+
+def typical_values(customers: DataFrame, columns: list[str]) -> dict[str, float | str | None]:
+    """Median of each number column and most frequent value of each text column; of equally frequent texts the first in byte order.
+
+    Gaps do not count; a column without values has None.
+    """
+    texts = [c for c in columns if business_type(c).typeName() == "string"]
+    medians = column_quantiles(customers, [c for c in columns if c not in texts], [0.5])
+    counts = (customers.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in texts])))
+              .where("value IS NOT NULL").groupBy("column", "value").agg((-F.count("*")).alias("n")))
+    modes = {r["column"]: r["one"]["value"] for r in counts.groupBy("column").agg(F.min(F.struct("n", "value")).alias("one")).collect()}
+    return {c: modes.get(c) if c in texts else medians[c][0] for c in columns}
+
+
+def risk_drivers(fitted, customers: DataFrame) -> DataFrame:
+    """How much each profile value adds to the churn probability of the predicted churners.
+
+    Each of them is scored again once per column, with a typical value in that
+    column alone and the derived columns computed anew.  ``effect`` is the drop
+    in probability; ``effect_rank`` 1 is a customer's strongest driver.
+    """
+    columns = [c for c in BUSINESS_COLUMNS if c not in (ID_COL, TARGET)]
+    typical = typical_values(customers, columns)
+    # The median of whole numbers can lie between two of them.
+    kinds = {c: "string" if business_type(c).typeName() == "string" else "double" for c in columns}
+    changed = [F.struct(F.lit(place).alias("place"), F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value"),
+                        *[(F.lit(typical[c]) if c == column else F.col(c)).cast(kinds[c]).alias(c) for c in columns])
+               for place, column in enumerate(columns)]
+    at_risk = score(fitted, customers, tuple(columns)).where("predicted_churn = 1")
+    variants = (at_risk.select(ID_COL, F.col("actual_churn").alias(TARGET), F.col("churn_probability").alias("own"), F.inline(F.array(*changed)))
+                .withColumns({"TenureGroup": stage_label("Tenure"), "IsMobileLogin": mobile_login_flag("PreferredLoginDevice")}))
+    effects = (score(fitted, variants, ("own", "place", "column_name", "value"))
+               .withColumn("effect", F.col("own") - F.col("churn_probability")))
+    strongest = Window.partitionBy(ID_COL).orderBy(F.desc("effect"), "place")
+    return effects.select(ID_COL, "column_name", "value", F.col("own").alias("churn_probability"), "effect",
+                          F.row_number().over(strongest).cast("bigint").alias("effect_rank"))

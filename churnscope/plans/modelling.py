@@ -459,3 +459,12 @@ def campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long customers stay, with and without a complaint."""
     return segments.customer_survival(model_customers(spark, data_dir))
+
+
+def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each predicted churner is at risk, column by column, for the people who contact them.
+
+    Uses the saved model; nothing is fitted.  The table is written.
+    """
+    drivers = models.risk_drivers(saved_model(spark, data_dir), model_customers(spark, data_dir))
+    return publish(spark, drivers, data_dir, "modelling/risk_drivers")

@@ -8,12 +8,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from churnscope.operators import features as feat
 from churnscope.operators import models
 from churnscope.operators.ranking import global_rank
+from churnscope.schema import CLEANED_SCHEMA
 from churnscope.plans import modelling
 from churnscope.sources.tables import output_root
 
@@ -235,3 +237,28 @@ def test_a_campaign_reaches_the_riskiest_first(spark):
     quiet = models.campaign_reach(scored.withColumn("actual_churn", F.lit(0))).collect()
     assert len(quiet) == 10 and all(r["reached_share"] is None and r["lift"] is None for r in quiet)
     assert models.campaign_reach(scored.limit(0)).count() == 0
+
+
+class ShortTenureModel:
+    """Made up for the test: new customers churn, more so with a complaint or a computer."""
+
+    def transform(self, rows):
+        p = F.expr("0.1 + 0.5 * int(TenureGroup = '新用户') + 0.25 * coalesce(Complain, 0) + 0.125 * (1 - IsMobileLogin)").cast("double")
+        return rows.withColumn("probability", array_to_vector(F.array(1 - p, p)))
+
+
+def test_risk_drivers_change_one_value_at_a_time(spark):
+    known = [(1, 0.0, 1, "Computer", "新用户", 0), (2, 9.0, 0, "Mobile Phone", "7-12个月", 1), (3, 10.0, 0, "Mobile Phone", "7-12个月", 1),
+             (4, 0.0, None, "Mobile Phone", "新用户", 1), (5, 11.0, 0, None, "7-12个月", 0)]
+    names = ["CustomerID", "Tenure", "Complain", "PreferredLoginDevice", "TenureGroup", "IsMobileLogin"]
+    rows = [dict(zip(names, row)) | {"Churn": 0} for row in known]
+    customers = spark.createDataFrame([tuple(row.get(c) for c in CLEANED_SCHEMA.names) for row in rows], CLEANED_SCHEMA)
+    assert models.typical_values(customers, ["Tenure", "Complain", "PreferredLoginDevice", "Gender", "CityTier"]) == {
+        "Tenure": 9.0, "Complain": 0.0, "PreferredLoginDevice": "Mobile Phone", "Gender": None, "CityTier": None}
+    found = models.risk_drivers(ShortTenureModel(), customers).collect()
+    assert len(found) == 2 * 18
+    top = {(r.CustomerID, r.effect_rank): (r.column_name, r.value, round(r.effect, 9)) for r in found if r.effect > 1e-9}
+    assert top == {(1, 1): ("Tenure", "0.0", 0.5), (1, 2): ("Complain", "1", 0.25), (1, 3): ("PreferredLoginDevice", "Computer", 0.125),
+                   (4, 1): ("Tenure", "0.0", 0.5)}
+    assert {round(r.churn_probability, 9) for r in found if r.CustomerID == 1} == {0.975}
+    assert models.risk_drivers(ShortTenureModel(), customers.where("CustomerID = 2")).count() == 0
