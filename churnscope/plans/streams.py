@@ -26,7 +26,8 @@ def _stream(spark: SparkSession, data_dir: str, name: str, table: str,
             schema) -> tuple[DataFrame, str, str]:
     """The stream of a table's files, its output folder and its checkpoint.
 
-    In a folder table new files land beside the old ones.  A table of one file
+    In a folder table new files land beside the old ones; all that wait are taken
+    in one micro-batch, as each has a fixed cost.  A table of one file
     is replaced as a whole, so each content gets an output of its own: what an
     earlier file held is neither missed nor counted twice.
     """
@@ -38,7 +39,7 @@ def _stream(spark: SparkSession, data_dir: str, name: str, table: str,
         root += "/" + hashlib.sha1(repr(files).encode("utf-8")).hexdigest()[:12]
         source = jobs.read_stream(spark, folder, schema, file_name)
     else:
-        source = jobs.read_stream(spark, path, schema, max_files_per_trigger=1)
+        source = jobs.read_stream(spark, path, schema)
     return source, f"{root}/output", f"{root}/checkpoint"
 
 

@@ -115,3 +115,13 @@ def test_compacted_logs_read_the_same_and_less(spark, tmp_path):
     assert rows() == before | {1: 111}
     read = {f.split("batch_id=")[1].split("/")[0] for f in jobs.read_changes(spark, log, keys, values).inputFiles() if "batch_id=" in f}
     assert not jobs.compact_changes(spark, log, keys, values, after=5) and read >= {"10", "11"}
+
+
+def test_waiting_files_of_a_folder_table_are_one_batch(spark, tmp_path):
+    """Six files with made-up questions; each batch would add its fixed cost."""
+    t0 = dt.datetime(2026, 3, 1, 10, 15)
+    rows = [(n, "u", "用户数", t0, t0) for n in range(6)]
+    _questions(spark, rows).repartition(6, "question_id").write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "questions"))
+    assert [r["questions"] for r in streams.intent_counts_hourly(spark, str(tmp_path)).collect()] == [6]
+    _, changes, _ = streams._stream(spark, str(tmp_path), "intent_counts_hourly", "questions", QUESTION_SCHEMA)
+    assert spark.read.parquet(changes).select("batch_id").distinct().count() == 1
