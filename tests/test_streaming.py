@@ -125,3 +125,14 @@ def test_waiting_files_of_a_folder_table_are_one_batch(spark, tmp_path):
     assert [r["questions"] for r in streams.intent_counts_hourly(spark, str(tmp_path)).collect()] == [6]
     _, changes, _ = streams._stream(spark, str(tmp_path), "intent_counts_hourly", "questions", QUESTION_SCHEMA)
     assert spark.read.parquet(changes).select("batch_id").distinct().count() == 1
+
+
+def test_profile_stream_keeps_its_state_on_disk(spark, tmp_path):
+    """A made-up profile; the session's own setting is left as it was."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before, day = spark.conf.get(key), dt.datetime(2026, 3, 1)
+    spark.createDataFrame([_profile(1, day, day, 5.0)], PROFILE_SCHEMA).write.parquet(str(tmp_path / "in"))
+    source = jobs.read_stream(spark, str(tmp_path / "in"), PROFILE_SCHEMA)
+    jobs.profile_snapshot_stream(source, str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    assert "RocksDBStateStoreProvider" in (tmp_path / "ckpt" / "offsets" / "0").read_text()
+    assert spark.conf.get(key) == before
