@@ -262,3 +262,7 @@ def test_risk_drivers_change_one_value_at_a_time(spark):
                    (4, 1): ("Tenure", "0.0", 0.5)}
     assert {round(r.churn_probability, 9) for r in found if r.CustomerID == 1} == {0.975}
     assert models.risk_drivers(ShortTenureModel(), customers.where("CustomerID = 2")).count() == 0
+
+
+def test_forest_remembers_the_nodes_of_each_row(spark):
+    assert models.make_estimator("random_forest", 10).getCacheNodeIds()
