@@ -266,3 +266,14 @@ def test_risk_drivers_change_one_value_at_a_time(spark):
 
 def test_forest_remembers_the_nodes_of_each_row(spark):
     assert models.make_estimator("random_forest", 10).getCacheNodeIds()
+
+
+def test_fit_rows_hold_only_what_is_learned_from_and_lie_on_disk(spark):
+    """Two made-up customers."""
+    train = models.as_vectors(spark.createDataFrame([(1, 0, [1.0]), (2, 1, [2.0])], "CustomerID long, Churn long, features array<double>"))
+    rows = models.fit_rows(train, models.balanced_class_weights(train))
+    try:
+        assert rows.columns == ["Churn", "features_vec", "class_weight"]
+        assert rows.storageLevel.useDisk and not rows.storageLevel.useMemory
+    finally:
+        rows.unpersist()
