@@ -277,3 +277,20 @@ def test_fit_rows_hold_only_what_is_learned_from_and_lie_on_disk(spark):
         assert rows.storageLevel.useDisk and not rows.storageLevel.useMemory
     finally:
         rows.unpersist()
+
+
+def test_fit_rows_are_spread_over_all_cores_in_a_fixed_order(spark):
+    """Made-up customers that all lie in one file part."""
+    train = spark.range(0, 60_000, 1, 1).select(F.col("id").alias("CustomerID"), (F.col("id") % 5 == 0).cast("long").alias("Churn"),
+                                                array_to_vector(F.array(F.col("id").cast("double"))).alias("features_vec"))
+    weights = models.balanced_class_weights(train)
+    kept = [models.fit_rows(rows, weights) for rows in (train, train.repartition(3))]
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        sizes = [r["count"] for r in kept[0].groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == cores and max(sizes) < 1.1 * 60_000 / cores
+        first, again = ([r["features_vec"][0] for r in rows.collect()] for rows in kept)
+        assert first == again
+    finally:
+        for rows in kept:
+            rows.unpersist()
