@@ -294,3 +294,12 @@ def test_fit_rows_are_spread_over_all_cores_in_a_fixed_order(spark):
     finally:
         for rows in kept:
             rows.unpersist()
+
+
+def test_risk_drivers_of_one_file_are_scored_on_several_cores(spark):
+    """Made-up customers that all churn."""
+    known = {"Churn": F.lit(1), "Tenure": F.lit(0.0), "TenureGroup": F.lit("新用户"), "IsMobileLogin": F.lit(0), "CustomerID": F.col("id")}
+    customers = spark.range(0, 200, 1, 1).select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in CLEANED_SCHEMA.fields])
+    found = models.risk_drivers(ShortTenureModel(), customers)
+    tasks = found.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("CustomerID").alias("customers"), F.count("*").alias("n")).collect()
+    assert len(tasks) > 1 and sum(r["customers"] for r in tasks) == 200 and all(r["n"] == 18 * r["customers"] for r in tasks)
