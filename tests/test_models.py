@@ -296,6 +296,21 @@ def test_fit_rows_are_spread_over_all_cores_in_a_fixed_order(spark):
             rows.unpersist()
 
 
+def test_like_customers_lie_side_by_side_for_the_fits(spark):
+    """Made-up customers, whose complaints and tenure do not follow their ids."""
+    names = feat.NUMERIC_FEATURES
+    numbers = {"Complain": F.col("id") % 2, "Tenure": F.col("id") % 5}
+    train = spark.range(60_000).select(F.col("id").alias("CustomerID"), (F.col("id") % 7 == 0).cast("long").alias("Churn"),
+                                       array_to_vector(F.array(*[numbers.get(c, F.col("id")).cast("double") for c in names], F.col("id") % 3)).alias("features_vec"))
+    rows = models.fit_rows(train, models.balanced_class_weights(train))
+    try:
+        kept = rows.select(F.spark_partition_id(), "features_vec").collect()
+        alike = [(task, v[names.index("Complain")], v[names.index("Tenure")], v[len(names)]) for task, v in kept]
+        assert len(alike) == 60_000 and alike == sorted(alike)
+    finally:
+        rows.unpersist()
+
+
 def test_risk_drivers_of_one_file_are_scored_on_several_cores(spark):
     """Made-up customers that all churn."""
     known = {"Churn": F.lit(1), "Tenure": F.lit(0.0), "TenureGroup": F.lit("新用户"), "IsMobileLogin": F.lit(0), "CustomerID": F.col("id")}
